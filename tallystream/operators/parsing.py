@@ -57,49 +57,82 @@ def _record(ok: Column, layout: str, created_at: Column, person_id: Column,
     )
 
 
-def delimited_record(value: Column, delimiter: str = ",") -> Column:
-    """Struct of the comma-layout fields, or null when the line does not fit."""
-    parts = split_dropping_trailing_empty(value, delimiter)
+def delimited_record(value: Column, delimiter: str = ",", parts: Column | None = None) -> Column:
+    """Struct of the comma-layout fields, or null when the line does not fit.
+
+    ``parts`` may pass the already split line (see :func:`_prepare`).
+    """
+    if parts is None:
+        parts = split_dropping_trailing_empty(value, delimiter)
     amount = int_or_null(ascii_trim(F.get(parts, 3)))
     ok = F.coalesce((F.size(parts) == 4) & amount.isNotNull(), F.lit(False))
     return _record(ok, DELIMITED, ascii_trim(F.get(parts, 0)), ascii_trim(F.get(parts, 1)),
                    ascii_trim(F.get(parts, 2)), amount)
 
 
-def fixed_width_record(value: Column, offsets: Sequence[int] = FIXED_OFFSETS) -> Column:
+def _piece(value: Column, start: int, end: int | None) -> Column:
+    length = (end - start) if end is not None else 1 << 30
+    return ascii_trim(F.substring(value, start + 1, length))
+
+
+def fixed_width_record(value: Column, offsets: Sequence[int] = FIXED_OFFSETS,
+                       amount_text: Column | None = None) -> Column:
     """Struct of the fixed-width fields, or null when the line does not fit.
 
     Offsets are zero-based code-point positions, end exclusive; a line shorter
     than the last offset, or with no integer after it, does not fit.
+    ``amount_text`` may pass the already trimmed text after the last offset.
     """
     a, b, c, d = (int(o) for o in offsets)
+    if amount_text is None:
+        amount_text = _piece(value, d, None)
+    amount = int_or_null(amount_text)
+    ok = F.coalesce((F.char_length(value) >= F.lit(d)) & amount.isNotNull(), F.lit(False))
+    return _record(ok, FIXED_WIDTH, _piece(value, a, b), _piece(value, b, c), _piece(value, c, d),
+                   amount)
 
-    def piece(start: int, end: int | None) -> Column:
-        length = (end - start) if end is not None else 1 << 30
-        return ascii_trim(F.substring(value, start + 1, length))
 
-    amount = int_or_null(piece(d, None))
-    ok = F.coalesce((F.char_length(value) >= F.lit(d)) & amount.isNotNull(), F.lit(False))
-    return _record(ok, FIXED_WIDTH, piece(a, b), piece(b, c), piece(c, d), amount)
+_PARTS = "_parse_parts"
+_FW_AMOUNT = "_parse_fw_amount"
+
+
+def _prepare(lines: DataFrame, value: str, delimiter: str | None,
+             offsets: Sequence[int] | None) -> DataFrame:
+    """Split each line and slice its fixed-width amount once, in a projection.
+
+    Generated code for the generator below does not share common
+    subexpressions, so the record structs read these columns instead of
+    splitting the line once per field.
+    """
+    cols = ["*"]
+    if delimiter is not None:
+        cols.append(split_dropping_trailing_empty(F.col(value), delimiter).alias(_PARTS))
+    if offsets is not None:
+        cols.append(_piece(F.col(value), int(offsets[3]), None).alias(_FW_AMOUNT))
+    return lines.select(*cols)
 
 
-def _expand(lines: DataFrame, record: Column) -> DataFrame:
+def _expand(prepared: DataFrame, record: Column) -> DataFrame:
     # inline(array(...)) turns the struct into columns behind a generator, so a
     # later filter on the parsed fields is not copied back into the parse
     # expression by predicate pushdown: every line is split once.
-    return lines.select("*", F.inline(F.array(F.coalesce(record, _empty()))))
+    out = prepared.select("*", F.inline(F.array(F.coalesce(record, _empty()))))
+    return out.drop(_PARTS, _FW_AMOUNT)
 
 
 def parse_delimited(lines: DataFrame, delimiter: str = ",", value: str = "value") -> DataFrame:
     """Lines plus ``ok`` and the four comma-layout fields (nulls when not ok)."""
-    out = _expand(lines, delimited_record(F.col(value), delimiter))
+    prepared = _prepare(lines, value, delimiter, None)
+    out = _expand(prepared, delimited_record(F.col(value), delimiter, parts=F.col(_PARTS)))
     return out.withColumn("ok", F.coalesce("ok", F.lit(False))).drop("layout")
 
 
 def parse_fixed_width(lines: DataFrame, offsets: Sequence[int] = FIXED_OFFSETS,
                       value: str = "value") -> DataFrame:
     """Lines plus ``ok`` and the four fixed-width fields (nulls when not ok)."""
-    out = _expand(lines, fixed_width_record(F.col(value), offsets))
+    prepared = _prepare(lines, value, None, offsets)
+    out = _expand(prepared, fixed_width_record(F.col(value), offsets,
+                                               amount_text=F.col(_FW_AMOUNT)))
     return out.withColumn("ok", F.coalesce("ok", F.lit(False))).drop("layout")
 
 
@@ -112,9 +145,11 @@ def parse_transactions(lines: DataFrame, delimiter: str = ",",
     comma layout for any reason (a bad amount included) is read entirely as
     fixed width. ``layout`` and the fields are null when neither fits.
     """
-    record = F.coalesce(delimited_record(F.col(value), delimiter),
-                        fixed_width_record(F.col(value), offsets))
-    return _expand(lines, record).drop("ok")
+    prepared = _prepare(lines, value, delimiter, offsets)
+    record = F.coalesce(
+        delimited_record(F.col(value), delimiter, parts=F.col(_PARTS)),
+        fixed_width_record(F.col(value), offsets, amount_text=F.col(_FW_AMOUNT)))
+    return _expand(prepared, record).drop("ok")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -134,11 +169,12 @@ def fallback_lines(lines: DataFrame, delimiter: str = ",",
     ``layout`` is ``fixed_width`` when the fixed-width layout accepted the
     line, else null.
     """
+    prepared = _prepare(lines, value, delimiter, offsets)
     v = F.col(value)
-    missed = delimited_record(v, delimiter).isNull()
-    rescued = fixed_width_record(v, offsets).isNotNull()
-    flagged = lines.select("*", F.inline(F.array(F.struct(
+    missed = delimited_record(v, delimiter, parts=F.col(_PARTS)).isNull()
+    rescued = fixed_width_record(v, offsets, amount_text=F.col(_FW_AMOUNT)).isNotNull()
+    flagged = prepared.select("*", F.inline(F.array(F.struct(
         missed.alias("_missed"),
         F.when(rescued, F.lit(FIXED_WIDTH)).alias("layout"),
     ))))
-    return flagged.where("_missed").drop("_missed")
+    return flagged.where("_missed").drop("_missed", _PARTS, _FW_AMOUNT)
