@@ -19,16 +19,22 @@ module computes the same running values in three steps:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystream.config import checkpoint_root, shuffle_partitions
 
+# The per-partition pass runs in Python workers; pickling this module by value
+# means the workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PID = "_scan_pid"
 _NONE = np.iinfo(np.int64).min
 

@@ -149,3 +149,43 @@ def ingest_stream_job(spark: SparkSession, landing: str, table: str, checkpoint:
              .trigger(availableNow=True).start())
     run_to_end(query)
     return spark.read.parquet(table)
+
+
+# Buffered fields, flush order and output of the streaming reorder.
+LINE_REORDER_FIELDS = ["line_id", "created_at", "tx_type", "amount", "event_ms", "arrived_us",
+                       "file_name", "line_no"]
+LINE_REORDER_ORDER = ["created_at", "arrived_us", "file_name", "line_no"]
+LINE_REORDER_OUTPUT = ("line_id bigint, person_id string, flush_no bigint, position bigint, "
+                       "created_at string, tx_type string, amount int")
+MESSAGE_REORDER_FIELDS = ["created_at", "tx_type", "amount", "topic_part", "msg_offset",
+                          "broker_us", "event_ms"]
+MESSAGE_REORDER_ORDER = ["created_at", "broker_us", "topic_part", "msg_offset"]
+MESSAGE_REORDER_OUTPUT = ("person_id string, flush_no bigint, position bigint, "
+                          "created_at string, tx_type string, amount int, topic_part int, "
+                          "msg_offset bigint")
+
+
+def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
+                       files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Each person's records released in sorted flushes as the watermark passes.
+
+    Late records are kept. With ``drain`` every remaining buffer is flushed at
+    the end; without it, buffers stay in the checkpoint for the next run.
+    """
+    from tallystream.streaming.reorder import run_reorder
+
+    recs = line_records(landed_line_stream(spark, landing, files_per_trigger)).withColumn(
+        "arrived_us", F.unix_micros("arrived_at"))
+    return run_reorder(spark, recs, root, "person_id", LINE_REORDER_FIELDS, LINE_REORDER_ORDER,
+                       LINE_REORDER_OUTPUT, drain)
+
+
+def reorder_messages_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Streaming keyed sort of the message feed; no message is dropped."""
+    from tallystream.streaming.reorder import run_reorder
+
+    recs = message_records(message_stream(spark, landing, files_per_trigger)).withColumn(
+        "broker_us", F.unix_micros("broker_ts"))
+    return run_reorder(spark, recs, root, "person_id", MESSAGE_REORDER_FIELDS,
+                       MESSAGE_REORDER_ORDER, MESSAGE_REORDER_OUTPUT, drain)
