@@ -93,18 +93,18 @@ def stamp_batch(batch: DataFrame, batch_id: int, layout: StreamLayout,
     columns that order and identify delivery units.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
+    if tap:
+        (batch.select(F.col(tap).alias("value")).write.mode("overwrite")
+         .option("lineSep", NEWLINE).text(f"{layout.tap}/batch_id={batch_id}"))
+    recs = to_records(batch).persist()
     try:
-        if tap:
-            (batch.select(F.col(tap).alias("value")).write.mode("overwrite")
-             .option("lineSep", NEWLINE).text(f"{layout.tap}/batch_id={batch_id}"))
-        recs = to_records(batch).persist()
         prior = _prior_max(spark, layout.marks, batch_id)
         # One row per unit of this batch; bounded by maxFilesPerTrigger.
         units = recs.groupBy(*unit).agg(F.max("event_ms").alias("_unit_max"))
         earlier = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
         units = units.withColumn(
             "_m", F.greatest(F.lit(prior).cast("long"), F.max("_unit_max").over(earlier)))
+        units = units.persist()
         size = F.lit(int(size_ms))
         flagged = (recs.join(F.broadcast(units), list(unit))
                    .withColumn("window_start", F.col("event_ms") - F.pmod("event_ms", size))
@@ -113,19 +113,17 @@ def stamp_batch(batch: DataFrame, batch_id: int, layout: StreamLayout,
                    .withColumn("_late", F.coalesce(F.col("window_end") <= F.col("watermark_ms"),
                                                    F.lit(False)))
                    .drop("_unit_max", "_m"))
-        flagged = flagged.persist()
         (flagged.where(~F.col("_late")).drop("_late", "watermark_ms")
          .write.mode("overwrite").parquet(f"{layout.staging}/batch_id={batch_id}"))
         (flagged.where(F.col("_late")).drop("_late")
          .write.mode("overwrite").parquet(f"{layout.late}/batch_id={batch_id}"))
-        batch_max = recs.agg(F.max("event_ms")).first()[0]
+        batch_max = units.agg(F.max("_unit_max")).first()[0]
         m_after = max([v for v in (prior, batch_max) if v is not None], default=None)
         (spark.createDataFrame([(m_after,)], "m long").coalesce(1)
          .write.mode("overwrite").parquet(f"{layout.marks}/batch_id={batch_id}"))
-        flagged.unpersist()
-        recs.unpersist()
+        units.unpersist()
     finally:
-        batch.unpersist()
+        recs.unpersist()
 
 
 def start_stamping(raw: DataFrame, layout: StreamLayout,
