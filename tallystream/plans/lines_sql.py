@@ -99,3 +99,140 @@ LATE_ROWS = PARSED_LINES + """
 SELECT line_id, person_id, tx_type, event_ms, window_end, watermark_ms
 FROM flagged WHERE window_end <= watermark_ms
 """
+
+# Trim of U+0000..U+0020 at both ends, as a DuckDB expression over column x.
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+
+def _delimited(delimiter: str) -> str:
+    """Lines with the comma-layout fields under ``delimiter`` (a literal character)."""
+    d = delimiter.replace("'", "''")
+    amt = _TRIM.format(x="parts[4]")
+    return rf"""
+WITH src AS (
+  SELECT line_id, value,
+    string_split(regexp_replace(value, '[{d}]+$', ''), '{d}') AS parts FROM tx_lines
+), k AS (
+  SELECT *, len(parts) = 4 AND regexp_full_match(coalesce({amt}, ''), '[+-]?[0-9]+')
+    AND TRY_CAST({amt} AS INTEGER) IS NOT NULL AS ok
+  FROM src
+)
+SELECT line_id, ok,
+  CASE WHEN ok THEN {_TRIM.format(x="parts[1]")} END AS created_at,
+  CASE WHEN ok THEN {_TRIM.format(x="parts[2]")} END AS person_id,
+  CASE WHEN ok THEN {_TRIM.format(x="parts[3]")} END AS tx_type,
+  CASE WHEN ok THEN CAST({amt} AS INTEGER) END AS amount
+FROM k
+"""
+
+
+PARSE_DELIMITED = _delimited(",")
+
+PARSE_SEMICOLON_LINES = f"""
+SELECT line_id, created_at, person_id, tx_type, amount FROM ({_delimited(";")}) WHERE ok
+"""
+
+_FW_AMOUNT = _TRIM.format(x="substring(value, 19)")
+
+PARSE_FIXED_WIDTH = rf"""
+WITH k AS (
+  SELECT line_id, value, length(value) >= 18
+    AND regexp_full_match(coalesce({_FW_AMOUNT}, ''), '[+-]?[0-9]+')
+    AND TRY_CAST({_FW_AMOUNT} AS INTEGER) IS NOT NULL AS ok
+  FROM tx_lines
+)
+SELECT line_id, ok,
+  CASE WHEN ok THEN {_TRIM.format(x="substring(value, 1, 15)")} END AS created_at,
+  CASE WHEN ok THEN {_TRIM.format(x="substring(value, 16, 2)")} END AS person_id,
+  CASE WHEN ok THEN {_TRIM.format(x="substring(value, 18, 1)")} END AS tx_type,
+  CASE WHEN ok THEN CAST({_FW_AMOUNT} AS INTEGER) END AS amount
+FROM k
+"""
+
+FALLBACK_LINES = PARSED_LINES + """
+SELECT line_id, value, CASE WHEN layout = 'fixed_width' THEN layout END AS layout
+FROM parsed_lines WHERE layout IS DISTINCT FROM 'delimited'
+"""
+
+MALFORMED_LINES = PARSED_LINES + """
+SELECT line_id, file_name, line_no, value FROM parsed_lines WHERE layout IS NULL
+"""
+
+INGEST_TRANSACTIONS = PARSED_LINES + """
+SELECT line_id, file_name, arrived_at, layout, created_at, person_id, tx_type, amount
+FROM parsed_lines WHERE layout IS NOT NULL
+"""
+
+TUMBLING_WINDOWS = PARSED_LINES + """
+SELECT line_id, event_ms, event_ms - (event_ms % 5000 + 5000) % 5000 AS window_start,
+  event_ms - (event_ms % 5000 + 5000) % 5000 + 5000 AS window_end
+FROM timed
+"""
+
+WINDOW_AVERAGE_HOURLY = WINDOW_AVERAGE.replace("5000", "3600000")
+
+WINDOW_AVERAGE_BY_PERSON = PARSED_LINES + """
+SELECT person_id, event_ms - (event_ms % 5000 + 5000) % 5000 AS window_start,
+  arg_max(created_at, (epoch_us(arrived_at), file_name, line_no)) AS created_at,
+  arg_max(tx_type, (epoch_us(arrived_at), file_name, line_no)) AS tx_type,
+  CAST(sum(amount) AS DOUBLE) / count(*) AS avg_amount, count(*) AS n_records
+FROM timed GROUP BY ALL
+"""
+
+LAST_VS_LATEST = PARSED_LINES + """
+, g AS (
+  SELECT person_id, tx_type, event_ms - (event_ms % 5000 + 5000) % 5000 AS window_start,
+    arg_max(created_at, (epoch_us(arrived_at), file_name, line_no)) AS last_created_at,
+    arg_max(created_at, (event_ms, epoch_us(arrived_at), file_name, line_no)) AS latest_created_at
+  FROM timed GROUP BY ALL
+)
+SELECT * FROM g WHERE last_created_at <> latest_created_at
+"""
+
+# The sum reduced to 32 bits by two's-complement wrap-around, per one-day window.
+SUM_OVERFLOW_WINDOWS = PARSED_LINES + """
+, g AS (
+  SELECT person_id, tx_type, event_ms - (event_ms % 86400000 + 86400000) % 86400000 AS window_start,
+    CAST(sum(amount) AS BIGINT) AS s, count(*) AS n_records
+  FROM timed GROUP BY ALL
+), w AS (
+  SELECT *, ((s + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS wrapped
+  FROM g
+)
+SELECT person_id, tx_type, window_start, n_records,
+  CAST(s AS DOUBLE) / n_records AS true_avg, CAST(wrapped AS DOUBLE) / n_records AS wrapped_avg
+FROM w WHERE wrapped <> s
+"""
+
+REORDER_BY_EVENT_TIME = PARSED_LINES + """
+SELECT person_id,
+  row_number() OVER (PARTITION BY person_id
+                     ORDER BY event_ms, arrived_at, file_name, line_no) AS position,
+  line_id, event_ms, created_at, tx_type, amount
+FROM timed
+"""
+
+TEXT_VS_TIME_ORDER = PARSED_LINES + """
+, p AS (
+  SELECT line_id, person_id, created_at,
+    row_number() OVER (PARTITION BY person_id ORDER BY created_at COLLATE "C",
+                       arrived_at, file_name, line_no) AS text_position,
+    row_number() OVER (PARTITION BY person_id ORDER BY event_ms,
+                       arrived_at, file_name, line_no) AS time_position
+  FROM timed
+)
+SELECT * FROM p WHERE text_position <> time_position
+"""
+
+LATE_REPLAY = PARSED_LINES + """
+, f AS (
+  SELECT *, event_ms - (event_ms % 5000 + 5000) % 5000 AS window_start,
+    max(event_ms) OVER (ORDER BY arrived_at, file_name, line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 6000 AS wm
+  FROM timed
+)
+SELECT person_id, tx_type, window_start,
+  arg_max(created_at, (epoch_us(arrived_at), file_name, line_no)) AS created_at,
+  CAST(sum(amount) AS DOUBLE) / count(*) AS avg_amount, count(*) AS n_records
+FROM f WHERE wm IS NULL OR window_start + 5000 > wm GROUP BY ALL
+"""

@@ -55,3 +55,12 @@ SELECT m.topic_part, CAST(sum(copies) AS BIGINT) AS n_deliveries, count(*) AS n_
   any_value(first_ts) AS first_ts, any_value(last_ts) AS last_ts
 FROM m JOIN t USING (topic_part) GROUP BY m.topic_part
 """
+
+DEDUPE_MESSAGES = """
+SELECT DISTINCT topic_part, msg_offset, broker_ts, created_at, person_id, tx_type, amount
+FROM tx_messages
+"""
+
+AVERAGE_RECORDS_DEDUPED = AVERAGE_RECORDS_JOB.replace(
+    "SELECT *, CAST(created_at AS BIGINT) AS event_ms FROM tx_messages",
+    "SELECT *, CAST(created_at AS BIGINT) AS event_ms FROM (SELECT DISTINCT * FROM tx_messages)")

@@ -34,3 +34,32 @@ SELECT bucket,
   coalesce(max(n) FILTER (WHERE NOT unfinished), 0) AS max_part_lines
 FROM parts LEFT JOIN d USING (bucket) GROUP BY bucket
 """
+
+FINISHED = "NOT (starts_with(part_file, '.') OR contains(part_file, '.inprogress.'))"
+
+OUTPUT_DUPLICATES = f"""
+SELECT bucket, value AS line, count(*) AS n_copies, count(DISTINCT part_file) AS n_parts
+FROM avg_out_lines WHERE {FINISHED} GROUP BY ALL HAVING count(*) > 1
+"""
+
+DEDUPE_OUTPUT = f"""
+SELECT DISTINCT bucket, value AS line FROM avg_out_lines WHERE {FINISHED}
+"""
+
+COMPACT_OUTPUT = f"""
+SELECT bucket, value AS line FROM avg_out_lines WHERE {FINISHED}
+"""
+
+UNFINISHED_PARTS = r"""
+WITH u AS (
+  SELECT bucket, part_file, count(*) AS n_lines, arg_max(value, line_no) AS last
+  FROM avg_out_lines
+  WHERE starts_with(part_file, '.') OR contains(part_file, '.inprogress.')
+  GROUP BY ALL
+), p AS (SELECT *, string_split(last, ',') AS s FROM u)
+SELECT bucket, part_file, n_lines,
+  coalesce(len(s) = 4 AND regexp_full_match(s[2], '[+-]?[0-9]+')
+    AND regexp_full_match(s[4], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'), false)
+    AS last_line_ok
+FROM p
+"""
