@@ -62,3 +62,14 @@ def read_lines_back(spark: SparkSession, path: str, bucket: str | None = "bucket
     """
     schema = "value STRING" + (f", {bucket} STRING" if bucket else "")
     return spark.read.schema(schema).option("lineSep", NEWLINE).text(path)
+
+
+def part_files(spark: SparkSession, path: str, bucket: str | None = "bucket") -> DataFrame:
+    """Part files of a text output folder: bucket, part file, lines and bytes."""
+    lines = read_lines_back(spark, path, bucket).select(
+        *([bucket] if bucket else []),
+        F.col("_metadata.file_name").alias("part_file"),
+        F.col("_metadata.file_size").alias("size_bytes"))
+    keys = ([bucket] if bucket else []) + ["part_file"]
+    return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"),
+                                    F.max("size_bytes").alias("size_bytes"))

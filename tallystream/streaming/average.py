@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.config import BUCKET_FORMAT, DELAY_MS, MAX_EPOCH_MS, MAX_PART_BYTES, WINDOW_MS
-from tallystream.functions.numbers import java_double_text
+from tallystream.functions.numbers import java_double_text, wrap_int32
 from tallystream.sinks.text_files import NEWLINE
 
 # Lines are assumed at most this long when the byte limit of a part is turned
@@ -140,7 +140,12 @@ def start_stamping(raw: DataFrame, layout: StreamLayout,
 
 
 def staged_records(spark: SparkSession, layout: StreamLayout, schema) -> DataFrame:
-    """Stream of the on-time records stage 1 wrote."""
+    """Stream of the on-time records stage 1 wrote.
+
+    No file limit per trigger: a micro-batch of this stream must never split
+    the output of one stage-1 batch, or records of a later unit could be read
+    before those of an earlier one. Stage 2 runs after stage 1 has committed.
+    """
     return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
             .parquet(layout.staging))
 
@@ -227,3 +232,27 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def original_average_lines(records: DataFrame, arrival: Sequence[str], size_ms: int = WINDOW_MS,
+                           delay_ms: int = DELAY_MS) -> DataFrame:
+    """The average as the original job emits it, on Spark's own watermark.
+
+    Differences from :func:`window_average_stream`, all on purpose: records are
+    keyed by the joined text ``person_id + "-" + tx_type``; the sum is wrapped
+    to 32 bits before dividing; lateness follows Spark's watermark, which
+    advances once per micro-batch, like a watermark advanced on a wall-clock
+    period while input is read. Output is ``bucket`` and ``value`` lines.
+    """
+    key = F.concat(F.col("person_id"), F.lit("-"), F.col("tx_type"))
+    grouped = (records.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
+               .groupBy(key.alias("_key"), F.window("event_time", f"{int(size_ms)} milliseconds"))
+               .agg(F.max_by(F.struct("person_id", "created_at", "tx_type"),
+                             F.struct(*arrival)).alias("_last"),
+                    F.sum(F.col("amount").cast("long")).alias("_total"),
+                    F.count(F.lit(1)).alias("_n")))
+    wrapped = wrap_int32(F.col("_total"))
+    line = F.concat(F.col("_last.person_id"), F.lit(","), F.col("_last.created_at"), F.lit(","),
+                    F.col("_last.tx_type"), F.lit(","), java_double_text(wrapped / F.col("_n")))
+    return grouped.select(line.alias("value"),
+                          F.date_format(F.current_timestamp(), BUCKET_FORMAT).alias("bucket"))

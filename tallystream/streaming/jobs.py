@@ -166,7 +166,8 @@ MESSAGE_REORDER_OUTPUT = ("person_id string, flush_no bigint, position bigint, "
 
 
 def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
-                       files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                       files_per_trigger: int = FILES_PER_TRIGGER,
+                       per_record_timers: bool = False) -> DataFrame:
     """Each person's records released in sorted flushes as the watermark passes.
 
     Late records are kept. With ``drain`` every remaining buffer is flushed at
@@ -177,7 +178,7 @@ def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool
     recs = line_records(landed_line_stream(spark, landing, files_per_trigger)).withColumn(
         "arrived_us", F.unix_micros("arrived_at"))
     return run_reorder(spark, recs, root, "person_id", LINE_REORDER_FIELDS, LINE_REORDER_ORDER,
-                       LINE_REORDER_OUTPUT, drain)
+                       LINE_REORDER_OUTPUT, drain, per_record_timers=per_record_timers)
 
 
 def reorder_messages_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
@@ -189,3 +190,34 @@ def reorder_messages_job(spark: SparkSession, landing: str, root: str, drain: bo
         "broker_us", F.unix_micros("broker_ts"))
     return run_reorder(spark, recs, root, "person_id", MESSAGE_REORDER_FIELDS,
                        MESSAGE_REORDER_ORDER, MESSAGE_REORDER_OUTPUT, drain)
+
+
+def original_average_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The streaming average with the original job's keys, sum and watermark.
+
+    One streaming query over the landed files; each micro-batch advances
+    Spark's watermark, so which records count as late depends on how files
+    fall into micro-batches, as in the original. Returns the lines written.
+    """
+    from tallystream.streaming.average import original_average_lines
+    from tallystream.streaming.reorder import control_stream, write_end_marker
+
+    recs = line_records(landed_line_stream(spark, landing, files_per_trigger))
+    control = f"{root}/control"
+    stream = recs.unionByName(control_stream(spark, control, recs))
+    out = original_average_lines(stream, LINE_ARRIVAL)
+
+    def run() -> None:
+        query = (out.writeStream.format("text").outputMode("append")
+                 .option("path", f"{root}/output").option("lineSep", "\n")
+                 .option("checkpointLocation", f"{root}/checkpoint")
+                 .partitionBy("bucket").trigger(availableNow=True).start())
+        run_to_end(query)
+
+    run()
+    if drain:
+        # End of input: the marker is read after every landed file.
+        write_end_marker(spark, control, recs, "person_id")
+        run()
+    return read_lines_back(spark, f"{root}/output").select("bucket", F.col("value").alias("line"))
