@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.text import ascii_trim, int_or_null, split_dropping_trailing_empty
 
+# The four fields of a transaction record, in line order.
 FIELDS = ["created_at", "person_id", "tx_type", "amount"]
 DELIMITED = "delimited"
 FIXED_WIDTH = "fixed_width"

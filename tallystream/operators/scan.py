@@ -24,7 +24,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,13 +147,11 @@ def sorted_scan(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = int(partitions or shuffle_partitions(spark))
-    # The range partitioner samples its input in a job of its own; keeping the
-    # input for the sampling and the shuffle computes the upstream plan once.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (source.repartitionByRange(n_parts, *group, *order)
-                    .sortWithinPartitions(*group, *order))
+    # The range partitioner samples its input in a job of its own. Caching the
+    # input for it measured slower than computing the input twice, so it is not.
+    ranged = (df.repartitionByRange(n_parts, *group, *order)
+                .sortWithinPartitions(*group, *order))
     fixed = ranged.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
-    source.unpersist()
 
     gkey = F.struct(*group) if group else F.lit(None)
     vcol = F.col(value) if value else F.lit(None).cast("long")

@@ -221,3 +221,20 @@ def original_average_job(spark: SparkSession, landing: str, root: str, drain: bo
         write_end_marker(spark, control, recs, "person_id")
         run()
     return read_lines_back(spark, f"{root}/output").select("bucket", F.col("value").alias("line"))
+
+
+def late_by_file(late: DataFrame) -> DataFrame:
+    """Per landed file: records the stream dropped as late and the worst lag.
+
+    ``max_behind_ms`` is how far the worst record's window end was behind the
+    watermark it missed; a report on upstream delivery delays.
+    """
+    return late.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_late"),
+        F.max(F.col("watermark_ms") - F.col("window_end")).alias("max_behind_ms"))
+
+
+def tapped_lines(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The raw-line copy the stamp stage wrote, read back."""
+    return (spark.read.schema("value STRING").option("lineSep", "\n")
+            .option("recursiveFileLookup", "true").text(layout.tap))
