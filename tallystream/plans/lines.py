@@ -18,6 +18,7 @@ from tallystream.operators import event_time as et
 from tallystream.operators import lateness, ordering, parsing
 from tallystream.sinks.text_files import event_hour_bucket, read_lines_back, wall_clock_bucket, write_lines
 from tallystream.sources.tables import LINE_ARRIVAL, landed_lines
+from tallystream.sources.text_files import read_text_lines
 
 RECORD = ["created_at", "person_id", "tx_type", "amount"]
 AVERAGE = ["person_id", "tx_type", "window_start", "created_at", "avg_amount", "n_records"]
@@ -237,3 +238,18 @@ def bucket_by_event_hour(spark: SparkSession, folder: str, out: str | None = Non
     write_lines(lines.withColumn("bucket", event_hour_bucket(F.col("window_start"))), out)
     return (read_lines_back(spark, out).groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("n_lines")))
+
+
+def average_text_files_job(spark: SparkSession, path: str, out: str,
+                           on_invalid_time: str = et.FAIL, tap: str | None = None) -> DataFrame:
+    """The main job over raw landed text files under ``path`` instead of a table.
+
+    Defaults to the original policy of failing on an invalid created_at.
+    """
+    raw = read_text_lines(spark, path)
+    if tap:
+        write_lines(raw.select(F.col("value").alias("line")), tap, bucket=None)
+    timed = et.with_event_time(parsing.accepted_records(parsing.parse_transactions(raw)),
+                               on_invalid=on_invalid_time)
+    write_lines(average_lines(timed).withColumn("bucket", wall_clock_bucket()), out)
+    return read_lines_back(spark, out).select("bucket", F.col("value").alias("line"))

@@ -17,6 +17,7 @@ from tallystream.operators import messages as msg
 from tallystream.operators import parsing
 from tallystream.sinks.text_files import read_lines_back
 from tallystream.sources.tables import LINE_ARRIVAL, MESSAGE_ARRIVAL
+from tallystream.sources.text_files import text_line_stream
 from tallystream.streaming.average import (
     StreamLayout,
     run_to_end,
@@ -37,8 +38,16 @@ FILES_PER_TRIGGER = 1000
 
 
 def landed_line_stream(spark: SparkSession, landing: str,
-                       files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Stream of landed line records, one Parquet file per landed text file."""
+                       files_per_trigger: int = FILES_PER_TRIGGER,
+                       landing_format: str = "parquet") -> DataFrame:
+    """Stream of landed lines: line_id, file_name, line_no, arrived_at, value.
+
+    ``landing_format`` ``parquet``: each landed file is a Parquet file of line
+    records (as a reader service lands them, with its line ids); ``text``: raw
+    text files, split into lines by :mod:`tallystream.sources.text_files`.
+    """
+    if landing_format == "text":
+        return text_line_stream(spark, landing, files_per_trigger=files_per_trigger)
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("maxFilesPerTrigger", int(files_per_trigger)).parquet(landing))
 
@@ -82,7 +91,8 @@ def stamp(spark: SparkSession, raw: DataFrame, root: str, to_records, unit, raw_
 
 def average_stream_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                        files_per_trigger: int = FILES_PER_TRIGGER,
-                       size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> StreamLayout:
+                       size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
+                       landing_format: str = "parquet") -> StreamLayout:
     """The main job as a stream: landed files in, average lines in hourly folders out.
 
     Reads new files under ``landing``, echoes raw lines to ``tap/``, drops late
@@ -90,8 +100,9 @@ def average_stream_job(spark: SparkSession, landing: str, root: str, drain: bool
     ``root``, which also holds both checkpoints. ``drain`` emits every open
     window at the end; leave it off while more files are to come.
     """
-    layout, template = stamp(spark, landed_line_stream(spark, landing, files_per_trigger), root,
-                             line_records, LINE_UNIT, LINE_SCHEMA, size_ms, delay_ms)
+    raw = landed_line_stream(spark, landing, files_per_trigger, landing_format)
+    layout, template = stamp(spark, raw, root, line_records, LINE_UNIT, LINE_SCHEMA, size_ms,
+                             delay_ms)
     if drain:
         stage_end_marker(spark, layout, template, size_ms)
     staged = staged_records(spark, layout, template.schema)
