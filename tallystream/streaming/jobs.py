@@ -178,7 +178,8 @@ MESSAGE_REORDER_OUTPUT = ("person_id string, flush_no bigint, position bigint, "
 
 def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                        files_per_trigger: int = FILES_PER_TRIGGER,
-                       per_record_timers: bool = False) -> DataFrame:
+                       per_record_timers: bool = False,
+                       landing_format: str = "parquet") -> DataFrame:
     """Each person's records released in sorted flushes as the watermark passes.
 
     Late records are kept. With ``drain`` every remaining buffer is flushed at
@@ -186,7 +187,8 @@ def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool
     """
     from tallystream.streaming.reorder import run_reorder
 
-    recs = line_records(landed_line_stream(spark, landing, files_per_trigger)).withColumn(
+    recs = line_records(landed_line_stream(spark, landing, files_per_trigger,
+                                           landing_format)).withColumn(
         "arrived_us", F.unix_micros("arrived_at"))
     return run_reorder(spark, recs, root, "person_id", LINE_REORDER_FIELDS, LINE_REORDER_ORDER,
                        LINE_REORDER_OUTPUT, drain, per_record_timers=per_record_timers)
