@@ -34,13 +34,17 @@ def rows_per_part(df: DataFrame, line: str, max_part_bytes: int) -> int:
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str | None = "bucket",
-                max_part_bytes: int = MAX_PART_BYTES, mode: str = "errorifexists") -> None:
+                max_part_bytes: int = MAX_PART_BYTES, mode: str = "errorifexists",
+                target_part_bytes: int | None = None) -> None:
     """Write ``line`` as text, one folder per ``bucket`` value when given.
 
     The rebalance hint clusters rows of a bucket into few tasks, so a bucket
     gets few large parts, while adaptive execution still splits a bucket that
-    is too large for one task.
+    is too large for one task. ``target_part_bytes`` raises the size adaptive
+    execution aims at for this write only (as compaction wants); the row limit
+    still keeps every part under ``max_part_bytes``.
     """
+    spark = df.sparkSession
     cols = [F.col(line).alias("value")] + ([F.col(bucket)] if bucket else [])
     out = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     limit = rows_per_part(out, "value", max_part_bytes)
@@ -49,9 +53,18 @@ def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str | None
     writer = out.write.mode(mode).option("lineSep", NEWLINE).option("maxRecordsPerFile", limit)
     if bucket:
         writer = writer.partitionBy(bucket)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory, None)
     try:
+        if target_part_bytes:
+            spark.conf.set(advisory, str(int(target_part_bytes)))
         writer.text(path)
     finally:
+        if target_part_bytes:
+            if before is None:
+                spark.conf.unset(advisory)
+            else:
+                spark.conf.set(advisory, before)
         out.unpersist()
 
 
