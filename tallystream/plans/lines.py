@@ -160,14 +160,14 @@ def sum_overflow_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def reorder_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's records in created_at text order, ties in arrival order."""
-    recs = timed_records(spark, folder).select("line_id", *RECORD, *LINE_ARRIVAL)
+    recs = timed_records(spark, folder).select(*RECORD, *LINE_ARRIVAL)
     return (ordering.sort_by_key(recs)
             .select("person_id", "position", "line_id", "created_at", "tx_type", "amount"))
 
 
 def reorder_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's records in numeric event-time order, ties in arrival order."""
-    recs = timed_records(spark, folder).select("line_id", *RECORD, "event_ms", *LINE_ARRIVAL)
+    recs = timed_records(spark, folder).select(*RECORD, "event_ms", *LINE_ARRIVAL)
     return (ordering.sort_by_key(recs, order=["event_ms"])
             .select("person_id", "position", "line_id", "event_ms", "created_at", "tx_type",
                     "amount"))
@@ -182,7 +182,7 @@ def text_vs_time_order(spark: SparkSession, folder: str) -> DataFrame:
 # -- lateness ----------------------------------------------------------------
 
 def late_flags(spark: SparkSession, folder: str) -> DataFrame:
-    recs = timed_records(spark, folder).select("line_id", *RECORD, "event_ms", *LINE_ARRIVAL)
+    recs = timed_records(spark, folder).select(*RECORD, "event_ms", *LINE_ARRIVAL)
     return lateness.late_by_record(recs, WINDOW_MS, DELAY_MS)
 
 

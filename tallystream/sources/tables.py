@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Arrival order of landed lines: file arrival time, then file, then line.
-LINE_ARRIVAL = ["arrived_at", "file_name", "line_no"]
+# Arrival order of landed lines: file arrival time, then file, then line; the
+# unique line id last, so even repeated (file, line) rows have a fixed order.
+LINE_ARRIVAL = ["arrived_at", "file_name", "line_no", "line_id"]
 # Arrival order of decoded messages: broker time, then partition and offset.
 MESSAGE_ARRIVAL = ["broker_ts", "topic_part", "msg_offset"]
 # Identity of a written output line.
