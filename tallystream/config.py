@@ -1,6 +1,6 @@
 """Defaults of the transaction jobs and helpers for the folders they write to.
 
-The defaults are the settings of the original averaging job: a 5 second
+The defaults of the averaging job: a 5 second
 tumbling window, a 6 second bound on out-of-orderness, parts rolled every
 3 seconds or at 1024 MiB.
 """
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings of the original job (seconds, MiB), stated together.
+# Default settings of the averaging job, stated together.
 WINDOW_MS = 5_000
 DELAY_MS = 6_000
 ROLLOVER_SECONDS = 3

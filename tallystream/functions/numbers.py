@@ -10,7 +10,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def java_double_text(col: Column) -> Column:
-    """Render a double as the original sink prints it (25.0, 1.0E7, 5.0E-4).
+    """Render a double the way Java prints it (25.0, 1.0E7, 5.0E-4).
 
     Spark's cast to string uses the JVM's ``Double.toString``: plain with at
     least one fraction digit for 0.001 <= |x| < 10^7, else ``d.dddE[-]n``.

@@ -11,10 +11,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020: what the original parser trims from both ends.
+# Characters U+0000 to U+0020: what Java's String.trim removes from both ends.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
-# An integer as the original parser accepts it: optional sign, ASCII digits.
+# An integer as a field must spell it: optional sign, ASCII digits.
 INT_TEXT = r"^[+-]?[0-9]+\z"
 
 

@@ -92,8 +92,8 @@ def sum_overflow_windows(averages: DataFrame, keys: Sequence[str] = KEYS) -> Dat
 def format_lines(averages: DataFrame, avg: str = "avg_amount") -> DataFrame:
     """Add ``line``: person_id, created_at, tx_type and the average, comma-joined.
 
-    No quoting and no header, as the original sink writes; the average is
-    printed the way the JVM prints a double.
+    No quoting and no header; the average is printed the way the JVM prints
+    a double.
     """
     line = F.concat(F.col("person_id"), F.lit(","), F.col("created_at"), F.lit(","),
                     F.col("tx_type"), F.lit(","), java_double_text(F.col(avg)))

@@ -22,9 +22,9 @@ def with_event_time(records: DataFrame, on_invalid: str = FAIL,
                     created_at: str = "created_at") -> DataFrame:
     """Add ``event_ms`` (long) and ``event_time`` (timestamp, UTC instant).
 
-    ``on_invalid``: ``fail`` stops the job at the first invalid time, as the
-    original job does; ``drop`` leaves such records out; ``keep`` keeps them
-    with null event time.
+    ``on_invalid``: ``fail`` stops the job at the first invalid time;
+    ``drop`` leaves such records out; ``keep`` keeps them with null event
+    time.
     """
     ms = epoch_ms_or_null(F.col(created_at))
     if on_invalid == FAIL:

@@ -1,6 +1,6 @@
 """Keyed sort: each person's records in order, numbered from 1.
 
-The original operator compares ``created_at`` as text (``'1000'`` before
+The keyed sort compares ``created_at`` as text (``'1000'`` before
 ``'999'``) and keeps arrival order among equal texts; DataFrame row order is
 not a contract, so the order is returned as a ``position`` column.
 """

@@ -220,8 +220,7 @@ def average_job(spark: SparkSession, folder: str, out: str | None = None,
     """The main job: lines in, average lines out in wall-clock hourly folders.
 
     Every raw line is echoed to ``tap`` first. With ``on_invalid_time='fail'``
-    the job stops on a record whose created_at is no epoch time, as the
-    original job does.
+    the job stops on a record whose created_at is no epoch time.
     """
     out = out or work_dir(spark, "averages")
     tap_lines(spark, folder, tap or f"{out}-tap")
@@ -244,7 +243,7 @@ def average_text_files_job(spark: SparkSession, path: str, out: str,
                            on_invalid_time: str = et.FAIL, tap: str | None = None) -> DataFrame:
     """The main job over raw landed text files under ``path`` instead of a table.
 
-    Defaults to the original policy of failing on an invalid created_at.
+    Fails on an invalid created_at by default.
     """
     raw = read_text_lines(spark, path)
     if tap:

@@ -1,8 +1,7 @@
 """Readers of raw landed text files, in batch and as a stream.
 
 Each landed file is read whole and split into lines at ``\\n`` only, so a
-carriage return before the newline stays part of the line, as the original
-reader keeps it. A file's lines are numbered from 1; ``arrived_at`` is the
+carriage return before the newline stays part of the line. A file's lines are numbered from 1; ``arrived_at`` is the
 file's modification time and ``file_name`` its path. Reading a file whole is
 what gives exact line numbers; landed files are small units written by a
 gateway, and each is one task's input either way.

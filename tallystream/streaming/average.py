@@ -234,9 +234,9 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-def original_average_lines(records: DataFrame, arrival: Sequence[str], size_ms: int = WINDOW_MS,
+def compatible_average_lines(records: DataFrame, arrival: Sequence[str], size_ms: int = WINDOW_MS,
                            delay_ms: int = DELAY_MS) -> DataFrame:
-    """The average as the original job emits it, on Spark's own watermark.
+    """The average as earlier averaging runs wrote it, on Spark's own watermark.
 
     Differences from :func:`window_average_stream`, all on purpose: records are
     keyed by the joined text ``person_id + "-" + tx_type``; the sum is wrapped

@@ -205,21 +205,24 @@ def reorder_messages_job(spark: SparkSession, landing: str, root: str, drain: bo
                        MESSAGE_REORDER_ORDER, MESSAGE_REORDER_OUTPUT, drain)
 
 
-def original_average_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
+def compatible_average_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The streaming average with the original job's keys, sum and watermark.
+    """The streaming average as earlier averaging runs wrote it.
+
+    Keys are the joined ``person-type`` text, the sum wraps at 32 bits, and
+    lateness follows Spark's own watermark.
 
     One streaming query over the landed files; each micro-batch advances
     Spark's watermark, so which records count as late depends on how files
-    fall into micro-batches, as in the original. Returns the lines written.
+    fall into micro-batches. Returns the lines written.
     """
-    from tallystream.streaming.average import original_average_lines
+    from tallystream.streaming.average import compatible_average_lines
     from tallystream.streaming.reorder import control_stream, write_end_marker
 
     recs = line_records(landed_line_stream(spark, landing, files_per_trigger))
     control = f"{root}/control"
     stream = recs.unionByName(control_stream(spark, control, recs))
-    out = original_average_lines(stream, LINE_ARRIVAL)
+    out = compatible_average_lines(stream, LINE_ARRIVAL)
 
     def run() -> None:
         query = (out.writeStream.format("text").outputMode("append")

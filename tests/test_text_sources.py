@@ -63,7 +63,7 @@ def test_main_job_over_text_files_writes_the_golden_lines(spark):
     from tallystream.plans.lines import average_text_files_job
 
     folder = tempfile.mkdtemp(prefix="run-golden-")
-    # The sample input of the original application, with no final newline.
+    # A six-line sample input with a known output, with no final newline.
     with open(os.path.join(folder, "input.txt"), "w") as fh:
         fh.write("1652088888997,1,1,30\n1752088888997,2,2,25\n1752088888997,3,1,40\n"
                  "1652088888997,1,1,20\n1552088888997,4,2,25\n1552088888997,1,2,10")
