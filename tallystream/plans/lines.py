@@ -211,7 +211,7 @@ def tap_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataF
     """Echo every raw line to a text copy; returns the copy read back."""
     out = out or work_dir(spark, "tap")
     write_lines(landed_lines(spark, folder).select(F.col("value").alias("line")), out,
-                bucket=None)
+                bucket=None, cache=False)
     return read_lines_back(spark, out, bucket=None)
 
 
@@ -247,7 +247,7 @@ def average_text_files_job(spark: SparkSession, path: str, out: str,
     """
     raw = read_text_lines(spark, path)
     if tap:
-        write_lines(raw.select(F.col("value").alias("line")), tap, bucket=None)
+        write_lines(raw.select(F.col("value").alias("line")), tap, bucket=None, cache=False)
     timed = et.with_event_time(parsing.accepted_records(parsing.parse_transactions(raw)),
                                on_invalid=on_invalid_time)
     write_lines(average_lines(timed).withColumn("bucket", wall_clock_bucket()), out)

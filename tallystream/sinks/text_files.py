@@ -35,18 +35,22 @@ def rows_per_part(df: DataFrame, line: str, max_part_bytes: int) -> int:
 
 def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str | None = "bucket",
                 max_part_bytes: int = MAX_PART_BYTES, mode: str = "errorifexists",
-                target_part_bytes: int | None = None) -> None:
+                target_part_bytes: int | None = None, cache: bool = True) -> None:
     """Write ``line`` as text, one folder per ``bucket`` value when given.
 
     The rebalance hint clusters rows of a bucket into few tasks, so a bucket
     gets few large parts, while adaptive execution still splits a bucket that
     is too large for one task. ``target_part_bytes`` raises the size adaptive
     execution aims at for this write only (as compaction wants); the row limit
-    still keeps every part under ``max_part_bytes``.
+    still keeps every part under ``max_part_bytes``. ``cache`` keeps the lines
+    between measuring the longest one and writing; leave it off when ``df`` is
+    a plain scan, which is cheaper to read twice than to cache.
     """
     spark = df.sparkSession
     cols = [F.col(line).alias("value")] + ([F.col(bucket)] if bucket else [])
-    out = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.select(*cols)
+    if cache:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
     limit = rows_per_part(out, "value", max_part_bytes)
     if bucket:
         out = out.hint("rebalance", bucket)
@@ -65,7 +69,8 @@ def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str | None
                 spark.conf.unset(advisory)
             else:
                 spark.conf.set(advisory, before)
-        out.unpersist()
+        if cache:
+            out.unpersist()
 
 
 def read_lines_back(spark: SparkSession, path: str, bucket: str | None = "bucket") -> DataFrame:
