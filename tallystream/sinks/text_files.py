@@ -23,8 +23,17 @@ def wall_clock_bucket() -> Column:
 
 
 def event_hour_bucket(ms: Column) -> Column:
-    """Hourly folder name of an epoch-millisecond instant (UTC)."""
-    return F.date_format(F.timestamp_millis(ms), BUCKET_FORMAT)
+    """Hourly folder name of an epoch-millisecond instant, in UTC.
+
+    Built from integer day and hour numbers, so it does not depend on the
+    session time zone; days before 1970 round toward minus infinity.
+    """
+    day_ms = F.lit(86_400_000)
+    days = ((ms - F.pmod(ms, day_ms)) / day_ms).cast("int")
+    hour = (F.pmod(ms, day_ms) / F.lit(3_600_000)).cast("int")
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit("--"),
+                    F.lpad(hour.cast("string"), 2, "0"))
 
 
 def rows_per_part(df: DataFrame, line: str, max_part_bytes: int) -> int:

@@ -70,11 +70,17 @@ def line_records(raw: DataFrame) -> DataFrame:
 def message_records(raw: DataFrame) -> DataFrame:
     """Timed records of valid deliveries, with the hourly slice they came in."""
     return (msg.valid_messages(raw)
-            .withColumn("slice", F.date_trunc("hour", F.col("broker_ts")))
+            .withColumn("slice", utc_hour(F.col("broker_ts")))
             .select("topic_part", "msg_offset", "broker_ts", "slice", "created_at", "person_id",
                     "tx_type", "amount", "event_ms", "event_time"))
 
 
+def utc_hour(ts) -> F.Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def _staged_schema(spark: SparkSession, raw_schema: str, to_records):
     template = to_records(spark.createDataFrame([], raw_schema))
     return (template.withColumn("window_start", F.lit(None).cast("long"))

@@ -47,3 +47,10 @@ def test_compaction_writes_one_part_per_small_bucket(spark, folder):
     parts = part_files(spark, out).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     assert parts.count() > 0
     assert parts.where(F.col("n") != 1).count() == 0
+
+
+def test_fail_policy_stops_the_main_job_on_invalid_times(spark, folder):
+    import pytest
+
+    with pytest.raises(Exception, match="epoch milliseconds"):
+        lines.average_job(spark, folder, on_invalid_time="fail").collect()
