@@ -53,3 +53,21 @@ def test_grouped_prior_max(spark):
             expected[r[0]] = (i + 1, best)
             best = r[3] if best is None else max(best, r[3])
     assert got == expected
+
+
+def test_a_hot_key_is_spread_over_balanced_partitions(spark):
+    from pyspark.sql import functions as F
+
+    # Half of all rows belong to one key.
+    df = spark.range(40_000).select(
+        F.col("id"),
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("k"),
+        (F.col("id") * 7919 % 10_007).alias("o"))
+    out = sorted_scan(df, order=["o", "id"], group=["k"], partitions=8)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) == 8
+    assert max(sizes) < 2 * (40_000 / 8)
+    hot = out.where(F.col("k") == "hot").agg(F.min("position"), F.max("position"),
+                                             F.countDistinct("position")).first()
+    assert tuple(hot) == (1, 20_000, 20_000)
