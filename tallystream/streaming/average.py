@@ -74,6 +74,18 @@ class StreamLayout:
 
 
 def _prior_max(spark: SparkSession, marks: str, batch_id: int):
+    """Largest event time of all batches before ``batch_id``.
+
+    Each mark holds the running maximum, so the previous batch's mark is
+    enough; only when it is missing are all earlier marks read.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        row = spark.read.parquet(f"{marks}/batch_id={batch_id - 1}").first()
+        return row["m"] if row else None
+    except AnalysisException:
+        pass
     try:
         row = (spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
                .agg(F.max("m")).first())
