@@ -54,3 +54,13 @@ def test_fail_policy_stops_the_main_job_on_invalid_times(spark, folder):
 
     with pytest.raises(Exception, match="epoch milliseconds"):
         lines.average_job(spark, folder, on_invalid_time="fail").collect()
+
+
+def test_ingested_and_quarantined_lines_cover_every_line_once(spark, folder):
+    ingested = lines.ingest_transactions(spark, folder).select("line_id")
+    quarantined = lines.malformed_lines(spark, folder).select("line_id")
+    every = spark.read.parquet(f"{folder}/tx_lines.parquet").select("line_id")
+    assert ingested.join(quarantined, "line_id").count() == 0
+    both = ingested.unionByName(quarantined)
+    assert both.count() == every.count()
+    assert both.exceptAll(every).count() == 0 and every.exceptAll(both).count() == 0
