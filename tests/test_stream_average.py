@@ -82,3 +82,37 @@ def test_reorder_keeps_late_records_and_sorts_each_flush(spark):
         assert texts == sorted(texts)
     assert sorted({f for (p, f) in flushes if p == "a"}) == list(
         range(1, 1 + len({f for (p, f) in flushes if p == "a"})))
+
+
+def test_a_failure_in_the_middle_of_a_batch_leaves_no_trace(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    landing = tempfile.mkdtemp(prefix="run-landing-")
+    root = tempfile.mkdtemp(prefix="run-job-")
+    _land(landing, FILES, 0)
+    real_parquet = DataFrameWriter.parquet
+    calls = {"late": 0}
+
+    def failing_parquet(self, path, *args, **kwargs):
+        # Fail once, after the batch's on-time records were already staged.
+        if "/late/" in path and calls["late"] == 1:
+            calls["late"] += 1
+            raise RuntimeError("made-up failure for the test")
+        if "/late/" in path:
+            calls["late"] += 1
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing_parquet)
+    try:
+        jobs.average_stream_job(spark, landing, root, drain=False, files_per_trigger=1,
+                                landing_format="text")
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the made-up failure should stop the run")
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    layout = jobs.average_stream_job(spark, landing, root, drain=True, files_per_trigger=1,
+                                     landing_format="text")
+    assert _lines(spark, layout) == EXPECTED
+    late = sorted(r.event_ms for r in jobs.late_records(spark, layout).collect())
+    assert late == [12000, 13000, 13500]
