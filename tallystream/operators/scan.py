@@ -139,9 +139,10 @@ def sorted_scan(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
     * ``prior_max``: the largest ``value`` among earlier rows of the group,
       null for the first row.
 
-    ``group + order`` must identify each row so the order is total. Order
-    columns must be orderable primitive columns (timestamps are best passed
-    as epoch numbers); all columns of ``df`` are returned.
+    Rows equal in all of ``group + order`` get consecutive positions in an
+    arbitrary order, so a key that identifies each row makes the result fully
+    determined. Order columns must be orderable primitive columns (timestamps
+    are best passed as epoch numbers); all columns of ``df`` are returned.
     """
     group, order = list(group), list(order)
     spark = df.sparkSession
