@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tallystream.operators.scan import sorted_scan
 
 
@@ -71,3 +74,24 @@ def test_a_hot_key_is_spread_over_balanced_partitions(spark):
     hot = out.where(F.col("k") == "hot").agg(F.min("position"), F.max("position"),
                                              F.countDistinct("position")).first()
     assert tuple(hot) == (1, 20_000, 20_000)
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(parts=st.integers(1, 9), seed=st.integers(0, 10_000))
+def test_two_column_groups_match_brute_force(spark, parts, seed):
+    rnd = random.Random(seed)
+    rows = [(i, rnd.choice(["a", "b", "hot", "hot", "hot"]), rnd.randint(0, 2),
+             rnd.randint(0, 30), rnd.randint(-50, 50)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, k1 string, k2 int, o long, v long")
+    got = {r.id: (r.position, r.m) for r in sorted_scan(
+        df, order=["o", "id"], group=["k1", "k2"], value="v", prior_max="m",
+        partitions=parts).collect()}
+    expected = {}
+    for key in {(r[1], r[2]) for r in rows}:
+        best = None
+        ordered = sorted((r for r in rows if (r[1], r[2]) == key), key=lambda r: (r[3], r[0]))
+        for i, r in enumerate(ordered):
+            expected[r[0]] = (i + 1, best)
+            best = r[4] if best is None else max(best, r[4])
+    assert got == expected
