@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import decontaminate, mixture, shards, simhash, toxicity
+from tallystream.llm import (credentials, decontaminate, licenses, mixture, pii, quality, shards,
+                             simhash, toxicity)
 from tallystream.llm.frames import read
+from tallystream.llm.spans import base_count, base_digest, listed
 
 
 def held_out(id: str = "doc_id") -> Column:
@@ -32,6 +34,38 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                          "toxicity.passages")
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and random keys in every document."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = credentials.fit_secret_model(credentials.labelled_samples(docs))
+    return credentials.find_secrets(docs, model).select(
+        "doc_id", *[base_count("secrets", k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        base_digest("secrets").alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in every document."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = pii.fit_pii_model(pii.labelled_runs(docs))
+    return pii.find_personal_data(docs, model).select(
+        "doc_id", *[base_count("personal", k).alias(f"n_{k}") for k in pii.KINDS],
+        base_digest("personal").alias("base_sha256"), listed("personal").alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether line cleaning keeps it."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return quality.clean_lines(docs).select("doc_id", "quality.*").drop("cleaned")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, with their families."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = licenses.fit_license_model(licenses.training_paragraphs(docs))
+    return licenses.find_licenses(docs, model).select(
+        "doc_id", F.array_sort(F.array_distinct("licenses.family")).alias("families"), "licenses")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_copy_groups(read(spark, folder, "documents"))

@@ -24,6 +24,21 @@ from tallystream.llm.frames import broadcast_within, raw, settle
 BITS = 64
 
 
+#: For each byte value, its bits in eight bytes of 0 or 1.
+SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1,
+                       bitorder="little").view(np.uint64)[:, 0]
+
+
+def bit_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many of the 64-bit hashes have each bit set.
+
+    Eight counters share a word; they are read out before one can pass 255.
+    """
+    spread = SPREAD[hashes.view(np.uint8).reshape(-1, 8)]
+    sums = np.add.reduceat(spread, np.arange(0, len(spread), 255), axis=0)
+    return sums.view(np.uint8).reshape(-1, BITS).sum(axis=0, dtype=np.int64)
+
+
 def fingerprint(data: bytes, shingle_words: int = 4) -> int:
     """Unsigned SimHash of UTF-8 text, case-folded in A-Z only."""
     words = data.lower().split()
@@ -34,10 +49,10 @@ def fingerprint(data: bytes, shingle_words: int = 4) -> int:
     starts = np.zeros(len(words) + 1, dtype=np.int64)
     np.cumsum([len(w) + 1 for w in words], out=starts[1:])
     ends = starts[-n:] - 1
-    hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], 42)
-                       for a, b in zip(starts[:n].tolist(), ends.tolist())], dtype="<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(n, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > n
+    digest = xxhash.xxh64_digest
+    hashes = b"".join([digest(joined[a:b], 42)
+                       for a, b in zip(starts[:n].tolist(), ends.tolist())])
+    majority = 2 * bit_counts(np.frombuffer(hashes, ">u8").astype("<u8")) > n
     return int.from_bytes(np.packbits(majority, bitorder="little").tobytes(), "little")
 
 
