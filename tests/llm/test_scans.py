@@ -114,7 +114,7 @@ def test_lines_are_judged_one_by_one(spark):
     shout = "BUY!! NOW!! IT!! IS!! CHEAP!!"
     docs = frame(spark, [
         (21, good), (22, good + "\n" + menu), (23, prose(60, 2) + "\n" + "\n".join(
-            f"{menu} | {k}" for k in range(20))),
+            " | ".join(prose(9, 70 + k).split()) for k in range(20))),
         (24, "\n".join(prose(9, k) + " " + shout for k in range(4))), (26, good + "\nWe use a cookie. Click here."), *ODD])
     out = clean_lines(docs, out="score")
     assert out.columns == docs.columns

@@ -39,7 +39,7 @@ def plain_groups(points: dict[int, int], radius: int) -> dict[int, int]:
 
 def test_fingerprint_follows_its_definition():
     texts = [None, "", " \n", "One", "A b c", "a b c d e", prose(300, 1), "x " * 50,
-             "nbsp joined words stay whole", "ÉCOLE İstanbul ẞ"]
+             "nbsp\u00a0joined words stay whole", "ÉCOLE İstanbul ẞ"]
     for text in texts:
         assert fingerprint((text or "").encode()) == plain_fingerprint(text)
 
