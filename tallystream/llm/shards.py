@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallystream.llm.frames import settle
 
 #: Rows that one task ranks together, on average.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 10_000
 
 
 def _ranked(df: DataFrame, group: list[str], blocks: Column, by: list[Column],
