@@ -27,6 +27,10 @@ WEEK_MS = 7 * DAY_MS
 # (microseconds must fit in a signed 64-bit integer).
 MAX_EPOCH_MS = 9_223_372_036_854_775
 
+# File streams never skip a file for its age; Spark would by default skip one that
+# is a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 # Hourly output folders are named like 2025-03-20--23.
 BUCKET_FORMAT = "yyyy-MM-dd--HH"
 

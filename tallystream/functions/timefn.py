@@ -16,7 +16,7 @@ def epoch_ms_or_null(created_at: Column) -> Column:
     within +-9223372036854775 so the instant fits a timestamp.
     """
     ms = long_or_null(created_at)
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), ms)
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms)
 
 
 def window_start(event_ms: Column, size_ms: int) -> Column:

@@ -18,7 +18,7 @@ from tallystream.operators import event_time as et
 from tallystream.operators import lateness, ordering, parsing
 from tallystream.sinks.text_files import event_hour_bucket, read_lines_back, wall_clock_bucket, write_lines
 from tallystream.sources.tables import LINE_ARRIVAL, landed_lines
-from tallystream.sources.text_files import read_text_lines
+from tallystream.sources.text_files import read_text_splits
 
 RECORD = ["created_at", "person_id", "tx_type", "amount"]
 AVERAGE = ["person_id", "tx_type", "window_start", "created_at", "avg_amount", "n_records"]
@@ -239,16 +239,20 @@ def bucket_by_event_hour(spark: SparkSession, folder: str, out: str | None = Non
             .agg(F.count(F.lit(1)).alias("n_lines")))
 
 
-def average_text_files_job(spark: SparkSession, path: str, out: str,
-                           on_invalid_time: str = et.FAIL, tap: str | None = None) -> DataFrame:
-    """The main job over raw landed text files under ``path`` instead of a table.
+def average_text_job(spark: SparkSession, path: str, out: str | None = None,
+                     on_invalid_time: str = et.DROP, tap: str | None = None) -> DataFrame:
+    """The main job from text to text: files under ``path`` in, average lines out.
 
-    Fails on an invalid created_at by default.
+    Files may be of any size; several tasks share a large one. Records arrive in
+    order of file name and place in the file, so how the text is divided into
+    files changes no line. Every raw line is echoed to ``tap`` first.
     """
-    raw = read_text_lines(spark, path)
-    if tap:
-        write_lines(raw.select(F.col("value").alias("line")), tap, bucket=None, cache=False)
+    out = out or work_dir(spark, "text-averages")
+    raw = read_text_splits(spark, path)
+    write_lines(raw.select(F.col("value").alias("line")), tap or f"{out}-tap", bucket=None,
+                cache=False)
     timed = et.with_event_time(parsing.accepted_records(parsing.parse_transactions(raw)),
                                on_invalid=on_invalid_time)
-    write_lines(average_lines(timed).withColumn("bucket", wall_clock_bucket()), out)
+    lines = average_lines(timed, arrival=["file_name", "block_start", "place"])
+    write_lines(lines.withColumn("bucket", wall_clock_bucket()), out)
     return read_lines_back(spark, out).select("bucket", F.col("value").alias("line"))

@@ -63,3 +63,7 @@ SELECT bucket, part_file, n_lines,
     AS last_line_ok
 FROM p
 """
+
+PARTS_OVER_LIMIT = """
+SELECT bucket, part_file, size_bytes FROM avg_out_parts WHERE size_bytes > 1073741824
+"""

@@ -35,3 +35,8 @@ def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
 def written_output_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of earlier averaging runs with their bucket, part file and line number."""
     return read_table(spark, folder, "avg_out_lines")
+
+
+def output_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing of written part files: bucket, part_file, size_bytes, modified_at."""
+    return read_table(spark, folder, "avg_out_parts")

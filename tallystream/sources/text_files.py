@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.config import MAX_FILE_AGE
+
 
 def _split_lines(files: DataFrame) -> DataFrame:
     # A final newline ends the last line rather than starting an empty one.
@@ -37,6 +39,19 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
     return lines.select(F.monotonically_increasing_id().alias("line_id"), *lines.columns)
 
 
+def read_text_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files of any size: file_name, block_start, place, value.
+
+    Several tasks share a large file. The first three columns, compared in that
+    order, put lines in order of file name and place in the file. A newline, a
+    carriage return or both together end a line.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("block_start"),
+                        F.monotonically_increasing_id().alias("place"), "value")
+
+
 def text_line_stream(spark: SparkSession, directory: str, glob: str | None = None,
                      files_per_trigger: int = 1000) -> DataFrame:
     """New text files under ``directory`` as a stream of lines.
@@ -44,7 +59,8 @@ def text_line_stream(spark: SparkSession, directory: str, glob: str | None = Non
     Streams cannot number rows across a query, so ``line_id`` is a 64-bit hash
     of the file and line number.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", int(files_per_trigger))
+    reader = (spark.readStream.option("maxFilesPerTrigger", int(files_per_trigger))
+              .option("maxFileAge", MAX_FILE_AGE))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = _split_lines(reader.text(directory, wholetext=True))

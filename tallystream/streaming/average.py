@@ -7,8 +7,8 @@ that rule but lags one micro-batch and ignores units inside a batch, so the
 job runs in two streaming stages that share one folder:
 
 1. **stamp** (``foreachBatch``): parse the micro-batch, compute each unit's
-   ``M`` from the maxima of earlier batches (one small row per batch in
-   ``marks/``) and of earlier units in the batch, and write on-time records to
+   ``M`` from the maxima of earlier units (kept in ``marks/``), whichever batches
+   brought them, and write on-time records to
    ``staging/``, late records to ``late/`` and the raw lines to ``tap/``. Every
    write replaces the folder of its batch id, so a batch re-run after a failure
    rewrites the same output: restarts neither lose nor duplicate rows.
@@ -18,6 +18,10 @@ job runs in two streaming stages that share one folder:
    stage 1 kept and closes a window only after all of its on-time records
    arrived.
 
+Spark's watermark starts at 1970 and timestamps end in the year 294247. The
+aggregation therefore runs on a clock of its own, which counts ticks from the
+earliest valid event time on, so windows at either end are emitted too.
+
 At end of input a marker record far in the future is staged; it moves the
 watermark past every real window, so all of them are emitted, while its own
 window never closes and never reaches the output.
@@ -27,19 +31,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.config import BUCKET_FORMAT, DELAY_MS, MAX_EPOCH_MS, MAX_PART_BYTES, WINDOW_MS
+from tallystream.config import BUCKET_FORMAT, DELAY_MS, MAX_EPOCH_MS, MAX_FILE_AGE, MAX_PART_BYTES, WINDOW_MS
 from tallystream.functions.numbers import java_double_text, wrap_int32
 from tallystream.sinks.text_files import NEWLINE
 
 # Lines are assumed at most this long when the byte limit of a part is turned
 # into a row limit for the streaming sink.
 LINE_BYTES_BOUND = 4096
+# A unit may be split over micro-batches while fewer newer units than this came
+# in between; an older one is judged by all that came before.
+KEPT_UNITS = 10_000
 MARKER_PERSON = "\u0000end-of-input"
 
 
@@ -73,25 +81,22 @@ class StreamLayout:
         return f"{self.root}/checkpoints/{stage}"
 
 
-def _prior_max(spark: SparkSession, marks: str, batch_id: int):
-    """Largest event time of all batches before ``batch_id``.
+def _known_units(spark: SparkSession, marks: str, batch_id: int) -> DataFrame | None:
+    """Largest event time ``m`` of each unit seen before ``batch_id``.
 
-    Each mark holds the running maximum, so the previous batch's mark is
+    Each mark carries what the earlier ones knew, so the previous batch's is
     enough; only when it is missing are all earlier marks read.
     """
     if batch_id == 0:
         return None
     try:
-        row = spark.read.parquet(f"{marks}/batch_id={batch_id - 1}").first()
-        return row["m"] if row else None
+        return spark.read.parquet(f"{marks}/batch_id={batch_id - 1}")
     except AnalysisException:
         pass
     try:
-        row = (spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-               .agg(F.max("m")).first())
+        return (spark.read.parquet(marks).where(F.col("batch_id") < batch_id).drop("batch_id"))
     except AnalysisException:
         return None
-    return row[0] if row else None
 
 
 def stamp_batch(batch: DataFrame, batch_id: int, layout: StreamLayout,
@@ -110,28 +115,30 @@ def stamp_batch(batch: DataFrame, batch_id: int, layout: StreamLayout,
          .option("lineSep", NEWLINE).text(f"{layout.tap}/batch_id={batch_id}"))
     recs = to_records(batch).persist()
     try:
-        prior = _prior_max(spark, layout.marks, batch_id)
-        # One row per unit of this batch; bounded by maxFilesPerTrigger.
-        units = recs.groupBy(*unit).agg(F.max("event_ms").alias("_unit_max"))
+        units = recs.groupBy(*unit).agg(F.max("event_ms").alias("m"))
+        known = _known_units(spark, layout.marks, batch_id)
+        if known is not None:
+            units = units.unionByName(known).groupBy(*unit).agg(F.max("m").alias("m"))
+        # At most KEPT_UNITS and maxFilesPerTrigger rows. Older units share one
+        # row without a name, which sorts first.
         earlier = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
-        units = units.withColumn(
-            "_m", F.greatest(F.lit(prior).cast("long"), F.max("_unit_max").over(earlier)))
-        units = units.persist()
+        newest = Window.orderBy(*[F.desc(c) for c in unit])
+        units = (units.withColumn("_m", F.max("m").over(earlier))
+                 .withColumn("_age", F.row_number().over(newest))).persist()
         size = F.lit(int(size_ms))
-        flagged = (recs.join(F.broadcast(units), list(unit))
+        flagged = (recs.join(F.broadcast(units.drop("m", "_age")), list(unit))
                    .withColumn("window_start", F.col("event_ms") - F.pmod("event_ms", size))
                    .withColumn("window_end", F.col("window_start") + size)
                    .withColumn("watermark_ms", F.col("_m") - F.lit(int(delay_ms)))
                    .withColumn("_late", F.coalesce(F.col("window_end") <= F.col("watermark_ms"),
                                                    F.lit(False)))
-                   .drop("_unit_max", "_m"))
+                   .drop("_m"))
         (flagged.where(~F.col("_late")).drop("_late", "watermark_ms")
          .write.mode("overwrite").parquet(f"{layout.staging}/batch_id={batch_id}"))
         (flagged.where(F.col("_late")).drop("_late")
          .write.mode("overwrite").parquet(f"{layout.late}/batch_id={batch_id}"))
-        batch_max = units.agg(F.max("_unit_max")).first()[0]
-        m_after = max([v for v in (prior, batch_max) if v is not None], default=None)
-        (spark.createDataFrame([(m_after,)], "m long").coalesce(1)
+        kept = [F.when(F.col("_age") <= KEPT_UNITS, F.col(c)).alias(c) for c in unit]
+        (units.groupBy(*kept).agg(F.max("m").alias("m")).coalesce(1)
          .write.mode("overwrite").parquet(f"{layout.marks}/batch_id={batch_id}"))
         units.unpersist()
     finally:
@@ -159,7 +166,20 @@ def staged_records(spark: SparkSession, layout: StreamLayout, schema) -> DataFra
     before those of an earlier one. Stage 2 runs after stage 1 has committed.
     """
     return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-            .parquet(layout.staging))
+            .option("maxFileAge", MAX_FILE_AGE).parquet(layout.staging))
+
+
+def clock_ticks(size_ms: int, delay_ms: int) -> tuple[int, int]:
+    """(tick, shift) of the clock that windows are grouped on.
+
+    A tick divides both window size and delay, so no comparison of the two is
+    changed by it. The shift, a whole number of windows, keeps ticks above 0.
+    """
+    tick = gcd(int(size_ms), int(delay_ms))
+    if tick < 3:
+        raise ValueError("window size and delay need a common divisor of 3 ms or more")
+    windows = -(-MAX_EPOCH_MS // int(size_ms))
+    return tick, windows * (int(size_ms) // tick)
 
 
 def window_average_stream(staged: DataFrame, keys: Sequence[str], arrival: Sequence[str],
@@ -170,13 +190,18 @@ def window_average_stream(staged: DataFrame, keys: Sequence[str], arrival: Seque
     arrival, ``avg_amount`` and ``n_records``; append mode emits a window once
     the watermark passes its end.
     """
-    grouped = (staged.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
-               .groupBy(*keys, F.window("event_time", f"{int(size_ms)} milliseconds"))
+    tick, shift = clock_ticks(size_ms, delay_ms)
+    event, step = F.col("event_ms"), F.lit(tick).cast("long")
+    ticks = F.call_function("div", event - F.pmod(event, step), step) + shift
+    grouped = (staged.withColumn("clock", F.timestamp_millis(ticks))
+               .withWatermark("clock", f"{int(delay_ms) // tick} milliseconds")
+               .groupBy(*keys, F.window("clock", f"{int(size_ms) // tick} milliseconds"))
                .agg(F.max_by("created_at", F.struct(*arrival)).alias("created_at"),
                     F.sum(F.col("amount").cast("long")).alias("_total"),
                     F.count(F.lit(1)).alias("n_records")))
     return grouped.select(
-        *keys, F.unix_millis(F.col("window.start")).alias("window_start"), "created_at",
+        *keys, ((F.unix_millis(F.col("window.start")) - shift) * tick).alias("window_start"),
+        "created_at",
         (F.col("_total") / F.col("n_records")).alias("avg_amount"), "n_records")
 
 
@@ -217,22 +242,18 @@ def start_emitted_windows(staged: DataFrame, layout: StreamLayout, keys: Sequenc
 
 
 def stage_end_marker(spark: SparkSession, layout: StreamLayout, template: DataFrame,
-                     size_ms: int = WINDOW_MS) -> None:
-    """Stage a record far in the future so every real window is emitted.
+                     size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> None:
+    """Stage a record after the last valid time, so every real window is emitted.
 
-    The marker sits two window sizes below the largest instant, so its own
-    window end still fits a timestamp. After this the job's state is drained:
-    any later record would be late.
+    After this the job's state is drained: any later record would be late.
     """
-    marker_ms = MAX_EPOCH_MS - 2 * int(size_ms)
+    marker_ms = MAX_EPOCH_MS + int(delay_ms) + 2 * int(size_ms)
     cols = []
     for f in template.schema.fields:
         if f.name == "person_id":
             cols.append(F.lit(MARKER_PERSON).alias(f.name))
         elif f.name == "event_ms":
             cols.append(F.lit(marker_ms).cast("long").alias(f.name))
-        elif f.name == "event_time":
-            cols.append(F.timestamp_millis(F.lit(marker_ms)).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     marker = spark.range(1).select(*cols)

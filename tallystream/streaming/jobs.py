@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import DELAY_MS, WINDOW_MS
+from tallystream.config import DELAY_MS, MAX_EPOCH_MS, MAX_FILE_AGE, WINDOW_MS
 from tallystream.operators import event_time as et
 from tallystream.operators import messages as msg
 from tallystream.operators import parsing
@@ -49,14 +49,16 @@ def landed_line_stream(spark: SparkSession, landing: str,
     if landing_format == "text":
         return text_line_stream(spark, landing, files_per_trigger=files_per_trigger)
     return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", int(files_per_trigger)).parquet(landing))
+            .option("maxFilesPerTrigger", int(files_per_trigger))
+            .option("maxFileAge", MAX_FILE_AGE).parquet(landing))
 
 
 def message_stream(spark: SparkSession, landing: str,
                    files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream of decoded messages, one Parquet file per delivered slice."""
     return (spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", int(files_per_trigger)).parquet(landing))
+            .option("maxFilesPerTrigger", int(files_per_trigger))
+            .option("maxFileAge", MAX_FILE_AGE).parquet(landing))
 
 
 def line_records(raw: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def average_stream_job(spark: SparkSession, landing: str, root: str, drain: bool
     layout, template = stamp(spark, raw, root, line_records, LINE_UNIT, LINE_SCHEMA, size_ms,
                              delay_ms)
     if drain:
-        stage_end_marker(spark, layout, template, size_ms)
+        stage_end_marker(spark, layout, template, size_ms, delay_ms)
     staged = staged_records(spark, layout, template.schema)
     run_to_end(start_average_lines(staged, layout, KEYS, LINE_ARRIVAL, size_ms, delay_ms))
     return layout
@@ -123,7 +125,7 @@ def emitted_windows_job(spark: SparkSession, raw: DataFrame, root: str, to_recor
     layout, template = stamp(spark, raw, root, to_records, unit, raw_schema, size_ms, delay_ms,
                              tap)
     if drain:
-        stage_end_marker(spark, layout, template, size_ms)
+        stage_end_marker(spark, layout, template, size_ms, delay_ms)
     staged = staged_records(spark, layout, template.schema)
     run_to_end(start_emitted_windows(staged, layout, KEYS, arrival, size_ms, delay_ms))
     return spark.read.parquet(f"{root}/windows")
@@ -240,7 +242,8 @@ def compatible_average_job(spark: SparkSession, landing: str, root: str, drain:
     run()
     if drain:
         # End of input: the marker is read after every landed file.
-        write_end_marker(spark, control, recs, "person_id")
+        # Its own window must still end within the range of timestamps.
+        write_end_marker(spark, control, recs, "person_id", MAX_EPOCH_MS - 2 * WINDOW_MS)
         run()
     return read_lines_back(spark, f"{root}/output").select("bucket", F.col("value").alias("line"))
 

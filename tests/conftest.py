@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["tx_lines", "tx_messages", "avg_out_lines", "events"]
+TABLES = ["tx_lines", "tx_messages", "avg_out_lines", "avg_out_parts", "events"]
 
 
 def data_dir(scale: str) -> str:

@@ -60,14 +60,14 @@ def test_stream_reader_reads_the_same_lines(spark):
 
 
 def test_main_job_over_text_files_writes_the_golden_lines(spark):
-    from tallystream.plans.lines import average_text_files_job
+    from tallystream.plans.lines import average_text_job
 
     folder = tempfile.mkdtemp(prefix="run-golden-")
     # A six-line sample input with a known output, with no final newline.
     with open(os.path.join(folder, "input.txt"), "w") as fh:
         fh.write("1652088888997,1,1,30\n1752088888997,2,2,25\n1752088888997,3,1,40\n"
                  "1652088888997,1,1,20\n1552088888997,4,2,25\n1552088888997,1,2,10")
-    out = average_text_files_job(spark, folder, os.path.join(folder, "out"),
+    out = average_text_job(spark, folder, os.path.join(folder, "out"),
                                  tap=os.path.join(folder, "tap"))
     assert sorted(r.line for r in out.collect()) == sorted([
         "4,1552088888997,2,25.0", "1,1552088888997,2,10.0", "1,1652088888997,1,25.0",
