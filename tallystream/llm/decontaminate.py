@@ -26,7 +26,10 @@ BROADCAST_ROWS = 1_000_000
 
 def words(text: str) -> Column:
     """Words of a text, lower-cased in A-Z only; none for null."""
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
+    body = F.coalesce(F.col(text), F.lit(""))
+    # In pure ASCII text the much faster lower() does the same.
+    lowered = F.when(F.length(body) == F.octet_length(body), F.lower(body)).otherwise(
+        F.translate(body, ascii_uppercase, ascii_lowercase))
     return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
