@@ -51,8 +51,13 @@ def item_windows(items: DataFrame, *, id: str, text: str, window_words: int) ->
 
 
 def _positions(docs: DataFrame, size: int) -> DataFrame:
-    """Every word position of every document with the shingle that starts there."""
-    return (docs.select("*", F.posexplode("words").alias("at", "word"))
+    """Every word position of every document with the shingle that starts there.
+
+    The outer form spares a second split of the text: for the plain one Spark adds
+    a filter on empty arrays below the split. A document without words gives one
+    row without a position, which matches nothing.
+    """
+    return (docs.select("*", F.posexplode_outer("words").alias("at", "word"))
             .withColumn("shingle", _shingle("words", F.col("at"), size)))
 
 
