@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 ROLES = ["system", "user", "assistant"]
 #: State 2r opens a turn of role r, state 2r + 1 goes on with it.
 STATES = 2 * len(ROLES)
-MARKER = re.compile(r"\s*(?:[#*<\[|(]*\s*)([A-Za-z]{1,12})\s*[|>\])*]*\s*(?::|>|\])\s*[|>\])*]*\s*")
+# A name in optional brackets, closed by a colon or a bracket. Repeats keep what they
+# took, so a very long run of blanks is read once.
+MARKER = re.compile(r"\s*+[#*<\[|(]*+\s*+([A-Za-z]{1,12})\s*+"
+                    r"(?:[|>\])*]*+\s*+:|[|>\])*]*[>\]])\s*+[|>\])*]*+\s*+")
 # Names that transcripts use for each role.
 NAMES = {"system": 0, "instructions": 0, "context": 0, "user": 1, "human": 1, "customer": 1,
          "question": 1, "q": 1, "assistant": 2, "ai": 2, "bot": 2, "agent": 2, "answer": 2, "a": 2}

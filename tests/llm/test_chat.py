@@ -56,3 +56,9 @@ def test_rendering_and_odd_rows(spark):
     nothing = fit_turn_model(docs.select("text", F.array().cast("array<string>").alias("roles"),
                                          F.array().cast("array<boolean>").alias("opens")).limit(0))
     assert parse_turns(docs, nothing).count() == len(ODD) + 1
+
+
+def test_very_long_runs_of_blanks_are_read_once(spark):
+    long = "User: hello?\n" + " " * 400_000 + "\n" + "user" + " " * 400_000 + "?"
+    rows = parse_turns(frame(spark, [(1, long)]), model(spark)).collect()
+    assert rows[0]["chat"]["turns"][0]["role"] == "user"
