@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Default settings of the averaging job, stated together.
 WINDOW_MS = 5_000
@@ -18,6 +19,8 @@ DELAY_MS = 6_000
 ROLLOVER_SECONDS = 3
 INACTIVITY_SECONDS = 10
 MAX_PART_BYTES = 1024 * 1024 * 1024
+# Text that one task writes, unless the fewest parts are wanted.
+TASK_BYTES = 128 * 1024 * 1024
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
@@ -58,6 +61,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    The rows pass through a disk cache, because a checkpoint alone computes
+    its input twice. Afterwards no lost executor can take them away, and
+    partitions and the order of rows in them stay as they are.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """Path of a new, not yet existing folder under the shared checkpoint folder.
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystream.config import checkpoint_root, shuffle_partitions
+from tallystream.config import settle, shuffle_partitions
 
 # The per-partition pass runs in Python workers; pickling this module by value
 # means the workers need no installed copy of the package.
@@ -141,18 +141,21 @@ def sorted_scan(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
 
     Rows equal in all of ``group + order`` get consecutive positions in an
     arbitrary order, so a key that identifies each row makes the result fully
-    determined. Order columns must be orderable primitive columns (timestamps
-    are best passed as epoch numbers); all columns of ``df`` are returned.
+    determined. Order columns must be orderable primitive columns; all columns
+    of ``df`` are returned.
     """
     group, order = list(group), list(order)
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_parts = int(partitions or shuffle_partitions(spark))
+    # Timestamps cross the Python pass as microseconds: pandas would move those near
+    # a change of daylight saving time.
+    stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    df = df.withColumns({c: F.unix_micros(c) for c in stamps})
     # The range partitioner samples its input in a job of its own. Caching the
     # input for it measured slower than computing the input twice, so it is not.
     ranged = (df.repartitionByRange(n_parts, *group, *order)
                 .sortWithinPartitions(*group, *order))
-    fixed = ranged.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
+    fixed = settle(ranged).withColumn(_PID, F.spark_partition_id())
 
     gkey = F.struct(*group) if group else F.lit(None)
     vcol = F.col(value) if value else F.lit(None).cast("long")
@@ -187,4 +190,5 @@ def sorted_scan(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
         fields.append(T.StructField(prior_max, T.LongType(), True))
         out_cols.append(prior_max)
     fn = _scan_partition(group, value, position, prior_max, offsets, out_cols)
-    return fixed.mapInPandas(fn, T.StructType(fields))
+    return (fixed.mapInPandas(fn, T.StructType(fields))
+            .withColumns({c: F.timestamp_micros(c) for c in stamps}))

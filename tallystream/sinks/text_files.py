@@ -2,17 +2,15 @@
 
 Spark's file commit protocol makes a job's parts visible only when the job
 commits, so a reader never sees a partial output of a finished write.
-Parts roll on rows rather than bytes: the row limit is derived from the
-byte limit and the longest line, which keeps every part under the limit.
+Parts are sized by the bytes of their lines before they are written.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import BUCKET_FORMAT, MAX_PART_BYTES
+from tallystream.config import BUCKET_FORMAT, MAX_PART_BYTES, TASK_BYTES, settle
 
 NEWLINE = "\n"
 
@@ -36,50 +34,80 @@ def event_hour_bucket(ms: Column) -> Column:
                     F.lpad(hour.cast("string"), 2, "0"))
 
 
-def rows_per_part(df: DataFrame, line: str, max_part_bytes: int) -> int:
-    """Largest row count that keeps any part under ``max_part_bytes``."""
-    longest = df.agg(F.max(F.octet_length(line) + 1)).first()[0] or 1
-    return max(1, int(max_part_bytes) // int(longest))
+def _line_bytes() -> Column:
+    """Bytes that a line takes in a file; a null one is written as empty."""
+    return F.coalesce(F.octet_length("value"), F.lit(0)) + 1
+
+
+def _deal(sizes: dict, parts: dict, task_bytes: int) -> tuple[list[tuple], int]:
+    """(folder, first task, number of tasks) of every folder, and how many tasks there are.
+
+    Folders of one part share a task until it has enough to write.
+    """
+    dealt, task, filled = [], 0, 0
+    for folder, size in sizes.items():
+        n = parts[folder]
+        if filled and (n > 1 or filled + size > task_bytes):
+            task, filled = task + 1, 0
+        dealt.append((folder, task, n))
+        task, filled = (task + n, 0) if n > 1 else (task, filled + size)
+    return dealt, task + (filled > 0)
+
+
+def sized_parts(df: DataFrame, folder: Column, max_part_bytes: int, task_bytes: int) -> DataFrame:
+    """``value`` lines moved so that each task holds at most one part of a folder.
+
+    The bytes of each folder give its number of parts, over which its lines are
+    dealt in turn. Where a part still comes out above the limit, as long lines
+    met, its folder gets more parts. Only one row per folder reaches the driver.
+    ``df`` must give the same rows in the same partitions each time it is read.
+    """
+    spark, size = df.sparkSession, _line_bytes()
+    lines = df.withColumns({"_folder": folder, "_row": F.monotonically_increasing_id()})
+    sizes = {r["_folder"]: r["bytes"] for r in
+             lines.groupBy("_folder").agg(F.sum(size).alias("bytes")).collect()}
+    goal = min(task_bytes, max_part_bytes)
+    parts = {f: -(-b // goal) for f, b in sizes.items()}
+    while True:
+        dealt, tasks = _deal(sizes, parts, task_bytes)
+        plan = spark.createDataFrame(dealt, "_to string, _first int, _parts int")
+        placed = lines.join(F.broadcast(plan), F.col("_folder").eqNullSafe(F.col("_to"))).withColumn(
+            "_task", (F.col("_first") + F.pmod("_row", "_parts")).cast("int"))
+        over = [r["_folder"] for r in
+                placed.where("_parts > 1").groupBy("_folder", "_task")
+                .agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n"))
+                .where((F.col("bytes") > max_part_bytes) & (F.col("n") > 1))
+                .select("_folder").distinct().collect()] if max(parts.values(), default=1) > 1 else []
+        if not over:
+            return placed.repartitionById(max(1, tasks), F.col("_task")).select(*df.columns)
+        parts |= {f: parts[f] + -(-parts[f] // 10) for f in over}
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str | None = "bucket",
                 max_part_bytes: int = MAX_PART_BYTES, mode: str = "errorifexists",
-                target_part_bytes: int | None = None, cache: bool = True) -> None:
+                task_bytes: int = TASK_BYTES, cache: bool = True) -> None:
     """Write ``line`` as text, one folder per ``bucket`` value when given.
 
-    The rebalance hint clusters rows of a bucket into few tasks, so a bucket
-    gets few large parts, while adaptive execution still splits a bucket that
-    is too large for one task. ``target_part_bytes`` raises the size adaptive
-    execution aims at for this write only (as compaction wants); the row limit
-    still keeps every part under ``max_part_bytes``. ``cache`` keeps the lines
-    between measuring the longest one and writing; leave it off when ``df`` is
-    a plain scan, which is cheaper to read twice than to cache.
+    No part is larger than ``max_part_bytes``, unless it is a single line. Tasks
+    write about ``task_bytes`` each; compaction raises that to the part limit.
+    ``cache`` settles the lines between measuring and writing them; leave it off
+    when ``df`` is a plain scan, which is cheaper to read twice. Without buckets,
+    a scan whose tasks all stay under the limit is written without a shuffle.
     """
-    spark = df.sparkSession
-    cols = [F.col(line).alias("value")] + ([F.col(bucket)] if bucket else [])
-    out = df.select(*cols)
+    out = df.select(F.col(line).alias("value"), *([F.col(bucket)] if bucket else []))
     if cache:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    limit = rows_per_part(out, "value", max_part_bytes)
+        out = settle(out)
     if bucket:
-        out = out.hint("rebalance", bucket)
-    writer = out.write.mode(mode).option("lineSep", NEWLINE).option("maxRecordsPerFile", limit)
+        out = sized_parts(out, F.col(bucket), max_part_bytes, task_bytes)
+    else:
+        largest = (out.groupBy(F.spark_partition_id()).agg(F.sum(_line_bytes()).alias("bytes"))
+                   .agg(F.max("bytes")))
+        if (largest.first()[0] or 0) > max_part_bytes:
+            out = sized_parts(out, F.lit(None).cast("string"), max_part_bytes, task_bytes)
+    writer = out.write.mode(mode).option("lineSep", NEWLINE)
     if bucket:
         writer = writer.partitionBy(bucket)
-    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(advisory, None)
-    try:
-        if target_part_bytes:
-            spark.conf.set(advisory, str(int(target_part_bytes)))
-        writer.text(path)
-    finally:
-        if target_part_bytes:
-            if before is None:
-                spark.conf.unset(advisory)
-            else:
-                spark.conf.set(advisory, before)
-        if cache:
-            out.unpersist()
+    writer.text(path)
 
 
 def read_lines_back(spark: SparkSession, path: str, bucket: str | None = "bucket") -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallystream.operators.scan import sorted_scan
 
@@ -95,3 +96,16 @@ def test_two_column_groups_match_brute_force(spark, parts, seed):
             expected[r[0]] = (i + 1, best)
             best = r[4] if best is None else max(best, r[4])
     assert got == expected
+
+
+def test_timestamps_survive_a_daylight_saving_change(spark):
+    # 2024-11-03 05:30 and 06:30 UTC are both 01:30 in New York.
+    rows = spark.createDataFrame([(1, 1730611800), (2, 1730615400)], "id long, s long").select(
+        "id", F.timestamp_seconds("s").alias("at"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = sorted_scan(rows, order=["at"]).select("id", "position", F.unix_seconds("at"))
+        assert sorted(map(tuple, out.collect())) == [(1, 1, 1730611800), (2, 2, 1730615400)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

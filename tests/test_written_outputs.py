@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tallystream.plans import lines, lines_sql
+from tallystream.sinks.text_files import part_files, read_lines_back, write_lines
 from tests.compare import assert_same
 
 
@@ -40,7 +41,6 @@ def test_compaction_writes_one_part_per_small_bucket(spark, folder):
     import tempfile
 
     from tallystream.plans import outputs
-    from tallystream.sinks.text_files import part_files
 
     out = tempfile.mkdtemp(prefix="run-compact-") + "/out"
     outputs.compact_output(spark, folder, out=out)
@@ -64,3 +64,27 @@ def test_ingested_and_quarantined_lines_cover_every_line_once(spark, folder):
     both = ingested.unionByName(quarantined)
     assert both.count() == every.count()
     assert both.exceptAll(every).count() == 0 and every.exceptAll(both).count() == 0
+
+
+def test_parts_are_sized_by_bytes(spark, tmp_path):
+    # Made-up lines: one very long among many short ones, many of them equal.
+    rows = [("h1", "short"), ("h1", "x" * 16_000), ("h2", None)] + [
+        ("h1", "same line")] * 9_000 + [("h3", f"line {k}") for k in range(500)]
+    lines = spark.createDataFrame(rows, "bucket string, line string").repartition(5)
+    for limit, parts in ((1_000_000, {"h1": 1, "h2": 1, "h3": 1}), (40_000, None)):
+        for bucket in ("bucket", None):
+            out = str(tmp_path / f"out-{limit}-{bucket}")
+            write_lines(lines, out, bucket=bucket, max_part_bytes=limit, task_bytes=limit)
+            written = part_files(spark, out, bucket).collect()
+            assert max(r["size_bytes"] for r in written) <= limit
+            if bucket and parts:
+                assert {r["bucket"]: 1 for r in written} == parts and len(written) == 3
+            elif bucket:
+                assert len(written) <= 3 + 4
+            assert sum(r["n_lines"] for r in written) == len(rows)
+
+
+def test_nothing_to_write_gives_an_empty_folder(spark, tmp_path):
+    out = str(tmp_path / "none")
+    write_lines(spark.createDataFrame([], "bucket string, line string"), out)
+    assert read_lines_back(spark, out).count() == 0
