@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import DELAY_MS, MAX_EPOCH_MS, MAX_FILE_AGE, WINDOW_MS
+from tallystream.config import DELAY_MS, MAX_EPOCH_MS, MAX_FILE_AGE, WINDOW_MS, settle
 from tallystream.operators import event_time as et
 from tallystream.operators import messages as msg
 from tallystream.operators import parsing
-from tallystream.sinks.text_files import read_lines_back
+from tallystream.operators.aggregation import format_lines
+from tallystream.sinks.text_files import read_lines_back, wall_clock_bucket, write_lines
 from tallystream.sources.tables import LINE_ARRIVAL, MESSAGE_ARRIVAL
 from tallystream.sources.text_files import text_line_stream
 from tallystream.streaming.average import (
+    MARKER_PERSON,
     StreamLayout,
     run_to_end,
     stage_end_marker,
@@ -141,6 +143,36 @@ def late_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(layout.late)
 
 
+def corrected_averages(spark: SparkSession, layout: StreamLayout, out: str,
+                       arrival=LINE_ARRIVAL) -> DataFrame:
+    """Published average lines that late records change, beside their corrections.
+
+    Averages all records the stamp stage has seen, late ones included, and
+    writes the complete corrected set of lines to hourly folders under ``out``.
+    Returns a row for each group with late records: ``published_line`` is null
+    when all its records were late, and equals ``corrected_line`` when they
+    changed nothing.
+    """
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(layout.staging)
+    fields = [*KEYS, "window_start", "created_at", "amount", *arrival]
+    seen = (staged.where(F.col("person_id") != MARKER_PERSON)
+            .select(*fields, F.lit(False).alias("late"))
+            .unionByName(late_records(spark, layout).select(*fields, F.lit(True).alias("late"))))
+    amount, order, on_time = F.col("amount").cast("long"), F.struct(*arrival), ~F.col("late")
+    groups = seen.groupBy(*KEYS, "window_start").agg(
+        F.max_by("created_at", order).alias("created_at"),
+        (F.sum(amount) / F.count(F.lit(1))).alias("avg_amount"),
+        F.max_by("created_at", F.when(on_time, order)).alias("_published_at"),
+        F.try_divide(F.sum(F.when(on_time, amount)), F.count(F.when(on_time, 1))).alias("_published"),
+        F.count(F.when(F.col("late"), 1)).alias("n_late"))
+    corrected = format_lines(groups).withColumnRenamed("line", "corrected_line")
+    both = settle(format_lines(corrected.withColumn("created_at", F.col("_published_at")),
+                               avg="_published").withColumnRenamed("line", "published_line"))
+    write_lines(both.withColumn("bucket", wall_clock_bucket()), out, line="corrected_line")
+    return both.where("n_late > 0").select(*KEYS, "window_start", "published_line",
+                                           "corrected_line", "n_late")
+
+
 def message_windows_job(spark: SparkSession, landing: str, root: str,
                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming window average of the message feed, drained at end of input."""
@@ -202,6 +234,16 @@ def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool
                        LINE_REORDER_OUTPUT, drain, per_record_timers=per_record_timers)
 
 
+def flush_sizes(released: DataFrame, key: str = "person_id") -> DataFrame:
+    """Per key: flushes that a streaming reorder released, the largest one, and all records.
+
+    A health report on buffered state: few large flushes mean long buffers.
+    """
+    return (released.groupBy(key, "flush_no").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(key).agg(F.count(F.lit(1)).alias("n_flushes"),
+                              F.max("n").alias("max_flush_size"), F.sum("n").alias("n_records")))
+
+
 def reorder_messages_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming keyed sort of the message feed; no message is dropped."""

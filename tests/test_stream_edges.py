@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.timefn import epoch_ms_or_null
 from tallystream.plans.lines import average_text_job
+from tallystream.sinks.text_files import read_lines_back
 from tallystream.streaming import jobs
 
 LAST = 9223372036854775
@@ -100,3 +101,22 @@ def test_how_text_is_cut_into_files_changes_no_line(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert results[0] == results[1] and len(results[0]) == 7
+
+
+def test_late_records_correct_published_averages(spark):
+    landing, root = (tempfile.mkdtemp(prefix="run-late-") for _ in range(2))
+    # Made-up files: the second one is late for the first window of p, and for all of q.
+    _land(landing, "a.txt", ["1000,p,x,10", "90000,r,x,1"], days_old=2)
+    _land(landing, "b.txt", ["2000,p,x,20", "1000,q,x,5", "91000,r,x,2"], days_old=1)
+    layout = jobs.average_stream_job(spark, landing, root, landing_format="text")
+    out = jobs.corrected_averages(spark, layout, f"{root}/corrected")
+    assert sorted(map(tuple, out.collect())) == [
+        ("p", "x", 0, "p,1000,x,10.0", "p,2000,x,15.0", 1), ("q", "x", 0, None, "q,1000,x,5.0", 1)]
+    written = {r["value"] for r in read_lines_back(spark, f"{root}/corrected").collect()}
+    assert written == {"p,2000,x,15.0", "q,1000,x,5.0", "r,91000,x,1.5"}
+
+
+def test_flush_sizes_count_each_flush_once(spark):
+    rows = [("a", 1)] * 3 + [("a", 2), ("b", 1), ("", 4)]
+    out = jobs.flush_sizes(spark.createDataFrame(rows, "person_id string, flush_no long"))
+    assert sorted(map(tuple, out.collect())) == [("", 1, 1, 1), ("a", 2, 3, 4), ("b", 1, 1, 1)]
