@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import settle
+from tallystream.config import settle
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import broadcast_within, settle
+from tallystream.config import settle
+from tallystream.llm.frames import broadcast_within
 
 # A word is a run of ASCII letters and digits and of any non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

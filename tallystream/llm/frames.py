@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import checkpoint_root
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
-
-    The rows pass through a disk cache, because a checkpoint alone computes
-    its input twice. Afterwards no lost executor can take them away.
-    """
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.DISK_ONLY)
-    out = kept.checkpoint()
-    kept.unpersist()
-    return out
-
-
 def broadcast_within(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast if it holds at most ``max_rows`` rows.
 

@@ -20,7 +20,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import settle
+from tallystream.config import settle
 
 WORD = re.compile(r"[^\W_]+")
 

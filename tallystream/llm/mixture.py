@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import broadcast_within, settle
+from tallystream.config import settle
+from tallystream.llm.frames import broadcast_within
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Largest table of cells sent to every task; more cells are joined by shuffling.

@@ -20,7 +20,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import raw, settle
+from tallystream.config import settle
+from tallystream.llm.frames import raw
 from tallystream.llm.spans import SPANS, in_code_points
 
 EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

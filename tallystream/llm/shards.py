@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import settle
+from tallystream.config import settle
 
 #: Rows that one task ranks together, on average.
 BLOCK_ROWS = 10_000

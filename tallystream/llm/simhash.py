@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.config import settle
 from tallystream.llm.components import components
-from tallystream.llm.frames import broadcast_within, raw, settle
+from tallystream.llm.frames import broadcast_within, raw
 
 BITS = 64
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import settle
+from tallystream.config import settle
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)
