@@ -11,7 +11,8 @@ job runs in two streaming stages that share one folder:
    brought them, and write on-time records to
    ``staging/``, late records to ``late/`` and the raw lines to ``tap/``. Every
    write replaces the folder of its batch id, so a batch re-run after a failure
-   rewrites the same output: restarts neither lose nor duplicate rows.
+   rewrites the same output: restarts neither lose nor duplicate rows. A batch
+   whose mark is written is whole and is not stamped again.
 2. **average**: Spark's watermarked window aggregation over ``staging/``,
    written by the exactly-once file sink in hourly bucket folders. Its own
    watermark never exceeds stage 1's ``M - delay``, so it drops nothing that
@@ -34,8 +35,9 @@ from dataclasses import dataclass
 from math import gcd
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.config import BUCKET_FORMAT, DELAY_MS, MAX_EPOCH_MS, MAX_FILE_AGE, MAX_PART_BYTES, WINDOW_MS
@@ -69,6 +71,10 @@ class StreamLayout:
     def marks(self) -> str:
         return f"{self.root}/marks"
 
+    @property
+    def heads(self) -> str:
+        return f"{self.root}/heads"
+
     @property
     def tap(self) -> str:
         return f"{self.root}/tap"
@@ -81,6 +87,14 @@ class StreamLayout:
         return f"{self.root}/checkpoints/{stage}"
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _known_units(spark: SparkSession, marks: str, batch_id: int) -> DataFrame | None:
     """Largest event time ``m`` of each unit seen before ``batch_id``.
 
@@ -89,36 +103,37 @@ def _known_units(spark: SparkSession, marks: str, batch_id: int) -> DataFrame |
     """
     if batch_id == 0:
         return None
-    try:
-        return spark.read.parquet(f"{marks}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        pass
-    try:
-        return (spark.read.parquet(marks).where(F.col("batch_id") < batch_id).drop("batch_id"))
-    except AnalysisException:
-        return None
+    last = _written(spark, f"{marks}/batch_id={batch_id - 1}")
+    if last is not None:
+        return last
+    every = _written(spark, marks)
+    return None if every is None else every.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def stamp_batch(batch: DataFrame, batch_id: int, layout: StreamLayout,
                 to_records: Callable[[DataFrame], DataFrame], unit: Sequence[str],
                 size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                tap: str | None = "value") -> None:
+                tap: str | None = "value", head: bool = False) -> None:
     """Stage 1 for one micro-batch: split its records into on-time and late.
 
     ``to_records`` turns the raw batch into timed records (``event_ms``,
     ``event_time`` and the label and arrival columns). ``unit`` are the
-    columns that order and identify delivery units.
+    columns that order and identify delivery units. A ``head`` is the part of
+    a batch before a record that stopped the run; the rest may follow later.
     """
     spark = batch.sparkSession
+    part = f"head={batch_id}" if head else f"batch_id={batch_id}"
     if tap:
         (batch.select(F.col(tap).alias("value")).write.mode("overwrite")
-         .option("lineSep", NEWLINE).text(f"{layout.tap}/batch_id={batch_id}"))
+         .option("lineSep", NEWLINE).text(f"{layout.tap}/{part}"))
     recs = to_records(batch).persist()
     try:
         units = recs.groupBy(*unit).agg(F.max("event_ms").alias("m"))
-        known = _known_units(spark, layout.marks, batch_id)
-        if known is not None:
-            units = units.unionByName(known).groupBy(*unit).agg(F.max("m").alias("m"))
+        for known in (_known_units(spark, layout.marks, batch_id),
+                      _written(spark, f"{layout.heads}/batch_id={batch_id}")):
+            if known is not None:
+                units = units.unionByName(known)
+        units = units.groupBy(*unit).agg(F.max("m").alias("m"))
         # At most KEPT_UNITS and maxFilesPerTrigger rows. Older units share one
         # row without a name, which sorts first.
         earlier = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
@@ -134,24 +149,67 @@ def stamp_batch(batch: DataFrame, batch_id: int, layout: StreamLayout,
                                                    F.lit(False)))
                    .drop("_m"))
         (flagged.where(~F.col("_late")).drop("_late", "watermark_ms")
-         .write.mode("overwrite").parquet(f"{layout.staging}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{layout.staging}/{part}"))
         (flagged.where(F.col("_late")).drop("_late")
-         .write.mode("overwrite").parquet(f"{layout.late}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{layout.late}/{part}"))
         kept = [F.when(F.col("_age") <= KEPT_UNITS, F.col(c)).alias(c) for c in unit]
         (units.groupBy(*kept).agg(F.max("m").alias("m")).coalesce(1)
-         .write.mode("overwrite").parquet(f"{layout.marks}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{layout.heads if head else layout.marks}/batch_id={batch_id}"))
         units.unpersist()
     finally:
         recs.unpersist()
 
 
+def _unit_order(df: DataFrame, unit: Sequence[str]) -> Column:
+    """Orders delivery units; timestamps as microseconds, which the driver keeps exactly."""
+    return F.struct(*[F.unix_micros(c).alias(c) if isinstance(df.schema[c].dataType, T.TimestampType)
+                      else F.col(c) for c in unit])
+
+
+def _is_before(df: DataFrame, unit: Sequence[str], stop: Row) -> Column:
+    """Whether a row's delivery unit comes before the unit ``stop``."""
+    return _unit_order(df, unit) < F.struct(*[
+        F.lit(stop[c]).cast("long" if isinstance(stop[c], int) else "string").alias(c) for c in unit])
+
+
 def start_stamping(raw: DataFrame, layout: StreamLayout,
                    to_records: Callable[[DataFrame], DataFrame], unit: Sequence[str],
                    size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                   tap: str | None = "value", trigger: dict | None = None) -> StreamingQuery:
-    """Start stage 1 on a stream of raw rows (lines or messages)."""
+                   tap: str | None = "value", trigger: dict | None = None,
+                   then: Callable[[], None] | None = None,
+                   invalid: Callable[[DataFrame], DataFrame] | None = None,
+                   fail: bool = False) -> StreamingQuery:
+    """Start stage 1 on a stream of raw rows (lines or messages).
+
+    ``then`` runs after each stamped micro-batch, before the next one is read.
+    ``invalid`` finds records without a valid time. With ``fail`` the first one
+    ends the query with an error that names it, once the units before its own
+    are stamped and ``then`` has run. A later run without ``fail`` goes on from
+    that unit.
+    """
+    stage = (layout, to_records, unit, size_ms, delay_ms, tap)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        stamp_batch(batch, batch_id, layout, to_records, unit, size_ms, delay_ms, tap)
+        spark = batch.sparkSession
+        stamped = _written(spark, f"{layout.marks}/batch_id={batch_id}") is not None
+        headed = _written(spark, f"{layout.heads}/batch_id={batch_id}") is not None
+        bad = None
+        if invalid and not stamped and (fail or headed):
+            found = invalid(batch)
+            bad = found.agg(F.min(F.struct(_unit_order(found, unit).alias("unit"),
+                                           "created_at"))).first()[0]
+        if bad and fail:
+            if not headed:
+                stamp_batch(batch.where(_is_before(batch, unit, bad.unit)), batch_id, *stage,
+                            head=True)
+        elif not stamped:
+            rest = batch.where(~_is_before(batch, unit, bad.unit)) if bad else batch
+            stamp_batch(rest, batch_id, *stage)
+        if then:
+            then()
+        if bad and fail:
+            raise ValueError(f"created_at is not epoch milliseconds: {bad.created_at!r}, "
+                             f"in {bad.unit.asDict()}")
 
     writer = raw.writeStream.foreachBatch(each).option(
         "checkpointLocation", layout.checkpoint("stamp"))
@@ -163,7 +221,8 @@ def staged_records(spark: SparkSession, layout: StreamLayout, schema) -> DataFra
 
     No file limit per trigger: a micro-batch of this stream must never split
     the output of one stage-1 batch, or records of a later unit could be read
-    before those of an earlier one. Stage 2 runs after stage 1 has committed.
+    before those of an earlier one. Run after each stage-1 batch, it has only
+    that batch to read.
     """
     return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
             .option("maxFileAge", MAX_FILE_AGE).parquet(layout.staging))

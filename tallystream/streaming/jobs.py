@@ -10,8 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tallystream.config import DELAY_MS, MAX_EPOCH_MS, MAX_FILE_AGE, WINDOW_MS, settle
+from pyspark.sql.streaming import StreamingQuery
+
+from tallystream.config import (
+    DELAY_MS,
+    MAX_EPOCH_MS,
+    MAX_FILE_AGE,
+    ROLLOVER_SECONDS,
+    WINDOW_MS,
+    settle,
+)
 from tallystream.operators import event_time as et
 from tallystream.operators import messages as msg
 from tallystream.operators import parsing
@@ -99,24 +107,62 @@ def stamp(spark: SparkSession, raw: DataFrame, root: str, to_records, unit, raw_
     return layout, _staged_schema(spark, raw_schema, to_records)
 
 
+def invalid_line_times(raw: DataFrame) -> DataFrame:
+    """Accepted records of raw lines whose created_at is no epoch time."""
+    return et.invalid_event_time(parsing.accepted_records(parsing.parse_transactions(raw)))
+
+
+def start_average_stream(spark: SparkSession, landing: str, root: str,
+                         every_seconds: int | None = ROLLOVER_SECONDS,
+                         files_per_trigger: int = FILES_PER_TRIGGER,
+                         size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
+                         landing_format: str = "parquet",
+                         on_invalid_time: str = et.DROP) -> StreamingQuery:
+    """Start the main job as a stream that runs until it is stopped.
+
+    Every ``every_seconds`` it reads the files that landed since, publishes the
+    averages that are due and closes their parts, so no part stays open for
+    longer, and no part waits when nothing lands. With None it ends once it has
+    read everything. See :func:`average_stream_job` for the rest.
+    """
+    layout = StreamLayout(root)
+    raw = landed_line_stream(spark, landing, files_per_trigger, landing_format)
+    return start_stamping(
+        raw, layout, line_records, LINE_UNIT, size_ms, delay_ms,
+        trigger={"processingTime": f"{every_seconds} seconds"} if every_seconds else None,
+        then=lambda: publish_averages(spark, layout, size_ms, delay_ms),
+        invalid=invalid_line_times, fail=on_invalid_time == et.FAIL)
+
+
+def publish_averages(spark: SparkSession, layout: StreamLayout, size_ms: int = WINDOW_MS,
+                     delay_ms: int = DELAY_MS, drain: bool = False) -> None:
+    """Write the averages that are due, or with ``drain`` all that are left."""
+    template = _staged_schema(spark, LINE_SCHEMA, line_records)
+    if drain:
+        stage_end_marker(spark, layout, template, size_ms, delay_ms)
+    staged = staged_records(spark, layout, template.schema)
+    run_to_end(start_average_lines(staged, layout, KEYS, LINE_ARRIVAL, size_ms, delay_ms))
+
+
 def average_stream_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                        files_per_trigger: int = FILES_PER_TRIGGER,
                        size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                       landing_format: str = "parquet") -> StreamLayout:
+                       landing_format: str = "parquet",
+                       on_invalid_time: str = et.DROP) -> StreamLayout:
     """The main job as a stream: landed files in, average lines in hourly folders out.
 
     Reads new files under ``landing``, echoes raw lines to ``tap/``, drops late
     records (kept in ``late/``) and writes lines to ``output/``, all under
     ``root``, which also holds both checkpoints. ``drain`` emits every open
-    window at the end; leave it off while more files are to come.
+    window at the end; leave it off while more files are to come. With
+    ``on_invalid_time='fail'`` a record whose created_at is no epoch time ends
+    the run, after the averages due before its file are published.
     """
-    raw = landed_line_stream(spark, landing, files_per_trigger, landing_format)
-    layout, template = stamp(spark, raw, root, line_records, LINE_UNIT, LINE_SCHEMA, size_ms,
-                             delay_ms)
+    run_to_end(start_average_stream(spark, landing, root, None, files_per_trigger, size_ms,
+                                    delay_ms, landing_format, on_invalid_time))
+    layout = StreamLayout(root)
     if drain:
-        stage_end_marker(spark, layout, template, size_ms, delay_ms)
-    staged = staged_records(spark, layout, template.schema)
-    run_to_end(start_average_lines(staged, layout, KEYS, LINE_ARRIVAL, size_ms, delay_ms))
+        publish_averages(spark, layout, size_ms, delay_ms, drain=True)
     return layout
 
 

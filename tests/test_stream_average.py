@@ -6,7 +6,11 @@ import os
 import tempfile
 import time
 
+import pytest
+
+from tallystream.sinks.text_files import part_files
 from tallystream.streaming import jobs
+from tallystream.streaming.average import StreamLayout
 
 # Made-up landed files, one per delivery; times are epoch milliseconds.
 FILES = [
@@ -116,3 +120,39 @@ def test_a_failure_in_the_middle_of_a_batch_leaves_no_trace(spark, monkeypatch):
     assert _lines(spark, layout) == EXPECTED
     late = sorted(r.event_ms for r in jobs.late_records(spark, layout).collect())
     assert late == [12000, 13000, 13500]
+
+
+def test_parts_close_while_one_query_keeps_running(spark):
+    landing = tempfile.mkdtemp(prefix="run-landing-")
+    root = tempfile.mkdtemp(prefix="run-job-")
+    query = jobs.start_average_stream(spark, landing, root, every_seconds=1, landing_format="text")
+    parts = []
+    try:
+        for k, files in enumerate([FILES[:2], FILES[2:]]):
+            _land(landing, files, 2 * k)
+            query.processAllAvailable()
+            assert query.isActive
+            parts.append(part_files(spark, f"{root}/output").count())
+    finally:
+        query.stop()
+    assert parts[0] < parts[1]
+    jobs.publish_averages(spark, StreamLayout(root), drain=True)
+    assert _lines(spark, StreamLayout(root)) == EXPECTED
+
+
+def test_an_invalid_time_stops_the_run_after_what_was_due(spark):
+    # The third made-up file holds a time that is no number.
+    files = [*FILES[:2], [*FILES[2], "soon,a,x,1"], *FILES[3:]]
+    for per_trigger in (1, 10):
+        landing = tempfile.mkdtemp(prefix="run-landing-")
+        root = tempfile.mkdtemp(prefix="run-job-")
+        _land(landing, files, 0)
+        for _ in range(2):
+            with pytest.raises(Exception, match="soon"):
+                jobs.average_stream_job(spark, landing, root, files_per_trigger=per_trigger,
+                                        landing_format="text", on_invalid_time="fail")
+            assert _lines(spark, StreamLayout(root)) == ["a,11000,x,1.0"]
+        layout = jobs.average_stream_job(spark, landing, root, files_per_trigger=per_trigger,
+                                         landing_format="text")
+        assert _lines(spark, layout) == EXPECTED
+        assert jobs.tapped_lines(spark, layout).count() == sum(map(len, files))
