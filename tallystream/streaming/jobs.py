@@ -37,6 +37,7 @@ from tallystream.streaming.average import (
     start_emitted_windows,
     start_stamping,
 )
+from tallystream.streaming.reorder import control_stream, run_reorder, write_end_marker
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, arrived_at TIMESTAMP, value STRING"
 MESSAGE_SCHEMA = ("topic_part INT, msg_offset BIGINT, broker_ts TIMESTAMP, created_at STRING, "
@@ -248,18 +249,10 @@ def ingest_stream_job(spark: SparkSession, landing: str, table: str, checkpoint:
     return spark.read.parquet(table)
 
 
-# Buffered fields, flush order and output of the streaming reorder.
-LINE_REORDER_FIELDS = ["line_id", "created_at", "tx_type", "amount", "event_ms", "arrived_us",
-                       "file_name", "line_no"]
-LINE_REORDER_ORDER = ["created_at", "arrived_us", "file_name", "line_no"]
-LINE_REORDER_OUTPUT = ("line_id bigint, person_id string, flush_no bigint, position bigint, "
-                       "created_at string, tx_type string, amount int")
-MESSAGE_REORDER_FIELDS = ["created_at", "tx_type", "amount", "topic_part", "msg_offset",
-                          "broker_us", "event_ms"]
-MESSAGE_REORDER_ORDER = ["created_at", "broker_us", "topic_part", "msg_offset"]
-MESSAGE_REORDER_OUTPUT = ("person_id string, flush_no bigint, position bigint, "
-                          "created_at string, tx_type string, amount int, topic_part int, "
-                          "msg_offset bigint")
+# Columns that the streaming reorder returns.
+LINE_FLUSHES = ["line_id", "person_id", "flush_no", "position", "created_at", "tx_type", "amount"]
+MESSAGE_FLUSHES = ["person_id", "flush_no", "position", "created_at", "tx_type", "amount",
+                   "topic_part", "msg_offset"]
 
 
 def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
@@ -271,13 +264,9 @@ def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool
     Late records are kept. With ``drain`` every remaining buffer is flushed at
     the end; without it, buffers stay in the checkpoint for the next run.
     """
-    from tallystream.streaming.reorder import run_reorder
-
-    recs = line_records(landed_line_stream(spark, landing, files_per_trigger,
-                                           landing_format)).withColumn(
-        "arrived_us", F.unix_micros("arrived_at"))
-    return run_reorder(spark, recs, root, "person_id", LINE_REORDER_FIELDS, LINE_REORDER_ORDER,
-                       LINE_REORDER_OUTPUT, drain, per_record_timers=per_record_timers)
+    recs = line_records(landed_line_stream(spark, landing, files_per_trigger, landing_format))
+    return run_reorder(spark, recs.drop("event_time"), root, "person_id", LINE_ARRIVAL,
+                       LINE_FLUSHES, drain, per_record_timers=per_record_timers)
 
 
 def flush_sizes(released: DataFrame, key: str = "person_id") -> DataFrame:
@@ -293,12 +282,9 @@ def flush_sizes(released: DataFrame, key: str = "person_id") -> DataFrame:
 def reorder_messages_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming keyed sort of the message feed; no message is dropped."""
-    from tallystream.streaming.reorder import run_reorder
-
-    recs = message_records(message_stream(spark, landing, files_per_trigger)).withColumn(
-        "broker_us", F.unix_micros("broker_ts"))
-    return run_reorder(spark, recs, root, "person_id", MESSAGE_REORDER_FIELDS,
-                       MESSAGE_REORDER_ORDER, MESSAGE_REORDER_OUTPUT, drain)
+    recs = message_records(message_stream(spark, landing, files_per_trigger))
+    return run_reorder(spark, recs.drop("event_time", "slice"), root, "person_id",
+                       MESSAGE_ARRIVAL, MESSAGE_FLUSHES, drain)
 
 
 def compatible_average_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
@@ -313,7 +299,6 @@ def compatible_average_job(spark: SparkSession, landing: str, root: str, drain:
     fall into micro-batches. Returns the lines written.
     """
     from tallystream.streaming.average import compatible_average_lines
-    from tallystream.streaming.reorder import control_stream, write_end_marker
 
     recs = line_records(landed_line_stream(spark, landing, files_per_trigger))
     control = f"{root}/control"
