@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.config import work_dir
 from tallystream.llm import decontaminate, mixture, shards, simhash, toxicity
 from tallystream.llm.frames import read
-from tallystream.llm.queries import BALANCE, toxicity_model
+from tallystream.llm.queries import BALANCE, SAMPLED, toxicity_model
 
 N_SHARDS = 16
 
@@ -36,7 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample that follows the target shares of source, language and topic."""
-    mixed = mixture.mix(docs.withColumn("topic", mixture.topic("text")), columns=BALANCE)
+    mixed = mixture.mix(docs.withColumn("topic", mixture.topic("text")), columns=BALANCE,
+                        keep=SAMPLED)
     return mixed.where("mixture.kept").select(*docs.columns)
 
 

@@ -2,12 +2,16 @@
 
 Token totals of every (source, language, topic) cell are raked to the target
 shares of each of the three in turn, until all hold. A cell's weight is its
-raked total over its own, and documents are drawn with a probability in
-proportion to it. All steps are DataFrame expressions.
+raked total over its own. Documents are drawn so that a stated part of all
+tokens stays: a cell too small for its part is kept whole and the others are
+raked again. Rows are only touched by DataFrame expressions; the small table of
+cells is raked in memory.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,36 +52,79 @@ def tempered(cells: DataFrame, column: str, power: float) -> DataFrame:
                        .alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 12) -> DataFrame:
-    """Add ``raked``: cell totals (summing to 1) that meet every target's shares.
+def within_supply(share: np.ndarray, supply: np.ndarray, total: float) -> np.ndarray:
+    """``total`` dealt out by ``share``; what a value lacks goes to the others."""
+    full = np.zeros(len(share), dtype=bool)
+    while True:
+        rest = share[~full].sum()
+        want = np.where(full, supply, share * ((total - supply[full].sum()) / rest if rest else 0))
+        over = ~full & (want > supply)
+        if not over.any():
+            return want
+        full |= over
 
-    A target holds (column, share); a value without a share keeps no tokens.
-    Shares of values without tokens are spread over the others.
+
+def fit_rates(tokens: np.ndarray, codes: list[np.ndarray], wants: list[np.ndarray],
+              most: float = np.inf, rounds: int = 12) -> np.ndarray:
+    """Rate of each cell, at most ``most``, by which its tokens meet every column's totals.
+
+    ``codes`` number the values of each column and ``wants`` holds their totals.
     """
-    total = F.sum("tokens").over(Window.partitionBy())
-    cells = cells.where("tokens > 0").withColumn("raked", F.col("tokens") / total)
-    for column, share in targets.items():
-        wanted = share.select(F.col(column).alias("value"), F.col("share").alias(f"to_{column}"))
-        cells = (cells.join(wanted, F.col(column).eqNullSafe(F.col("value")), "left")
-                 .drop("value").fillna(0.0, [f"to_{column}"]))
-    cells = settle(cells)
+    rate = np.ones(len(tokens))
     for _ in range(rounds):
-        for column in targets:
-            have = F.sum("raked").over(Window.partitionBy(column))
-            cells = cells.withColumn("raked", F.when(
-                have > 0, F.col("raked") * F.col(f"to_{column}") / have).otherwise(0.0))
-    whole = F.sum("raked").over(Window.partitionBy())
-    return (cells.withColumn("raked", F.when(whole > 0, F.col("raked") / whole).otherwise(0.0))
-            .drop(*[f"to_{c}" for c in targets]))
+        for code, want in zip(codes, wants):
+            # All cells of a value are scaled alike; those that reach the most
+            # stay there and the rest is scaled again.
+            held = np.zeros(len(tokens), dtype=bool)
+            while True:
+                room = want - np.bincount(code, tokens * held * min(most, 1e300), len(want))
+                free = np.bincount(code, tokens * rate * ~held, len(want))
+                step = np.divide(room, free, out=np.ones(len(want)), where=free > 0)
+                rate = np.clip(rate * step[code], 0, 1e200)
+                over = ~held & (rate > most)
+                if not over.any():
+                    break
+                held |= over
+    return np.minimum(rate, most)
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 1.0,
+         rounds: int = 12) -> DataFrame:
+    """Add ``raked`` and ``rate`` to cells with tokens.
+
+    ``raked`` are cell totals (summing to 1) that meet every target's shares.
+    ``rate`` is the part of each cell, at most all of it, that meets them in a
+    sample of ``keep`` of all tokens. A target holds (column, share); a value
+    without a share keeps no tokens. Shares of values without tokens are spread
+    over the others.
+    """
+    table = cells.where("tokens > 0").toArrow()
+    tokens = table["tokens"].to_numpy().astype(float)
+    codes, shares = [], []
+    for column, target in targets.items():
+        wanted = {r[0]: r[1] for r in target.select(column, "share").collect()}
+        coded = table[column].combine_chunks().dictionary_encode("encode")
+        share = np.array([wanted.get(v) or 0.0 for v in coded.dictionary.to_pylist()])
+        codes.append(coded.indices.to_numpy())
+        shares.append(share / (share.sum() or 1.0))
+    whole = tokens.sum()
+    raked = tokens * fit_rates(tokens, codes, [s * whole for s in shares], rounds=rounds)
+    wants = [within_supply(s, np.bincount(c, tokens, len(s)), keep * whole)
+             for c, s in zip(codes, shares)]
+    rate = fit_rates(tokens, codes, wants, 1.0, rounds)
+    return cells.sparkSession.createDataFrame(
+        table.append_column("raked", pa.array(raked / (raked.sum() or 1.0)))
+        .append_column("rate", pa.array(rate)))
 
 
 def mix(docs: DataFrame, *, columns: dict[str, float], id: str = "doc_id", text: str = "text",
-        seed: int = 0, out: str = "mixture") -> DataFrame:
+        keep: float = 0.4, seed: int = 0, out: str = "mixture") -> DataFrame:
     """Add a struct column ``out``: tokens, weight, probability, kept.
 
     ``columns`` gives each column to balance the power its natural shares are
-    raised to. ``probability`` is the cell's weight over the largest weight, so
-    kept documents follow the mixture and the cell most in demand stays whole.
+    raised to. Kept documents follow the mixture and hold ``keep`` of all
+    tokens. A source (or other value) with fewer tokens than its part stays
+    whole, and the others make up for it.
     A document is kept if a number drawn from its id and ``seed`` lies below
     the probability. Nulls in a balanced column form a value of their own,
     texts without words count no tokens and are not kept, rows that repeat an
@@ -87,12 +134,12 @@ def mix(docs: DataFrame, *, columns: dict[str, float], id: str = "doc_id", text:
     counted = docs.withColumn(out, tokens(text))
     cells = settle(counted.groupBy(*names).agg(F.sum(out).alias("tokens")))
     raked = rake(cells, {c: tempered(cells.where("tokens > 0"), c, p)
-                         for c, p in columns.items()})
+                         for c, p in columns.items()}, keep)
     weight = F.col("raked") / F.col("tokens")
     cell = settle(raked.select(
         F.struct(*names).alias("cell"),
         (weight * F.sum("tokens").over(Window.partitionBy())).alias("cell_weight"),
-        (weight / F.max(weight).over(Window.partitionBy())).alias("cell_probability")))
+        F.col("rate").alias("cell_probability")))
     # The cell's numbers arrive as one column whose name no input column has.
     fresh = "_".join(["cell", *docs.columns])
     cell = cell.select(F.struct("*").alias(fresh))

@@ -87,12 +87,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 #: Natural shares are raised to these powers: sources and languages are
 #: flattened a little, topics keep theirs.
 BALANCE = {"source": 0.7, "lang": 0.8, "topic": 1.0}
+#: Part of all tokens that the sample holds.
+SAMPLED = 0.75
 
 
 def mixture_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of every document under the target mixture."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    mixed = mixture.mix(docs.withColumn("topic", mixture.topic("text")), columns=BALANCE)
+    mixed = mixture.mix(docs.withColumn("topic", mixture.topic("text")), columns=BALANCE,
+                        keep=SAMPLED)
     return mixed.select("doc_id", "source", "lang", "topic", "mixture.*")
 
 

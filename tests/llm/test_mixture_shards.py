@@ -35,6 +35,19 @@ def test_kept_tokens_follow_the_target_shares(spark):
     assert mixed.where("source = 'small' and not mixture.kept").count() == 0
 
 
+def test_a_tiny_source_leaves_the_others_their_rate(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"),
+        F.lit("w " * 10).alias("text"))
+    tiny = spark.createDataFrame([(-1, "new", "w " * 100)], "doc_id long, source string, text string")
+    mixed = mix(docs.unionByName(tiny), columns={"source": 0.7}, keep=0.6)
+    kept = {r["source"]: r["n"] for r in mixed.where("mixture.kept").groupBy("source")
+            .agg(F.sum("mixture.tokens").alias("n")).collect()}
+    assert sum(kept.values()) == pytest.approx(0.6 * 200_100, rel=0.03)
+    assert kept["new"] == 100
+    assert kept["b"] / kept["a"] == pytest.approx(2 ** 0.7, rel=0.05)
+
+
 def test_mixing_odd_rows(spark):
     docs = frame(spark, ODD).withColumn("mixture", F.lit("old"))
     mixed = mix(docs, columns={"source": 0.5, "lang": 0.5})
