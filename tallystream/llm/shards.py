@@ -3,7 +3,8 @@
 Rows are shuffled by a seeded hash and ranked within their source. The rank as
 a fraction of the source spreads every source evenly over (0, 1), so sorting
 all rows by it interleaves the sources in proportion, and equal cuts of that
-order give shards of the same mixture.
+order give shards of the same mixture. Each source starts at a seeded offset of
+its own, which spreads sources of a few rows over all shards too.
 """
 
 from __future__ import annotations
@@ -59,8 +60,10 @@ def interleave(docs: DataFrame, *, n_shards: int, id: str = "doc_id", stratum: s
     shuffled = _ranked(rows, ["stratum"], F.floor((F.shiftrightunsigned("draw", 32)) * F.lit(n_blocks)
                                                   / F.lit(1 << 32)),
                        [F.shiftrightunsigned("draw", 32), F.col("draw"), F.col(f"row.{id}")], "rank")
+    first = (F.shiftrightunsigned(F.xxhash64(F.col("stratum"), F.lit(seed)), 11)
+             / F.lit(float(1 << 53)))
     spread = (shuffled.join(sizes, "stratum")
-              .withColumn("fraction", (F.col("rank") + 0.5) / F.col("size")).drop("size"))
+              .withColumn("fraction", (F.col("rank") + first) / F.col("size")).drop("size"))
     order = [F.col("fraction"), F.xxhash64("stratum"), F.col("stratum")]
     placed = _ranked(spread.withColumn("all", F.lit(0)), ["all"],
                      F.floor(F.col("fraction") * n_blocks), order, "place")

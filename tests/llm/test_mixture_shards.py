@@ -84,6 +84,15 @@ def test_shards_are_even_gapless_and_alike(spark, monkeypatch, block_rows):
         assert all(abs(part[s] - n / 8) <= 2 for s, n in whole.items())
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big")
+        .otherwise(F.concat(F.lit("site"), F.col("id"))).alias("source"))
+    small = Counter(r["shard"] for r in interleave(docs, n_shards=8)
+                    .where("source <> 'big'").collect())
+    assert all(small[shard] == pytest.approx(250, rel=0.25) for shard in range(8))
+
+
 def test_sharding_odd_rows(spark):
     docs = frame(spark, ODD)
     dealt = interleave(docs, n_shards=4)
