@@ -26,7 +26,7 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{16,}")
 KINDS = ["assign", "access", "hex", "random"]
 
-TOKEN = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}=*")
+TOKEN = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}=*")
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SIZE = len(ALPHABET) + 1
 CODE = np.full(256, SIZE - 1, dtype=np.int64)

@@ -67,12 +67,16 @@ def test_random_keys_are_found_without_a_label(spark):
             for k in range(40)]
     model = credentials.fit_secret_model(credentials.labelled_samples(frame(spark, rows)))
     texts = [(100, f"é run it with {KEY} now"), (101, "the_quick_brown_fox_jumps_over_it_2"),
-             (102, "no " + "words" * 9), *ODD]
+             (102, "no " + "words" * 9), (103, f"AWS_SECRET_ACCESS_KEY={KEY}{KEY[::-1]}"),
+             (104, f"STRIPE_KEY={KEY}"), (105, f"see http://x.zz/a?sig={KEY}&b=1"), *ODD]
     docs = frame(spark, texts)
     out = credentials.find_secrets(docs, model, out="score")
     assert out.columns == docs.columns and out.count() == len(texts)
     spans = {r["doc_id"]: r["s"] for r in out.select("doc_id", listed("score").alias("s")).collect()}
     assert spans.pop(100) == "random:14:34"
+    assert spans.pop(103) == "random:22:62"
+    assert spans.pop(104) == "random:11:31"
+    assert spans.pop(105) == "random:22:42"
     assert set(spans.values()) == {""}
     none = credentials.fit_secret_model(credentials.labelled_samples(docs.limit(0)))
     assert credentials.find_secrets(docs, none).where("size(secrets) > 0").count() == 0
