@@ -195,6 +195,23 @@ def link_fingerprints(points: DataFrame, *, radius: int = 4,
             .mapInPandas(lambda it: _linked(it, radius), "a long, b long").distinct())
 
 
+def first_of_groups(marked: DataFrame, first: Column, radius: int) -> DataFrame:
+    """(fingerprint, first): the aggregate ``first`` over each fingerprint's group.
+
+    ``first`` is a minimum over a column ``key`` of ``marked``. Fingerprints
+    within ``radius`` bits are linked, and a group is what links reach. Equal
+    fingerprints are grouped before any comparison.
+    """
+    points = settle(marked.groupBy("fingerprint").agg(first.alias("key")))
+    links = link_fingerprints(points.select("fingerprint", F.col("fingerprint").alias("name")),
+                              radius=radius)
+    joined = settle(components(links).withColumnRenamed("node", "fingerprint"))
+    grouped = (points.join(joined, "fingerprint", "left")
+               .withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = grouped.groupBy("component").agg(first.alias("first"))
+    return grouped.select("fingerprint", "component").join(firsts, "component").drop("component")
+
+
 def near_copy_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                      shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Fingerprint and group of every document: (id, fingerprint, component_id).
@@ -203,33 +220,34 @@ def near_copy_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     and a group is what links reach; ``component_id`` is its smallest id. One
     row comes back for each input row. Null and empty texts share fingerprint
     0. Rows without an id take their group's id, null if no row there has one.
-    Equal fingerprints are grouped before any comparison.
     """
-    marked = settle(with_fingerprint(docs.select(F.col(id).alias("id"), F.col(text).alias("text")),
+    marked = settle(with_fingerprint(docs.select(F.col(id).alias("key"), F.col(text).alias("text")),
                                      text="text", shingle_words=shingle_words)
-                    .select("id", "fingerprint"))
-    points = settle(marked.groupBy("fingerprint")
-                    .agg(F.min("id").alias("name"), F.count("*").alias("n")))
-    links = link_fingerprints(points.where("name is not null").select("fingerprint", "name"),
-                              radius=radius)
-    joined = components(links)
-    groups = (points.join(joined.withColumnRenamed("node", "name"), "name", "left")
-              .where("n > 1 or component is not null")
-              .select("fingerprint", F.coalesce("component", "name").alias("component")))
+                    .select("key", "fingerprint"))
+    groups = first_of_groups(marked, F.min("key"), radius)
     return (marked.join(groups, "fingerprint", "left")
-            .select(F.col("id").alias(id), "fingerprint",
-                    F.coalesce("component", "id").alias("component_id")))
+            .select(F.col("key").alias(id), "fingerprint", F.col("first").alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                      shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Keep the document of the smallest id of every near-copy group.
+    """Keep one row of every near-copy group.
 
-    Rows that repeat an id count as one document, of which one row stays. Rows
-    without an id cannot be told apart and all stay.
+    It is the row of the smallest id, then of the smallest text hash; rows
+    without an id come last. Ids need not be unique: different texts that share
+    one are judged apart. Of rows equal in id and text any one stays.
     """
-    groups = near_copy_groups(docs.where(F.col(id).isNotNull()), id=id, text=text,
-                              shingle_words=shingle_words, radius=radius)
-    first = groups.where(F.col(id) == F.col("component_id")).select(id)
-    return (docs.join(first, id, "left_semi").dropDuplicates([id])
-            .unionByName(docs.where(F.col(id).isNull())))
+    digest = F.xxhash64(F.col(text))
+    key = F.struct(F.col(id).isNull().alias("missing"), F.col(id).alias("id"),
+                   digest.alias("digest"))
+    marked = (with_fingerprint(docs.select(key.alias("key"), F.col(text).alias("text")),
+                               text="text", shingle_words=shingle_words)
+              .select("key", "fingerprint"))
+    # The hash arrives in a column whose name no input column has.
+    fresh = "_".join(["digest", *docs.columns])
+    first = (first_of_groups(marked, F.min("key"), radius)
+             .select(F.col("first.id").alias("first_id"), F.col("first.digest").alias(f"first_{fresh}"))
+             .distinct())
+    hashed = docs.withColumn(fresh, digest)
+    match = [F.col(fresh) == F.col(f"first_{fresh}"), hashed[id].eqNullSafe(first["first_id"])]
+    return hashed.join(first, match, "left_semi").dropDuplicates([id, fresh]).drop(fresh)

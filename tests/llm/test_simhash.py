@@ -112,10 +112,17 @@ def test_one_document_of_a_group_stays(spark):
     assert set(kept.columns) == set(docs.columns)
     ids = [r["doc_id"] for r in kept.collect()]
     assert 19 in ids and 20 not in ids and 31 not in ids and 40 in ids
-    assert ids.count(4) == 1 and 5 not in ids and ids.count(None) == 1
+    assert ids.count(4) == 1 and 5 not in ids and None not in ids
     assert [i for i in ids if i in (1, 2, 3, 7)] == [1]
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b, c = (prose(300, k) for k in (51, 52, 53))
+    rows = [(1, a), (1, b), (2, b), (3, a), (None, c), (None, c), (None, a)]
+    kept = drop_near_copies(frame(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, a), (1, b), (0, c)])
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "a")]).limit(0)
     assert near_copy_groups(docs).count() == 0
