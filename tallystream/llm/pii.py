@@ -1,10 +1,11 @@
 """Personal data in text: fixed rules, and number spans chosen by boosted trees.
 
 The fixed rules take a whole run of digits or nothing, so a card number beside
-another number is lost. Generators therefore propose every stretch of up to
-six neighbouring digit groups, many of them overlapping. Boosted trees judge
-each by its format and context. They learn from the runs that the rules accept
-or refuse, and a threshold set on held-out runs selects what to redact.
+another number is lost. Generators therefore propose every stretch of
+neighbouring groups with 10 to 19 digits, many of them overlapping. Boosted
+trees judge each by its format and context. They learn from cards, from phone
+numbers with and without their country code, and from runs that are neither. A
+threshold set on held-out runs selects what to redact.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ KINDS = ["email", "ip", "card", "phone"]
 #: Digit groups with at most two separators between neighbours.
 RUN = re.compile(rb"\+?\(?[0-9]+(?:[\x20().-]{1,2}[0-9]+)*")
 GROUP = re.compile(rb"[0-9]+")
-MAX_GROUPS = 6
+#: Plus sign and country code.
+COUNTRY = re.compile(rb"\+(?:[0-9]{1,3}(?=[^0-9])|[17])[\x20.-]*")
 HINT = re.compile(rb"(card|visa|credit)|(phone|tel|call|mobile|fax)", re.I)
 DIGITS = re.compile(rb"[^0-9]")
 
@@ -83,12 +85,32 @@ def candidates(data: bytes) -> Iterator[tuple[int, int, bool]]:
         groups = [(run.start() + m.start(), run.start() + m.end()) for m in GROUP.finditer(run[0])]
         for i, (start, _) in enumerate(groups):
             start, n = run.start() if i == 0 else start, 0
-            for j in range(i, min(len(groups), i + MAX_GROUPS)):
+            for j in range(i, len(groups)):
                 n += groups[j][1] - groups[j][0]
-                if 10 <= n <= 19:
+                if n > 19:
+                    break
+                if n >= 10:
                     yield start, groups[j][1], i == 0 and j == len(groups) - 1
 
 
+def national(data: bytes, start: int, end: int) -> set[bytes]:
+    """Usual ways to write an international phone number without its country code."""
+    if not (code := COUNTRY.match(data, start, end)):
+        return set()
+    body = data[code.end():end]
+    groups = GROUP.findall(body)
+    if not 10 <= sum(map(len, groups)) <= 19:
+        return set()
+    return {body, *(mark.join(groups) for mark in (b" ", b"-", b"."))}
+
+
+def plain_phone(data: bytes, start: int, end: int) -> bool:
+    """Whether 10 to 13 digits are grouped like a phone number or announced as one."""
+    groups = [len(g) for g in GROUP.findall(data[start:end])]
+    hint = HINT.search(data[max(0, start - 24):start])
+    return 10 <= sum(groups) <= 13 and (groups[-3:] == [3, 3, 4] or bool(hint and hint[2]))
+
+
 @dataclass
 class PiiModel:
     """Boosted trees as (feature, threshold, left, right) or a leaf's value."""
@@ -117,15 +139,25 @@ def _tree(node) -> object:
 def labelled_runs(docs: DataFrame, *, text: str = "text", max_rows: int = 20_000) -> DataFrame:
     """(features, label) of up to ``max_rows`` whole digit runs, those of lowest hash.
 
-    A run is labelled 1 if the fixed rules take it, and 0 if they refuse it.
+    Runs that the fixed rules take and plain phone numbers are labelled 1, all
+    others 0. International phone numbers also count without their country
+    code, in the same context.
     """
+    def labelled(data: bytes) -> Iterator[tuple[bytes, list[float], float]]:
+        known = known_spans(data)
+        spans = {s[1:3] for s in known}
+        for a, b, whole in candidates(data):
+            if whole:
+                good = (a, b) in spans or plain_phone(data, a, b)
+                yield data[a:b], features(data, a, b), float(good)
+        for kind, a, b, _ in known:
+            before = data[max(0, a - 24):a]
+            for body in national(data, a, b) if kind == "phone" else ():
+                yield body, features(before + body, len(before), len(before) + len(body)), 1.0
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for data in batch["data"]:
-                known = {s[1:3] for s in known_spans(data)}
-                out += [(data[a:b], features(data, a, b), float((a, b) in known))
-                        for a, b, whole in candidates(data) if whole]
+            out = [row for data in batch["data"] for row in labelled(data)]
             yield pd.DataFrame(out, columns=["body", "features", "label"])
 
     runs = docs.select(raw(text).alias("data")).mapInPandas(

@@ -103,6 +103,21 @@ def test_numbers_side_by_side_are_told_apart(spark):
     assert pii.fit_pii_model(pii.labelled_runs(docs.limit(0))).trees == []
 
 
+def test_plain_phone_numbers_are_found(spark):
+    rows = [(k, f"{prose(20, k)} {card(k, k % 2 == 0)} then +1 ({200 + k}) 555-{1000 + k} end "
+                f"{10 ** 11 + 7919 * k}") for k in range(300)]
+    model = pii.fit_pii_model(pii.labelled_runs(frame(spark, rows)))
+    texts = [(1, "or (555) 123-4567 x"), (2, "or 555-123-4567 x"), (3, "or 100000424242 x")]
+    out = pii.find_personal_data(frame(spark, texts), model, out="score")
+    assert {r["doc_id"]: r["s"] for r in out.select("doc_id", listed("score").alias("s")).collect()} == {
+        1: "phone:3:17", 2: "phone:3:15", 3: ""}
+
+
+def test_numbers_of_many_groups_are_candidates():
+    text = b"x 41 11 11 11 11 11 11 11 x"
+    assert (2, 25, True) in list(pii.candidates(text))
+
+
 def test_repeated_words_match_a_plain_count():
     draw = random.Random(2)
     for _ in range(500):
