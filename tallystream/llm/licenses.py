@@ -1,9 +1,10 @@
 """Licence notices in text, by a trained paragraph classifier.
 
 A sparse logistic regression over words and word pairs names the licence family
-of each paragraph. Below a calibrated probability the family is unknown, and a
-prediction counts only if the paragraph shares enough words with one of the
-family's notices.
+of each paragraph; notices of other licences are a class apart from plain text.
+Below a calibrated probability the family is unknown, and a prediction counts
+only if the paragraph shares enough words with one of the family's notices and
+has none that tells another licence.
 """
 
 from __future__ import annotations
@@ -43,10 +44,28 @@ NOTICES = {
               "This work is licensed under a Creative Commons Attribution 4.0 International "
               "License."],
 }
-UNKNOWN = "unknown"
+#: Text without a notice, and notices of any other licence.
+PLAIN, UNKNOWN = "plain", "unknown"
+USUAL = NOTICES | {UNKNOWN: [
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Released under the ISC License.",
+    "Licensed under the Eclipse Public License 2.0.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "This library is licensed under the GNU Lesser General Public License, version 3.",
+    "This program is licensed under the GNU Affero General Public License, version 3.",
+    "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-ND 4.0.",
+    "Licensed under CC BY-NC-SA 4.0.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+    "License."]}
 #: Words that tell a family's paragraphs when training rows are labelled.
-MARKS = {"Apache": {"apache"}, "MIT": {"mit"}, "GPL": {"gnu"}, "BSD": {"bsd"},
-         "CC-BY-NC": {"cc", "by", "nc"}, "CC-BY": {"cc", "by"}}
+MARKS = [("Apache", {"apache"}), ("MIT", {"mit"}), ("GPL", {"gnu"}), ("BSD", {"bsd"}),
+         ("CC-BY-NC", {"cc", "by", "nc"}), ("CC-BY-NC", {"creative", "commons", "noncommercial"}),
+         ("CC-BY", {"cc", "by"}), ("CC-BY", {"creative", "commons", "attribution"})]
+ALTERED = {"sa", "nd", "sharealike", "noderivs", "noderivatives"}
+#: Words and word pairs that make a family's notice one of another licence.
+REFUSED = {"GPL": {"lesser", "affero", "lgpl", "agpl", "library general", "free documentation"},
+           "CC-BY-NC": ALTERED, "CC-BY": ALTERED | {"nc", "noncommercial"}}
+GRANT = re.compile(r"\blicen[sc]ed under\b|\bunder\b.*\blicen[sc]e\b|\bpublic licen[sc]e\b", re.I)
 
 
 def grams(text: str) -> list[str]:
@@ -54,14 +73,24 @@ def grams(text: str) -> list[str]:
     return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
+def refused(text: str, family: str) -> bool:
+    """Whether a notice like the family's is one of another licence."""
+    return not REFUSED.get(family, set()).isdisjoint(grams(text))
+
+
 def noticed(text: str) -> str:
-    """Label of a training paragraph: the family it names beside a licence word."""
+    """Label of a training paragraph: the family it names beside a licence word.
+
+    Other paragraphs that grant a licence are unknown, and the rest is plain.
+    """
     words = set(WORD.findall(text.lower()))
     if any(w.startswith("licen") for w in words):
-        for family, marks in MARKS.items():
+        for family, marks in MARKS:
             if marks <= words:
-                return family
-    return UNKNOWN
+                return UNKNOWN if refused(text, family) else family
+        if GRANT.search(text):
+            return UNKNOWN
+    return PLAIN
 
 
 def training_paragraphs(docs: DataFrame, *, text: str = "text", per_class: int = 2_000) -> DataFrame:
@@ -81,14 +110,14 @@ def training_paragraphs(docs: DataFrame, *, text: str = "text", per_class: int =
 
     found = docs.select(F.col(text).alias("text")).mapInPandas(rows, "line string, family string")
     order = F.struct(F.xxhash64("line").alias("draw"), "line")
-    classes = [*NOTICES, UNKNOWN]
+    classes = [*USUAL, PLAIN]
     picked = None
     found = settle(found.where("line <> ''").distinct())
     for family in classes:
         part = found.where(F.col("family") == family).orderBy(order).limit(per_class)
         picked = part if picked is None else picked.union(part)
     usual = docs.sparkSession.createDataFrame(
-        [(line, family) for family, lines in NOTICES.items() for line in lines] * 5,
+        [(line, family) for family, lines in USUAL.items() for line in lines] * 5,
         "line string, family string")
     split = F.pandas_udf(lambda lines: lines.map(grams), "array<string>")
     return picked.union(usual).select(split("line").alias("grams"), "family")
@@ -101,7 +130,7 @@ class LicenseModel:
     intercept: np.ndarray
     threshold: float = 0.5
     notices: dict[str, list[set[str]]] = field(default_factory=lambda: {
-        f: [set(WORD.findall(t.lower())) for t in texts] for f, texts in NOTICES.items()})
+        f: [set(WORD.findall(t.lower())) for t in texts] for f, texts in USUAL.items()})
 
     def probabilities(self, line: str) -> np.ndarray:
         z = self.intercept.copy()
@@ -116,11 +145,12 @@ class LicenseModel:
         p = self.probabilities(line)
         best = int(p.argmax())
         name = self.families[best]
-        if name == UNKNOWN:
+        if name == PLAIN:
             return None
         words = set(WORD.findall(line.lower()))
         likeness = max(len(words & t) / len(t) for t in self.notices[name])
-        sure = p[best] >= self.threshold and likeness >= 0.6
+        sure = (p[best] >= self.threshold and likeness >= 0.6
+                and not refused(line, name))
         return (name if sure else UNKNOWN, float(p[best]), likeness)
 
 
@@ -130,7 +160,7 @@ def fit_license_model(paragraphs: DataFrame, *, precision: float = 0.98) -> Lice
     At or above the threshold at least ``precision`` of the held-out
     predictions of a family are right.
     """
-    families = [UNKNOWN, *NOTICES]
+    families = [PLAIN, *USUAL]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
     rows = settle(paragraphs.select("grams", label.alias("label"),
                                     (F.rand(1) < 0.2).alias("held")))
@@ -147,7 +177,7 @@ def fit_license_model(paragraphs: DataFrame, *, precision: float = 0.98) -> Lice
         z = model.intercept + sum((weights[g] for g in set(r["grams"]) if g in weights),
                                   np.zeros(len(table)))
         p = np.exp(z - z.max())
-        if p.argmax():
+        if families[p.argmax()] in NOTICES:
             held.append((float(p.max() / p.sum()), p.argmax() == r["label"]))
     right = 0
     for k, (sure, good) in enumerate(sorted(held, reverse=True), 1):
@@ -165,7 +195,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel, *, text: str = "text",
     """Add an array column ``out`` of the licence notices in each text.
 
     ``paragraph`` is the line's number from 0. The family is ``unknown`` for a
-    notice that the threshold or the comparison with usual notices refuses.
+    notice of another licence, and for one that the threshold or the comparison
+    with usual notices refuses.
     Null and empty texts have none; an existing column ``out`` is replaced, all
     rows and other columns stay.
     """

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tallystream.llm import credentials, pii
-from tallystream.llm.licenses import find_licenses, fit_license_model, training_paragraphs
+from tallystream.llm.licenses import find_licenses, fit_license_model, noticed, training_paragraphs
 from tallystream.llm.quality import clean_lines, judge, repeated_words
 from tallystream.llm.spans import base_count, base_digest, listed
 
@@ -179,3 +179,14 @@ def test_licence_families(spark, licence_model):
     assert rows[11] == [("MIT", 0), ("CC-BY-NC", 1)]
     assert all(f == "unknown" for f, _ in rows[12])
     assert all(not s for k, s in rows.items() if k not in (10, 11, 12))
+
+
+@pytest.mark.parametrize("line", [
+    "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC-ND 4.0.",
+    "This library is licensed under the GNU Lesser General Public License, version 3.",
+    "This work is licensed under the GNU Affero General Public License, version 3.",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Released under the ISC License."])
+def test_other_licences_are_unknown_and_not_a_near_family(licence_model, line):
+    assert noticed(line) == "unknown"
+    assert licence_model.family(line)[0] == "unknown"
