@@ -10,6 +10,8 @@ cells is raked in memory.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +23,10 @@ from tallystream.llm.frames import broadcast_within
 WORD = r"[^\x20\x09-\x0D]+"
 #: Largest table of cells sent to every task; more cells are joined by shuffling.
 CELLS = 100_000
+#: Largest error of any share at which raking ends.
+TOLERANCE = 1e-7
+
+log = logging.getLogger(__name__)
 
 
 def tokens(text: str) -> Column:
@@ -65,13 +71,14 @@ def within_supply(share: np.ndarray, supply: np.ndarray, total: float) -> np.nda
 
 
 def fit_rates(tokens: np.ndarray, codes: list[np.ndarray], wants: list[np.ndarray],
-              most: float = np.inf, rounds: int = 12) -> np.ndarray:
+              most: float = np.inf, rounds: int = 10_000) -> np.ndarray:
     """Rate of each cell, at most ``most``, by which its tokens meet every column's totals.
 
     ``codes`` number the values of each column and ``wants`` holds their totals.
+    Rounds end when all totals hold, or when 100 more bring them no nearer.
     """
-    rate = np.ones(len(tokens))
-    for _ in range(rounds):
+    rate, last = np.ones(len(tokens)), np.inf
+    for k in range(1, rounds + 1):
         for code, want in zip(codes, wants):
             # All cells of a value are scaled alike; those that reach the most
             # stay there and the rest is scaled again.
@@ -85,26 +92,47 @@ def fit_rates(tokens: np.ndarray, codes: list[np.ndarray], wants: list[np.ndarra
                 if not over.any():
                     break
                 held |= over
+        now = tokens * np.minimum(rate, most)
+        error = max(np.abs(np.bincount(code, now, len(want)) - want).max(initial=0)
+                    for code, want in zip(codes, wants)) / max(tokens.sum(), 1)
+        if error <= TOLERANCE:
+            break
+        if k % 100 == 0:
+            if error > 0.99 * last:
+                break
+            last = error
     return np.minimum(rate, most)
 
 
+def report_misses(column: str, values: list, have: np.ndarray, share: np.ndarray) -> None:
+    """Log the values whose share of the sample is not the target, the farthest ten first."""
+    miss = np.abs(have - share)
+    missed = [k for k in np.argsort(-miss) if miss[k] > 10 * TOLERANCE]
+    for k in missed[:10]:
+        log.warning("%s %r has %.4f%% of the tokens, not %.4f%%", column, values[k],
+                    100 * have[k], 100 * share[k])
+    if len(missed) > 10:
+        log.warning("%s: %d more values miss their share", column, len(missed) - 10)
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 1.0,
-         rounds: int = 12) -> DataFrame:
+         rounds: int = 10_000) -> DataFrame:
     """Add ``raked`` and ``rate`` to cells with tokens.
 
     ``raked`` are cell totals (summing to 1) that meet every target's shares.
     ``rate`` is the part of each cell, at most all of it, that meets them in a
     sample of ``keep`` of all tokens. A target holds (column, share); a value
     without a share keeps no tokens. Shares of values without tokens are spread
-    over the others.
+    over the others. Shares that the sample cannot meet are logged.
     """
     table = cells.where("tokens > 0").toArrow()
     tokens = table["tokens"].to_numpy().astype(float)
-    codes, shares = [], []
+    codes, shares, values = [], [], []
     for column, target in targets.items():
         wanted = {r[0]: r[1] for r in target.select(column, "share").collect()}
         coded = table[column].combine_chunks().dictionary_encode("encode")
-        share = np.array([wanted.get(v) or 0.0 for v in coded.dictionary.to_pylist()])
+        values.append(coded.dictionary.to_pylist())
+        share = np.array([wanted.get(v) or 0.0 for v in values[-1]])
         codes.append(coded.indices.to_numpy())
         shares.append(share / (share.sum() or 1.0))
     whole = tokens.sum()
@@ -112,6 +140,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 1.0,
     wants = [within_supply(s, np.bincount(c, tokens, len(s)), keep * whole)
              for c, s in zip(codes, shares)]
     rate = fit_rates(tokens, codes, wants, 1.0, rounds)
+    sampled = tokens * rate / ((tokens * rate).sum() or 1.0)
+    for column, code, share, names in zip(targets, codes, shares, values):
+        report_misses(column, names, np.bincount(code, sampled, len(share)), share)
     return cells.sparkSession.createDataFrame(
         table.append_column("raked", pa.array(raked / (raked.sum() or 1.0)))
         .append_column("rate", pa.array(rate)))

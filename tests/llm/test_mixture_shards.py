@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystream.llm import shards
-from tallystream.llm.mixture import mix, rake, tokens, topic
+from tallystream.llm.mixture import mix, rake, tempered, tokens, topic
 from tallystream.llm.shards import interleave
 
 from .rows import ODD, frame
@@ -18,12 +18,24 @@ def test_raked_totals_meet_every_marginal(spark):
         "source string, lang string, tokens long")
     share = {"source": {"a": 0.5, "b": 0.4, None: 0.1}, "lang": {"en": 0.7, "de": 0.3}}
     raked = rake(cells, {c: spark.createDataFrame(list(s.items()), f"{c} string, share double")
-                         for c, s in share.items()}, rounds=60).collect()
+                         for c, s in share.items()}).collect()
     for column, wanted in share.items():
         for value, part in wanted.items():
             assert sum(r["raked"] for r in raked if r[column] == value) == pytest.approx(part, abs=1e-6)
 
 
+def test_raking_goes_on_where_sources_and_languages_nearly_coincide(spark, caplog):
+    cells = spark.createDataFrame(
+        [("a", "en", 899_000), ("a", "de", 1_000), ("b", "en", 1_000), ("b", "de", 29_000)],
+        "source string, lang string, tokens long")
+    raked = rake(cells, {"source": tempered(cells, "source", 0.7),
+                         "lang": tempered(cells, "lang", 0.8)}, keep=0.75).collect()
+    small = sum(r["raked"] for r in raked if r["source"] == "b")
+    assert small == pytest.approx(1 / (1 + 30 ** 0.7), abs=1e-6)
+    # A sample of three quarters needs more of the small source than there is.
+    assert "source 'b' has" in caplog.text
+
+
 def test_kept_tokens_follow_the_target_shares(spark):
     docs = (spark.range(40_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 8, "big").otherwise("small").alias("source"),
