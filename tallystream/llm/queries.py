@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import (credentials, decontaminate, licenses, mixture, pii, quality, shards,
-                             simhash, toxicity)
+from tallystream.llm import (credentials, decontaminate, licenses, merkle, mixture, pii, quality,
+                             shards, simhash, toxicity)
 from tallystream.llm.frames import read
 from tallystream.llm.spans import base_count, base_digest, listed
 
@@ -108,3 +108,27 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     return shards.interleave(rows, n_shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Columns that a document's leaf in the manifest covers.
+HASHED = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked against the manifest's root.
+
+    For a fifth of the documents the check takes a changed text, in lower case,
+    so it must fail wherever that differs from the text in the manifest.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    columns = [F.col(c) for c in HASHED]
+    leaves = read(spark, folder, "documents").select(
+        "doc_id", "source", merkle.row_hash(columns).alias("leaf"),
+        F.when(changed, merkle.row_hash([*columns[:-1], merkle.lower_ascii(F.col("text"))]))
+        .alias("changed"))
+    proved = merkle.with_proofs(leaves).withColumn(
+        "folded_root", merkle.folded(F.coalesce("changed", "leaf"), F.col("proof.steps")))
+    return proved.select(
+        "doc_id", "leaf", "proof.subroot", "proof.root",
+        merkle.siblings_hash(F.col("proof.steps")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("proof.root")).alias("verified"))
