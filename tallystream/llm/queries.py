@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm import (credentials, decontaminate, licenses, merkle, mixture, pii, quality,
-                             shards, simhash, toxicity)
+                             repeats, shards, simhash, toxicity)
 from tallystream.llm.frames import read
 from tallystream.llm.spans import base_count, base_digest, listed
 
@@ -132,3 +132,9 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "proof.subroot", "proof.root",
         merkle.siblings_hash(F.col("proof.steps")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("proof.root")).alias("verified"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document before and after cutting passages that stand earlier."""
+    cut = repeats.drop_repeats(read(spark, folder, "documents"), window_words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
