@@ -27,7 +27,9 @@ from tallystream.llm.frames import raw
 #: Text that one group of documents holds, and words whose hashes share a bucket.
 GROUP_BYTES = 8 << 20
 BUCKET_WORDS = 4 << 20
+FILTER = 1 << 22
 LAST = (1 << 63) - 1
+NONE = np.zeros(0, dtype=np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -48,10 +50,19 @@ def rolling(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values are among the sorted ``known`` ones."""
-    if not len(known):
-        return np.zeros(len(values), dtype=bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    """Which values are among the sorted ``known`` ones.
+
+    A small table of their low bits rules out most values without a search.
+    """
+    found = np.zeros(len(values), dtype=bool)
+    if len(known):
+        low = np.array(FILTER - 1, dtype=values.dtype)
+        table = np.zeros(FILTER, dtype=bool)
+        table[known & low] = True
+        maybe = np.flatnonzero(table[values & low])
+        at = np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)
+        found[maybe[known[at] == values[maybe]]] = True
+    return found
 
 
 @dataclass
@@ -79,78 +90,71 @@ class Words:
         return start, hashes[start]
 
 
-def _buckets(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Bucket of each hash, from bits that its low half doesn't hold."""
-    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
-
-
-def _cut(values: np.ndarray, n: int) -> Iterator[tuple[int, slice]]:
-    """Buckets of sorted hashes, and where each one's hashes lie."""
-    ends = np.searchsorted(_buckets(values, n), np.arange(n + 1))
-    return ((b, slice(x, y)) for b, (x, y) in enumerate(zip(ends[:-1], ends[1:])) if x < y)
+def _cut(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket of a sorted array, and where it lies."""
+    first = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]][:len(buckets)])
+    return zip(buckets[first].tolist(), map(slice, first, np.r_[first[1:], len(buckets)]))
 
 
-def tell_blocks(words: Words, n_buckets: int, block: int) -> Iterator[tuple]:
+def tell_blocks(words: Words, bits: int, block: int) -> Iterator[tuple]:
     """Per bucket: the distinct block hashes of a group as (bucket, hashes, flags).
 
-    Flag bits: 1 for an indexed block, 2 for a hash that occurs more than once.
-    Half of a hash is enough here, as hits are checked with the windows around them.
+    The first ``bits`` of a hash name its bucket, of which the next 32 tell it well
+    enough, as hits are checked with the windows around them. Flag bits: 1 for an
+    indexed block, 2 for a hash that occurs more than once.
     """
     start, hashes = words.windows(block)
-    order = np.argsort(hashes)
-    hashes, indexed = hashes[order], words.at[start[order]] % block == 0
+    indexed = words.at[start] % block == 0
+    marked = np.sort(hashes >> np.uint64(32 - bits) << np.uint64(1) | indexed)
+    hashes = marked >> np.uint64(1)
     first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
     if len(first):
-        flags = (np.logical_or.reduceat(indexed, first)
-                 + 2 * (np.diff(np.r_[first, len(hashes)]) > 1)).astype(np.uint8)
+        # A hash's indexed blocks come last.
+        last = np.r_[first[1:], len(hashes)] - 1
+        flags = ((marked[last] & np.uint64(1)) + 2 * (last > first)).astype(np.uint8)
         hashes = hashes[first]
-        for b, part in _cut(hashes, n_buckets):
+        for b, part in _cut(hashes >> np.uint64(32)):
             yield b, hashes[part].astype(np.uint32).tobytes(), flags[part].tobytes()
 
 
 def shared_blocks(told: list[tuple[bytes, bytes]]) -> Iterator[bytes]:
     """For each group's (hashes, flags): those of its hashes that are indexed and repeat."""
     hashes = [np.frombuffer(h, np.uint32) for h, _ in told]
-    every = np.concatenate(hashes)
     flags = np.concatenate([np.frombuffer(f, np.uint8) for _, f in told])
-    order = np.argsort(every, kind="stable")
-    every, flags = every[order], flags[order]
+    marked = np.sort(np.concatenate(hashes).astype(np.uint64) << np.uint64(2) | flags)
+    every = (marked >> np.uint64(2)).astype(np.uint32)
     first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
-    seen = np.bitwise_or.reduceat(flags, first)
-    more = (np.diff(np.r_[first, len(every)]) > 1) | (seen & 2 > 0)
-    anchors = every[first[more & (seen & 1 > 0)]]
+    seen = np.bitwise_or.reduceat(marked, first)
+    more = (np.diff(np.r_[first, len(every)]) > 1) | (seen & np.uint64(2) > 0)
+    anchors = every[first[more & (seen & np.uint64(1) > 0)]]
     return (h[_among(h, anchors)].tobytes() for h in hashes)
 
 
-def _near_hits(words: Words, anchors: dict[int, np.ndarray], n_buckets: int, block: int,
+def _near_hits(words: Words, anchors: np.ndarray, bits: int, block: int,
                size: int) -> tuple[np.ndarray, np.ndarray]:
     """(start, hash) of the windows that hold a block found in the index."""
     start, hashes = words.windows(block)
     hit = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    order = np.argsort(hashes)
-    for b, part in _cut(hashes[order], n_buckets):
-        own = order[part]
-        if b in anchors:
-            hit[start[own[_among(hashes[own].astype(np.uint32), anchors[b])]] + 1] = 1
+    hit[start[_among(hashes >> np.uint64(32 - bits), anchors)] + 1] = 1
     hits = np.cumsum(hit)
     start, hashes = words.windows(size)
     near = hits[start + size - block + 1] > hits[start]
     return start[near], hashes[near]
 
 
-def tell_windows(words: Words, ids: np.ndarray, anchors: dict[int, np.ndarray], n_buckets: int,
-                 block: int, size: int) -> Iterator[tuple]:
+def tell_windows(words: Words, ids: np.ndarray, anchors: np.ndarray, bits: int, block: int,
+                 size: int) -> Iterator[tuple]:
     """Per bucket: windows around hits with the first document that has each.
 
     Yields (bucket, hashes, documents), the latter as rows of ``ids``.
     """
-    start, hashes = _near_hits(words, anchors, n_buckets, block, size)
+    start, hashes = _near_hits(words, anchors, bits, block, size)
     doc = words.doc[start]
     order = np.lexsort((ids[doc, 1], ids[doc, 0], hashes))
     hashes, doc = hashes[order], doc[order]
     first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
     hashes, doc = hashes[first], doc[first]
-    for b, part in _cut(hashes, n_buckets):
+    for b, part in _cut(hashes >> np.uint64(64 - bits)):
         yield b, hashes[part].tobytes(), ids[doc[part]].tobytes()
 
 
@@ -172,10 +176,9 @@ def repeated_words(words: Words, ids: np.ndarray, later: np.ndarray, size: int)
     Rows equal in ``ids`` are one document, so none is a repeat of another.
     """
     start, hashes = words.windows(size)
-    gone = start[_among(hashes, np.sort(later))]
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    more = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
+    gone = start[_among(hashes, later)]
+    ordered = np.sort(hashes)
+    more = _among(hashes, ordered[1:][ordered[1:] == ordered[:-1]])
     start, hashes = start[more], hashes[more]
     doc, at = words.doc[start], words.at[start]
     order = np.lexsort((at, ids[doc, 1], ids[doc, 0], hashes))
@@ -190,10 +193,6 @@ def repeated_words(words: Words, ids: np.ndarray, later: np.ndarray, size: int)
     return np.cumsum(edges[:-1]) > 0
 
 
-def _answers(frame: pd.DataFrame, kind: type) -> dict[int, np.ndarray]:
-    return {int(b): np.sort(np.frombuffer(v, kind)) for b, v in zip(frame["bucket"], frame["hashes"])}
-
-
 def _answered(told: DataFrame, answer: Callable[[list], Iterator[bytes]]) -> DataFrame:
     """Let every bucket answer the groups that told it something."""
     def each(rows: pd.DataFrame) -> pd.DataFrame:
@@ -222,7 +221,8 @@ def drop_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                        F.xxhash64(text).alias("digest"), F.col(id).isNull().alias("missing"),
                        raw(text).alias("text"))
     n_bytes = body.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_groups, n_buckets = n_bytes // GROUP_BYTES + 1, n_bytes // (6 * BUCKET_WORDS) + 1
+    n_groups = n_bytes // GROUP_BYTES + 1
+    bits = max(1, (n_bytes // (6 * BUCKET_WORDS)).bit_length())
     grouped = (body.withColumn("group", F.pmod(F.xxhash64("id", "digest"), F.lit(n_groups)))
                .repartition("group"))
 
@@ -235,17 +235,19 @@ def drop_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                             columns=["group", "bucket", "hashes", "more"])
 
     def probe(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return told(tell_blocks(opened(rows)[1], n_buckets, block), key[0])
+        return told(tell_blocks(opened(rows)[1], bits, block), key[0])
 
     def extend(key: tuple, rows: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
         _, words, ids = opened(rows)
-        return told(tell_windows(words, ids, _answers(hits, np.uint32), n_buckets, block, size),
+        anchors = [np.frombuffer(h, np.uint32) | np.uint64(b << 32)
+                   for b, h in sorted(zip(hits["bucket"], hits["hashes"]))]
+        return told(tell_windows(words, ids, np.concatenate([NONE, *anchors]), bits, block, size),
                     key[0])
 
     def cut(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         texts, words, ids = opened(rows)
-        later = np.concatenate([np.zeros(0, np.uint64), *_answers(found, np.uint64).values()])
-        gone = np.split(repeated_words(words, ids, later, size), np.cumsum(words.sizes)[:-1])
+        later = np.concatenate([NONE, *[np.frombuffer(h, np.uint64) for h in found["hashes"]]])
+        gone = np.split(repeated_words(words, ids, np.sort(later), size), np.cumsum(words.sizes)[:-1])
         return pd.DataFrame({
             "id": rows["id"], "missing": rows["missing"], "n_words": words.sizes,
             "n_removed": [int(g.sum()) for g in gone],
