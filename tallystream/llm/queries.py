@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import (credentials, decontaminate, licenses, merkle, mixture, pii, quality,
-                             repeats, shards, simhash, toxicity)
+from tallystream.llm import (credentials, decontaminate, lexical, licenses, merkle, mixture, pii,
+                             quality, repeats, shards, simhash, toxicity)
 from tallystream.llm.frames import read
 from tallystream.llm.spans import base_count, base_digest, listed
 
@@ -138,3 +138,9 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document before and after cutting passages that stand earlier."""
     cut = repeats.drop_repeats(read(spark, folder, "documents"), window_words=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of each benchmark item."""
+    return lexical.search_documents(read(spark, folder, "documents"),
+                                    read(spark, folder, "benchmark"), limit=20)
