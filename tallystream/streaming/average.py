@@ -3,54 +3,46 @@
 Files (or other delivery units) arrive one after another. A record is late
 when its window end is at most ``M - delay``, ``M`` being the largest event
 time of all units that arrived before its own. Spark's watermark is close to
-that rule but lags one micro-batch and ignores units inside a batch, so the
-job runs in two streaming stages that share one folder:
-
-1. **stamp** (``foreachBatch``): parse the micro-batch, compute each unit's
-   ``M`` from the maxima of earlier units (kept in ``marks/``), whichever batches
-   brought them, and write on-time records to
-   ``staging/``, late records to ``late/`` and the raw lines to ``tap/``. Every
-   write replaces the folder of its batch id, so a batch re-run after a failure
-   rewrites the same output: restarts neither lose nor duplicate rows. A batch
-   whose mark is written is whole and is not stamped again.
-2. **average**: Spark's watermarked window aggregation over ``staging/``,
-   written by the exactly-once file sink in hourly bucket folders. Its own
-   watermark never exceeds stage 1's ``M - delay``, so it drops nothing that
-   stage 1 kept and closes a window only after all of its on-time records
-   arrived.
-
-Spark's watermark starts at 1970 and timestamps end in the year 294247. The
-aggregation therefore runs on a clock of its own, which counts ticks from the
-earliest valid event time on, so windows at either end are emitted too.
-
-At end of input a marker record far in the future is staged; it moves the
-watermark past every real window, so all of them are emitted, while its own
-window never closes and never reaches the output.
+that rule but lags one micro-batch and ignores units inside a batch, so the job
+keeps its own. One streaming query reads the input, and each micro-batch goes
+through two steps:
+
+1. **stamp**: parse the batch, compute each unit's ``M`` from the maxima of all
+   earlier units (kept in ``marks/``), whichever batches brought them, and write
+   on-time records to ``staging/``, late ones to ``late/`` and raw lines to ``tap/``.
+2. **average**: add the batch's on-time records to the windows still open after
+   the batch before, and close those whose end the watermark has passed.
+
+All results and all state lie in folders named for their batch, which the next one
+finds by name: a batch costs the same after ten others as after ten thousand. A
+batch run again after a failure replaces its folders or, where they are whole, uses
+them, so restarts neither lose nor repeat rows.
+
+A unit may come in several files that fall into different batches. Where that can
+happen, its windows stay open until the next unit begins. At the end of input
+every window left is closed; what arrives later is late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import gcd
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.config import BUCKET_FORMAT, DELAY_MS, MAX_EPOCH_MS, MAX_FILE_AGE, MAX_PART_BYTES, WINDOW_MS
+from tallystream.config import BUCKET_FORMAT, DELAY_MS, MAX_EPOCH_MS, WINDOW_MS
+from tallystream.folders import is_written, make_folder, names_in
 from tallystream.functions.numbers import java_double_text, wrap_int32
+from tallystream.operators.aggregation import KEYS
 from tallystream.sinks.text_files import NEWLINE
+from tallystream.streaming.growing import GrowingTable
 
-# Lines are assumed at most this long when the byte limit of a part is turned
-# into a row limit for the streaming sink.
-LINE_BYTES_BOUND = 4096
-# A unit may be split over micro-batches while fewer newer units than this came
-# in between; an older one is judged by all that came before.
-KEPT_UNITS = 10_000
-MARKER_PERSON = "\u0000end-of-input"
+#: Watermark after the end of input: every window has ended by then.
+END_MS = 2 * MAX_EPOCH_MS
+CLOCK = "closed_ms long"
 
 
 @dataclass(frozen=True)
@@ -79,6 +71,14 @@ class StreamLayout:
     def tap(self) -> str:
         return f"{self.root}/tap"
 
+    @property
+    def windows(self) -> str:
+        return f"{self.root}/windows"
+
+    @property
+    def clocks(self) -> str:
+        return f"{self.root}/clocks"
+
     @property
     def output(self) -> str:
         return f"{self.root}/output"
@@ -87,236 +87,243 @@ class StreamLayout:
         return f"{self.root}/checkpoints/{stage}"
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None where nothing was written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+@dataclass(frozen=True)
+class AverageStream:
+    """What a streaming average reads and by which rules.
+
+    ``to_records`` turns raw rows into timed records (``event_ms`` and the label and
+    arrival columns), ``template`` has their columns. ``unit`` are the columns that
+    order and identify delivery units; ``whole_units`` says that none is ever spread
+    over files. ``tap`` is the column of raw lines to copy.
+    """
 
+    layout: StreamLayout
+    to_records: Callable[[DataFrame], DataFrame]
+    template: T.StructType
+    unit: Sequence[str]
+    arrival: Sequence[str]
+    whole_units: bool = True
+    tap: str | None = "value"
+    size_ms: int = WINDOW_MS
+    delay_ms: int = DELAY_MS
+
+    @property
+    def staged(self) -> T.StructType:
+        """Columns of the records in ``staging/``."""
+        return T.StructType([*self.template.fields, T.StructField("window_start", T.LongType()),
+                             T.StructField("window_end", T.LongType())])
+
+    @property
+    def marks(self) -> GrowingTable:
+        """Largest event time ``m`` of every unit."""
+        fields = [f"`{c}` {self.template[c].dataType.simpleString()}" for c in self.unit]
+        return GrowingTable(self.layout.marks, ", ".join([*fields, "m long"]))
+
+    @property
+    def window_state(self) -> str:
+        """Columns of the windows that a batch leaves, open or closed."""
+        last = self.template
+        fields = ", ".join(f"{c}: {last[c].dataType.simpleString()}" for c in
+                           [*self.arrival, "created_at"])
+        return (f"{', '.join(f'{k} string' for k in KEYS)}, window_start long, "
+                f"last struct<{fields}>, total long, n_records long, closed string")
 
-def _known_units(spark: SparkSession, marks: str, batch_id: int) -> DataFrame | None:
-    """Largest event time ``m`` of each unit seen before ``batch_id``.
 
-    Each mark carries what the earlier ones knew, so the previous batch's is
-    enough; only when it is missing are all earlier marks read.
+def state_before(spark: SparkSession, layout: StreamLayout, batch: str) -> tuple[str | None, int | None]:
+    """Name of the state that ``batch`` goes on from, and its watermark.
+
+    A batch goes on from its own first part, if a run stopped there, or else from the
+    batch before it, after the end of input if one was declared.
     """
-    if batch_id == 0:
-        return None
-    last = _written(spark, f"{marks}/batch_id={batch_id - 1}")
-    if last is not None:
-        return last
-    every = _written(spark, marks)
-    return None if every is None else every.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def stamp_batch(batch: DataFrame, batch_id: int, layout: StreamLayout,
-                to_records: Callable[[DataFrame], DataFrame], unit: Sequence[str],
-                size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                tap: str | None = "value", head: bool = False) -> None:
-    """Stage 1 for one micro-batch: split its records into on-time and late.
-
-    ``to_records`` turns the raw batch into timed records (``event_ms``,
-    ``event_time`` and the label and arrival columns). ``unit`` are the
-    columns that order and identify delivery units. A ``head`` is the part of
-    a batch before a record that stopped the run; the rest may follow later.
+    number, _, kind = batch.partition("-")
+    before = [f"{int(number) - 1}-end", str(int(number) - 1)]
+    for name in {"head": before, "end": [number]}.get(kind, [f"{number}-head", *before]):
+        if is_written(spark, f"{layout.clocks}/{name}"):
+            return name, spark.read.schema(CLOCK).parquet(f"{layout.clocks}/{name}").first()[0]
+    return None, None
+
+
+def _unit_order(df: DataFrame, unit: Sequence[str]) -> Column:
+    """Orders delivery units; timestamps as microseconds, which the driver keeps exactly."""
+    return F.struct(*[F.unix_micros(c).alias(c) if isinstance(df.schema[c].dataType, T.TimestampType)
+                      else F.col(c) for c in unit])
+
+
+def _is_before(df: DataFrame, unit: Sequence[str], stop: Row) -> Column:
+    """Whether a row's delivery unit comes before the unit ``stop``."""
+    return _unit_order(df, unit) < F.struct(*[
+        F.lit(stop[c]).cast("long" if isinstance(stop[c], int) else "string").alias(c) for c in unit])
+
+
+def _later(*times: int | None) -> int | None:
+    return max((t for t in times if t is not None), default=None)
+
+
+def judged_units(units: DataFrame, known: DataFrame,
+                 unit: Sequence[str]) -> tuple[DataFrame, int | None]:
+    """Units with ``before``, the largest event time of all units that come before each.
+
+    Also returns the largest event time of the known units that are left out.
+    ``units`` and ``known`` hold each unit's own maximum ``m``. Known units before
+    the first new one count as one value, so only as many rows are put in order as
+    there are units since; of these, ``new`` marks the new ones.
+    """
+    first = units.agg(F.min(_unit_order(units, unit))).first()[0]
+    older = F.lit(True) if first is None else _is_before(known, unit, first)
+    floor = known.where(older).agg(F.max("m")).first()[0]
+    near = (units.withColumn("new", F.lit(True))
+            .unionByName(known.where(~older).withColumn("new", F.lit(False)))
+            .groupBy(*unit).agg(F.max("m").alias("m"), F.max("new").alias("new")))
+    earlier = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
+    return near.withColumn("before", F.greatest(F.max("m").over(earlier),
+                                                F.lit(floor).cast("long"))), floor
+
+
+def stamp_batch(stream: AverageStream, batch: DataFrame, batch_id: int, head: bool = False,
+                closed_ms: int | None = None) -> int | None:
+    """Split one micro-batch's records into on-time and late; returns the watermark after it.
+
+    A ``head`` is the part of a batch before a record that stopped the run; the rest
+    may follow later. Windows that ended by ``closed_ms`` are closed for good.
     """
-    spark = batch.sparkSession
+    spark, layout, unit = batch.sparkSession, stream.layout, list(stream.unit)
     part = f"head={batch_id}" if head else f"batch_id={batch_id}"
-    if tap:
-        (batch.select(F.col(tap).alias("value")).write.mode("overwrite")
+    if stream.tap:
+        (batch.select(F.col(stream.tap).alias("value")).write.mode("overwrite")
          .option("lineSep", NEWLINE).text(f"{layout.tap}/{part}"))
-    recs = to_records(batch).persist()
+    recs = stream.to_records(batch).persist()
     try:
         units = recs.groupBy(*unit).agg(F.max("event_ms").alias("m"))
-        for known in (_known_units(spark, layout.marks, batch_id),
-                      _written(spark, f"{layout.heads}/batch_id={batch_id}")):
-            if known is not None:
-                units = units.unionByName(known)
-        units = units.groupBy(*unit).agg(F.max("m").alias("m"))
-        # At most KEPT_UNITS and maxFilesPerTrigger rows. Older units share one
-        # row without a name, which sorts first.
-        earlier = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
-        newest = Window.orderBy(*[F.desc(c) for c in unit])
-        units = (units.withColumn("_m", F.max("m").over(earlier))
-                 .withColumn("_age", F.row_number().over(newest))).persist()
-        size = F.lit(int(size_ms))
-        flagged = (recs.join(F.broadcast(units.drop("m", "_age")), list(unit))
-                   .withColumn("window_start", F.col("event_ms") - F.pmod("event_ms", size))
+        known = stream.marks.before(spark, batch_id)
+        if not head and is_written(spark, f"{layout.heads}/{batch_id}"):
+            known = known.unionByName(spark.read.schema(known.schema)
+                                      .parquet(f"{layout.heads}/{batch_id}"))
+        near, floor = judged_units(units, known, unit)
+        near = near.persist()
+        newest, behind = near.agg(F.max("m"), F.max_by("before", _unit_order(near, unit))).first()
+        newest = _later(newest, floor)
+        size, delay = F.lit(int(stream.size_ms)), F.lit(int(stream.delay_ms))
+        flagged = (recs.join(F.broadcast(near.where("new").drop("m", "new")), unit)
+                   .withColumn("window_start", F.col("event_ms") - F.pmod(F.col("event_ms"), size))
                    .withColumn("window_end", F.col("window_start") + size)
-                   .withColumn("watermark_ms", F.col("_m") - F.lit(int(delay_ms)))
+                   .withColumn("watermark_ms", F.greatest(F.col("before") - delay,
+                                                          F.lit(closed_ms).cast("long")))
                    .withColumn("_late", F.coalesce(F.col("window_end") <= F.col("watermark_ms"),
                                                    F.lit(False)))
-                   .drop("_m"))
-        (flagged.where(~F.col("_late")).drop("_late", "watermark_ms")
+                   .drop("before"))
+        (flagged.where(~F.col("_late")).select(*stream.staged.names)
          .write.mode("overwrite").parquet(f"{layout.staging}/{part}"))
         (flagged.where(F.col("_late")).drop("_late")
          .write.mode("overwrite").parquet(f"{layout.late}/{part}"))
-        kept = [F.when(F.col("_age") <= KEPT_UNITS, F.col(c)).alias(c) for c in unit]
-        (units.groupBy(*kept).agg(F.max("m").alias("m")).coalesce(1)
-         .write.mode("overwrite").parquet(f"{layout.heads if head else layout.marks}/batch_id={batch_id}"))
-        units.unpersist()
+        if head:
+            units.write.mode("overwrite").parquet(f"{layout.heads}/{batch_id}")
+        else:
+            if is_written(spark, f"{layout.heads}/{batch_id}"):
+                units = units.unionByName(spark.read.schema(units.schema)
+                                          .parquet(f"{layout.heads}/{batch_id}"))
+            stream.marks.add(units, batch_id)
+        near.unpersist()
     finally:
         recs.unpersist()
+    time = newest if stream.whole_units else behind
+    return None if time is None else time - int(stream.delay_ms)
 
 
-def _unit_order(df: DataFrame, unit: Sequence[str]) -> Column:
-    """Orders delivery units; timestamps as microseconds, which the driver keeps exactly."""
-    return F.struct(*[F.unix_micros(c).alias(c) if isinstance(df.schema[c].dataType, T.TimestampType)
-                      else F.col(c) for c in unit])
-
+def average_batch(stream: AverageStream, spark: SparkSession, name: str, part: str | None,
+                  closed_ms: int | None, publish: Callable[[DataFrame, str], None] | None) -> None:
+    """Add staged records to the open windows and close those that end by ``closed_ms``.
 
-def _is_before(df: DataFrame, unit: Sequence[str], stop: Row) -> Column:
-    """Whether a row's delivery unit comes before the unit ``stop``."""
-    return _unit_order(df, unit) < F.struct(*[
-        F.lit(stop[c]).cast("long" if isinstance(stop[c], int) else "string").alias(c) for c in unit])
-
-
-def start_stamping(raw: DataFrame, layout: StreamLayout,
-                   to_records: Callable[[DataFrame], DataFrame], unit: Sequence[str],
-                   size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                   tap: str | None = "value", trigger: dict | None = None,
-                   then: Callable[[], None] | None = None,
-                   invalid: Callable[[DataFrame], DataFrame] | None = None,
-                   fail: bool = False) -> StreamingQuery:
-    """Start stage 1 on a stream of raw rows (lines or messages).
+    Windows hold sums, not records. A closed one goes to ``publish``, which must
+    take a second call under the same name as the first, and is not carried on.
+    """
+    layout = stream.layout
+    before, old_ms = state_before(spark, layout, name)
+    closed_ms = _later(closed_ms, old_ms)
+    windows = spark.createDataFrame([], stream.window_state).drop("closed")
+    if part:
+        last = F.struct(*stream.arrival, "created_at")
+        windows = (spark.read.schema(stream.staged).parquet(f"{layout.staging}/{part}")
+                   .groupBy(*KEYS, "window_start")
+                   .agg(F.max(last).alias("last"), F.sum(F.col("amount").cast("long")).alias("total"),
+                        F.count(F.lit(1)).alias("n_records")))
+    if before:
+        windows = (windows.unionByName(_windows(stream, spark, before).where("closed = 'false'")
+                                       .drop("closed"))
+                   .groupBy(*KEYS, "window_start")
+                   .agg(F.max("last").alias("last"), F.sum("total").alias("total"),
+                        F.sum("n_records").alias("n_records")))
+    ended = F.col("window_start") + int(stream.size_ms) <= F.lit(closed_ms).cast("long")
+    path = f"{layout.windows}/batch={name}"
+    (windows.withColumn("closed", F.coalesce(ended, F.lit(False)).cast("string"))
+     .write.mode("overwrite").partitionBy("closed").parquet(path))
+    if publish and "closed=true" in names_in(spark, path):
+        publish(_averages(_windows(stream, spark, name)), name)
+    (spark.range(1).select(F.lit(closed_ms).cast("long").alias("closed_ms"))
+     .write.mode("overwrite").parquet(f"{layout.clocks}/{name}"))
+
+
+def _windows(stream: AverageStream, spark: SparkSession, name: str | None = None) -> DataFrame:
+    path = stream.layout.windows + (f"/batch={name}" if name else "")
+    return spark.read.schema(stream.window_state).parquet(path)
+
+
+def _averages(windows: DataFrame) -> DataFrame:
+    return windows.where("closed = 'true'").select(
+        *KEYS, "window_start", F.col("last.created_at").alias("created_at"),
+        (F.col("total") / F.col("n_records")).alias("avg_amount"), "n_records")
+
+
+def closed_averages(stream: AverageStream, spark: SparkSession) -> DataFrame:
+    """Averages of all windows closed so far, as typed rows."""
+    return _averages(_windows(stream, spark))
+
+
+def start(stream: AverageStream, raw: DataFrame, *, average: bool = True,
+          publish: Callable[[DataFrame, str], None] | None = None, trigger: dict | None = None,
+          invalid: Callable[[DataFrame], DataFrame] | None = None,
+          fail: bool = False) -> StreamingQuery:
+    """Start the stream on raw rows (lines or messages); without ``average`` it only stamps.
 
-    ``then`` runs after each stamped micro-batch, before the next one is read.
     ``invalid`` finds records without a valid time. With ``fail`` the first one
     ends the query with an error that names it, once the units before its own
-    are stamped and ``then`` has run. A later run without ``fail`` goes on from
-    that unit.
+    are averaged. A later run without ``fail`` goes on from that unit.
     """
-    stage = (layout, to_records, unit, size_ms, delay_ms, tap)
+    layout, unit = stream.layout, stream.unit
+    for folder in (layout.staging, layout.late, layout.tap, layout.windows, layout.output):
+        make_folder(raw.sparkSession, folder)
+
+    def step(batch: DataFrame, batch_id: int, head: bool) -> None:
+        spark, name = batch.sparkSession, f"{batch_id}-head" if head else str(batch_id)
+        if not average:
+            stamp_batch(stream, batch, batch_id, head)
+        elif not is_written(spark, f"{layout.clocks}/{name}"):
+            _, closed_ms = state_before(spark, layout, name)
+            now_ms = stamp_batch(stream, batch, batch_id, head, closed_ms)
+            average_batch(stream, spark, name, f"{'head' if head else 'batch_id'}={batch_id}",
+                          now_ms, publish)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stamped = _written(spark, f"{layout.marks}/batch_id={batch_id}") is not None
-        headed = _written(spark, f"{layout.heads}/batch_id={batch_id}") is not None
         bad = None
-        if invalid and not stamped and (fail or headed):
+        if invalid and (fail or is_written(batch.sparkSession, f"{layout.heads}/{batch_id}")):
             found = invalid(batch)
             bad = found.agg(F.min(F.struct(_unit_order(found, unit).alias("unit"),
                                            "created_at"))).first()[0]
         if bad and fail:
-            if not headed:
-                stamp_batch(batch.where(_is_before(batch, unit, bad.unit)), batch_id, *stage,
-                            head=True)
-        elif not stamped:
-            rest = batch.where(~_is_before(batch, unit, bad.unit)) if bad else batch
-            stamp_batch(rest, batch_id, *stage)
-        if then:
-            then()
-        if bad and fail:
+            step(batch.where(_is_before(batch, unit, bad.unit)), batch_id, True)
             raise ValueError(f"created_at is not epoch milliseconds: {bad.created_at!r}, "
                              f"in {bad.unit.asDict()}")
+        step(batch.where(~_is_before(batch, unit, bad.unit)) if bad else batch, batch_id, False)
 
-    writer = raw.writeStream.foreachBatch(each).option(
-        "checkpointLocation", layout.checkpoint("stamp"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def staged_records(spark: SparkSession, layout: StreamLayout, schema) -> DataFrame:
-    """Stream of the on-time records stage 1 wrote.
-
-    No file limit per trigger: a micro-batch of this stream must never split
-    the output of one stage-1 batch, or records of a later unit could be read
-    before those of an earlier one. Run after each stage-1 batch, it has only
-    that batch to read.
-    """
-    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-            .option("maxFileAge", MAX_FILE_AGE).parquet(layout.staging))
-
+    return (raw.writeStream.foreachBatch(each).option("checkpointLocation", layout.checkpoint("stamp"))
+            .trigger(**(trigger or {"availableNow": True})).start())
 
-def clock_ticks(size_ms: int, delay_ms: int) -> tuple[int, int]:
-    """(tick, shift) of the clock that windows are grouped on.
-
-    A tick divides both window size and delay, so no comparison of the two is
-    changed by it. The shift, a whole number of windows, keeps ticks above 0.
-    """
-    tick = gcd(int(size_ms), int(delay_ms))
-    if tick < 3:
-        raise ValueError("window size and delay need a common divisor of 3 ms or more")
-    windows = -(-MAX_EPOCH_MS // int(size_ms))
-    return tick, windows * (int(size_ms) // tick)
 
-
-def window_average_stream(staged: DataFrame, keys: Sequence[str], arrival: Sequence[str],
-                          size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Watermarked tumbling-window average of a stream of timed records.
-
-    Returns ``keys``, ``window_start`` (ms), ``created_at`` of the last
-    arrival, ``avg_amount`` and ``n_records``; append mode emits a window once
-    the watermark passes its end.
-    """
-    tick, shift = clock_ticks(size_ms, delay_ms)
-    event, step = F.col("event_ms"), F.lit(tick).cast("long")
-    ticks = F.call_function("div", event - F.pmod(event, step), step) + shift
-    grouped = (staged.withColumn("clock", F.timestamp_millis(ticks))
-               .withWatermark("clock", f"{int(delay_ms) // tick} milliseconds")
-               .groupBy(*keys, F.window("clock", f"{int(size_ms) // tick} milliseconds"))
-               .agg(F.max_by("created_at", F.struct(*arrival)).alias("created_at"),
-                    F.sum(F.col("amount").cast("long")).alias("_total"),
-                    F.count(F.lit(1)).alias("n_records")))
-    return grouped.select(
-        *keys, ((F.unix_millis(F.col("window.start")) - shift) * tick).alias("window_start"),
-        "created_at",
-        (F.col("_total") / F.col("n_records")).alias("avg_amount"), "n_records")
-
-
-def start_average_lines(staged: DataFrame, layout: StreamLayout, keys: Sequence[str],
-                        arrival: Sequence[str], size_ms: int = WINDOW_MS,
-                        delay_ms: int = DELAY_MS, max_part_bytes: int = MAX_PART_BYTES,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Stage 2: write average lines to wall-clock hourly folders, exactly once.
-
-    The file sink commits each micro-batch's parts in its log, so readers of
-    the output folder never see a partial or repeated batch. Parts roll with
-    every micro-batch (the trigger interval) and at a row limit derived from
-    the byte limit.
-    """
-    avg = window_average_stream(staged, keys, arrival, size_ms, delay_ms)
-    line = F.concat(F.col("person_id"), F.lit(","), F.col("created_at"), F.lit(","),
-                    F.col("tx_type"), F.lit(","), java_double_text(F.col("avg_amount")))
-    out = avg.select(line.alias("value"),
-                     F.date_format(F.current_timestamp(), BUCKET_FORMAT).alias("bucket"))
-    writer = (out.writeStream.format("text").outputMode("append")
-              .option("path", layout.output).option("lineSep", NEWLINE)
-              .option("maxRecordsPerFile", max(1, int(max_part_bytes) // LINE_BYTES_BOUND))
-              .option("checkpointLocation", layout.checkpoint("average"))
-              .partitionBy("bucket"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def start_emitted_windows(staged: DataFrame, layout: StreamLayout, keys: Sequence[str],
-                          arrival: Sequence[str], size_ms: int = WINDOW_MS,
-                          delay_ms: int = DELAY_MS, trigger: dict | None = None,
-                          name: str = "windows") -> StreamingQuery:
-    """Stage 2 as typed rows: emitted windows written as Parquet, exactly once."""
-    avg = window_average_stream(staged, keys, arrival, size_ms, delay_ms)
-    writer = (avg.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{layout.root}/{name}")
-              .option("checkpointLocation", layout.checkpoint(name)))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def stage_end_marker(spark: SparkSession, layout: StreamLayout, template: DataFrame,
-                     size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> None:
-    """Stage a record after the last valid time, so every real window is emitted.
-
-    After this the job's state is drained: any later record would be late.
-    """
-    marker_ms = MAX_EPOCH_MS + int(delay_ms) + 2 * int(size_ms)
-    cols = []
-    for f in template.schema.fields:
-        if f.name == "person_id":
-            cols.append(F.lit(MARKER_PERSON).alias(f.name))
-        elif f.name == "event_ms":
-            cols.append(F.lit(marker_ms).cast("long").alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    marker = spark.range(1).select(*cols)
-    marker.write.mode("overwrite").parquet(f"{layout.staging}/batch_id=end")
+def close_all(stream: AverageStream, spark: SparkSession,
+              publish: Callable[[DataFrame, str], None] | None = None) -> None:
+    """Declare the end of input: close every window still open."""
+    batches = [int(n) for n in names_in(spark, stream.layout.clocks) if n.isdigit()]
+    if batches and not is_written(spark, f"{stream.layout.clocks}/{max(batches)}-end"):
+        average_batch(stream, spark, f"{max(batches)}-end", None, END_MS, publish)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -330,7 +337,7 @@ def compatible_average_lines(records: DataFrame, arrival: Sequence[str], size_ms
                            delay_ms: int = DELAY_MS) -> DataFrame:
     """The average as earlier averaging runs wrote it, on Spark's own watermark.
 
-    Differences from :func:`window_average_stream`, all on purpose: records are
+    Differences from the stream above, all on purpose: records are
     keyed by the joined text ``person_id + "-" + tx_type``; the sum is wrapped
     to 32 bits before dividing; lateness follows Spark's watermark, which
     advances once per micro-batch, like a watermark advanced on a wall-clock

@@ -16,6 +16,7 @@ from tallystream.config import (
     DELAY_MS,
     MAX_EPOCH_MS,
     MAX_FILE_AGE,
+    MAX_PART_BYTES,
     ROLLOVER_SECONDS,
     WINDOW_MS,
     settle,
@@ -23,20 +24,13 @@ from tallystream.config import (
 from tallystream.operators import event_time as et
 from tallystream.operators import messages as msg
 from tallystream.operators import parsing
-from tallystream.operators.aggregation import format_lines
+from tallystream.operators.aggregation import KEYS, format_lines
+from tallystream.sinks.parts import publish_lines
 from tallystream.sinks.text_files import read_lines_back, wall_clock_bucket, write_lines
 from tallystream.sources.tables import LINE_ARRIVAL, MESSAGE_ARRIVAL
 from tallystream.sources.text_files import text_line_stream
-from tallystream.streaming.average import (
-    MARKER_PERSON,
-    StreamLayout,
-    run_to_end,
-    stage_end_marker,
-    staged_records,
-    start_average_lines,
-    start_emitted_windows,
-    start_stamping,
-)
+from tallystream.streaming import average
+from tallystream.streaming.average import AverageStream, StreamLayout, run_to_end
 from tallystream.streaming.reorder import control_stream, run_reorder, write_end_marker
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, arrived_at TIMESTAMP, value STRING"
@@ -44,7 +38,6 @@ MESSAGE_SCHEMA = ("topic_part INT, msg_offset BIGINT, broker_ts TIMESTAMP, creat
                   "person_id STRING, tx_type STRING, amount INT")
 LINE_UNIT = ["arrived_at", "file_name"]
 SLICE_UNIT = ["slice"]
-KEYS = ["person_id", "tx_type"]
 FILES_PER_TRIGGER = 1000
 
 
@@ -94,18 +87,28 @@ def utc_hour(ts) -> F.Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
-def _staged_schema(spark: SparkSession, raw_schema: str, to_records):
-    template = to_records(spark.createDataFrame([], raw_schema))
-    return (template.withColumn("window_start", F.lit(None).cast("long"))
-            .withColumn("window_end", F.lit(None).cast("long")))
+def line_average(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
+                 delay_ms: int = DELAY_MS) -> AverageStream:
+    """The average of landed lines, in folders under ``root``; a file is one delivery unit."""
+    template = line_records(spark.createDataFrame([], LINE_SCHEMA)).schema
+    return AverageStream(StreamLayout(root), line_records, template, LINE_UNIT, LINE_ARRIVAL,
+                         size_ms=size_ms, delay_ms=delay_ms)
 
 
-def stamp(spark: SparkSession, raw: DataFrame, root: str, to_records, unit, raw_schema: str,
-          size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, tap: str | None = "value"):
-    """Run stage 1 over everything available; returns the layout and staged template."""
-    layout = StreamLayout(root)
-    run_to_end(start_stamping(raw, layout, to_records, unit, size_ms, delay_ms, tap))
-    return layout, _staged_schema(spark, raw_schema, to_records)
+def message_average(spark: SparkSession, root: str) -> AverageStream:
+    """The average of the message feed; an hourly slice may arrive in several files."""
+    template = message_records(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    return AverageStream(StreamLayout(root), message_records, template, SLICE_UNIT, MESSAGE_ARRIVAL,
+                         whole_units=False, tap=None)
+
+
+def stamp_lines(spark: SparkSession, landing: str, root: str,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> StreamLayout:
+    """Only tell late records of landed lines from those on time, without averages."""
+    stream = line_average(spark, root)
+    run_to_end(average.start(stream, landed_line_stream(spark, landing, files_per_trigger),
+                             average=False))
+    return stream.layout
 
 
 def invalid_line_times(raw: DataFrame) -> DataFrame:
@@ -113,12 +116,21 @@ def invalid_line_times(raw: DataFrame) -> DataFrame:
     return et.invalid_event_time(parsing.accepted_records(parsing.parse_transactions(raw)))
 
 
+def _publisher(layout: StreamLayout, max_part_bytes: int):
+    """Writes closed windows as lines in hourly folders, whole and once for each batch."""
+    def publish(averages: DataFrame, name: str) -> None:
+        lines = format_lines(averages).select("line", wall_clock_bucket().alias("bucket"))
+        publish_lines(lines, layout.output, name, max_part_bytes=max_part_bytes)
+
+    return publish
+
+
 def start_average_stream(spark: SparkSession, landing: str, root: str,
                          every_seconds: int | None = ROLLOVER_SECONDS,
                          files_per_trigger: int = FILES_PER_TRIGGER,
                          size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                         landing_format: str = "parquet",
-                         on_invalid_time: str = et.DROP) -> StreamingQuery:
+                         landing_format: str = "parquet", on_invalid_time: str = et.DROP,
+                         max_part_bytes: int = MAX_PART_BYTES) -> StreamingQuery:
     """Start the main job as a stream that runs until it is stopped.
 
     Every ``every_seconds`` it reads the files that landed since, publishes the
@@ -126,58 +138,50 @@ def start_average_stream(spark: SparkSession, landing: str, root: str,
     longer, and no part waits when nothing lands. With None it ends once it has
     read everything. See :func:`average_stream_job` for the rest.
     """
-    layout = StreamLayout(root)
-    raw = landed_line_stream(spark, landing, files_per_trigger, landing_format)
-    return start_stamping(
-        raw, layout, line_records, LINE_UNIT, size_ms, delay_ms,
+    stream = line_average(spark, root, size_ms, delay_ms)
+    return average.start(
+        stream, landed_line_stream(spark, landing, files_per_trigger, landing_format),
+        publish=_publisher(stream.layout, max_part_bytes),
         trigger={"processingTime": f"{every_seconds} seconds"} if every_seconds else None,
-        then=lambda: publish_averages(spark, layout, size_ms, delay_ms),
         invalid=invalid_line_times, fail=on_invalid_time == et.FAIL)
 
 
-def publish_averages(spark: SparkSession, layout: StreamLayout, size_ms: int = WINDOW_MS,
-                     delay_ms: int = DELAY_MS, drain: bool = False) -> None:
-    """Write the averages that are due, or with ``drain`` all that are left."""
-    template = _staged_schema(spark, LINE_SCHEMA, line_records)
-    if drain:
-        stage_end_marker(spark, layout, template, size_ms, delay_ms)
-    staged = staged_records(spark, layout, template.schema)
-    run_to_end(start_average_lines(staged, layout, KEYS, LINE_ARRIVAL, size_ms, delay_ms))
+def publish_open_windows(spark: SparkSession, layout: StreamLayout, size_ms: int = WINDOW_MS,
+                         delay_ms: int = DELAY_MS, max_part_bytes: int = MAX_PART_BYTES) -> None:
+    """Publish all averages that are left once no more lines will land."""
+    average.close_all(line_average(spark, layout.root, size_ms, delay_ms), spark,
+                      _publisher(layout, max_part_bytes))
 
 
 def average_stream_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                        files_per_trigger: int = FILES_PER_TRIGGER,
                        size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                       landing_format: str = "parquet",
-                       on_invalid_time: str = et.DROP) -> StreamLayout:
+                       landing_format: str = "parquet", on_invalid_time: str = et.DROP,
+                       max_part_bytes: int = MAX_PART_BYTES) -> StreamLayout:
     """The main job as a stream: landed files in, average lines in hourly folders out.
 
     Reads new files under ``landing``, echoes raw lines to ``tap/``, drops late
-    records (kept in ``late/``) and writes lines to ``output/``, all under
-    ``root``, which also holds both checkpoints. ``drain`` emits every open
-    window at the end; leave it off while more files are to come. With
-    ``on_invalid_time='fail'`` a record whose created_at is no epoch time ends
-    the run, after the averages due before its file are published.
+    records (kept in ``late/``) and writes lines to ``output/``, in parts of at
+    most ``max_part_bytes``, all under ``root``, which also holds the checkpoint.
+    ``drain`` publishes every open window at the end; leave it off while more files
+    are to come. With ``on_invalid_time='fail'`` a record whose created_at is no
+    epoch time ends the run, after the averages due before its file are published.
     """
     run_to_end(start_average_stream(spark, landing, root, None, files_per_trigger, size_ms,
-                                    delay_ms, landing_format, on_invalid_time))
+                                    delay_ms, landing_format, on_invalid_time, max_part_bytes))
     layout = StreamLayout(root)
     if drain:
-        publish_averages(spark, layout, size_ms, delay_ms, drain=True)
+        publish_open_windows(spark, layout, size_ms, delay_ms, max_part_bytes)
     return layout
 
 
-def emitted_windows_job(spark: SparkSession, raw: DataFrame, root: str, to_records, unit,
-                        raw_schema: str, arrival, drain: bool, size_ms: int = WINDOW_MS,
-                        delay_ms: int = DELAY_MS, tap: str | None = "value") -> DataFrame:
-    """Typed windows a watermarked stream emits; with ``drain``, all of them."""
-    layout, template = stamp(spark, raw, root, to_records, unit, raw_schema, size_ms, delay_ms,
-                             tap)
+def emitted_windows_job(spark: SparkSession, raw: DataFrame, stream: AverageStream,
+                        drain: bool) -> DataFrame:
+    """Typed windows that the watermark has closed; with ``drain``, all of them."""
+    run_to_end(average.start(stream, raw))
     if drain:
-        stage_end_marker(spark, layout, template, size_ms, delay_ms)
-    staged = staged_records(spark, layout, template.schema)
-    run_to_end(start_emitted_windows(staged, layout, KEYS, arrival, size_ms, delay_ms))
-    return spark.read.parquet(f"{root}/windows")
+        average.close_all(stream, spark)
+    return average.closed_averages(stream, spark)
 
 
 def average_lines_written(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -187,7 +191,8 @@ def average_lines_written(spark: SparkSession, layout: StreamLayout) -> DataFram
 
 def late_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Records stage 1 found late, with the watermark they missed."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(layout.late)
+    schema = line_average(spark, layout.root).staged.add("watermark_ms", "long")
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(layout.late)
 
 
 def corrected_averages(spark: SparkSession, layout: StreamLayout, out: str,
@@ -200,10 +205,10 @@ def corrected_averages(spark: SparkSession, layout: StreamLayout, out: str,
     when all its records were late, and equals ``corrected_line`` when they
     changed nothing.
     """
-    staged = spark.read.option("recursiveFileLookup", "true").parquet(layout.staging)
+    staged = (spark.read.schema(line_average(spark, layout.root).staged)
+              .option("recursiveFileLookup", "true").parquet(layout.staging))
     fields = [*KEYS, "window_start", "created_at", "amount", *arrival]
-    seen = (staged.where(F.col("person_id") != MARKER_PERSON)
-            .select(*fields, F.lit(False).alias("late"))
+    seen = (staged.select(*fields, F.lit(False).alias("late"))
             .unionByName(late_records(spark, layout).select(*fields, F.lit(True).alias("late"))))
     amount, order, on_time = F.col("amount").cast("long"), F.struct(*arrival), ~F.col("late")
     groups = seen.groupBy(*KEYS, "window_start").agg(
@@ -223,9 +228,8 @@ def corrected_averages(spark: SparkSession, layout: StreamLayout, out: str,
 def message_windows_job(spark: SparkSession, landing: str, root: str,
                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming window average of the message feed, drained at end of input."""
-    return emitted_windows_job(spark, message_stream(spark, landing, files_per_trigger), root,
-                               message_records, SLICE_UNIT, MESSAGE_SCHEMA, MESSAGE_ARRIVAL,
-                               drain=True, tap=None)
+    return emitted_windows_job(spark, message_stream(spark, landing, files_per_trigger),
+                               message_average(spark, root), drain=True)
 
 
 INGESTED = ["line_id", "file_name", "arrived_at", "layout", "created_at", "person_id", "tx_type",

@@ -136,7 +136,7 @@ def test_parts_close_while_one_query_keeps_running(spark):
     finally:
         query.stop()
     assert parts[0] < parts[1]
-    jobs.publish_averages(spark, StreamLayout(root), drain=True)
+    jobs.publish_open_windows(spark, StreamLayout(root))
     assert _lines(spark, StreamLayout(root)) == EXPECTED
 
 
