@@ -46,9 +46,6 @@ DEDUPE_OUTPUT = f"""
 SELECT DISTINCT bucket, value AS line FROM avg_out_lines WHERE {FINISHED}
 """
 
-COMPACT_OUTPUT = f"""
-SELECT bucket, value AS line FROM avg_out_lines WHERE {FINISHED}
-"""
 
 UNFINISHED_PARTS = r"""
 WITH u AS (

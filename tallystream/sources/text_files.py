@@ -1,15 +1,14 @@
 """Readers of raw landed text files, in batch and as a stream.
 
-Each landed file is read whole and split into lines at ``\\n`` only, so a
-carriage return before the newline stays part of the line. A file's lines are numbered from 1; ``arrived_at`` is the
-file's modification time and ``file_name`` its path. Reading a file whole is
-what gives exact line numbers; landed files are small units written by a
-gateway, and each is one task's input either way.
+Only ``\\n`` ends a line, so a carriage return before it stays part of the line. A
+file's lines are numbered from 1; ``arrived_at`` is the file's modification time
+and ``file_name`` its path. In batch a numbered file is read whole, by one task;
+streams share large files over many.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.config import MAX_FILE_AGE
@@ -54,14 +53,36 @@ def read_text_splits(spark: SparkSession, path: str) -> DataFrame:
 
 def text_line_stream(spark: SparkSession, directory: str, glob: str | None = None,
                      files_per_trigger: int = 1000) -> DataFrame:
-    """New text files under ``directory`` as a stream of lines.
+    """New text files under ``directory`` as a stream: file_name, arrived_at, block_start, value.
 
-    Streams cannot number rows across a query, so ``line_id`` is a 64-bit hash
-    of the file and line number.
+    Several tasks share a large file. A stream cannot number lines, so
+    :func:`numbered_lines` does it for each micro-batch.
     """
     reader = (spark.readStream.option("maxFilesPerTrigger", int(files_per_trigger))
-              .option("maxFileAge", MAX_FILE_AGE))
+              .option("maxFileAge", MAX_FILE_AGE).option("lineSep", "\n"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    lines = _split_lines(reader.text(directory, wholetext=True))
-    return lines.select(F.xxhash64("file_name", "line_no").alias("line_id"), *lines.columns)
+    return reader.text(directory).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("block_start"), "value")
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """Lines of one micro-batch with their numbers: line_id, file_name, line_no, arrived_at, value.
+
+    The lines of each byte range are counted, and a range's numbers start after those
+    of the ranges before it. ``line_id`` is a 64-bit hash of file and line number. A
+    batch without byte ranges comes back as it is.
+    """
+    if "block_start" not in batch.columns:
+        return batch
+    block = ["file_name", "block_start"]
+    placed = batch.withColumn("at", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    moves = placed.groupBy(*block).agg(F.min("at").alias("first"), F.count("*").alias("n")).select(
+        *block, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("move"))
+    return (placed.join(moves, block).withColumn("line_no", (F.col("at") + F.col("move")).cast("int"))
+            .select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no",
+                    "arrived_at", "value"))

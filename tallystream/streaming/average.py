@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.config import BUCKET_FORMAT, DELAY_MS, MAX_EPOCH_MS, WINDOW_MS
+from tallystream.config import DELAY_MS, MAX_EPOCH_MS, WINDOW_MS
 from tallystream.folders import is_written, make_folder, names_in
-from tallystream.functions.numbers import java_double_text, wrap_int32
 from tallystream.operators.aggregation import KEYS
 from tallystream.sinks.text_files import NEWLINE
+from tallystream.sources.text_files import numbered_lines
 from tallystream.streaming.growing import GrowingTable
 
 #: Watermark after the end of input: every window has ended by then.
@@ -303,7 +303,7 @@ def start(stream: AverageStream, raw: DataFrame, *, average: bool = True,
                           now_ms, publish)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        bad = None
+        batch, bad = numbered_lines(batch), None
         if invalid and (fail or is_written(batch.sparkSession, f"{layout.heads}/{batch_id}")):
             found = invalid(batch)
             bad = found.agg(F.min(F.struct(_unit_order(found, unit).alias("unit"),
@@ -331,27 +331,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def compatible_average_lines(records: DataFrame, arrival: Sequence[str], size_ms: int = WINDOW_MS,
-                           delay_ms: int = DELAY_MS) -> DataFrame:
-    """The average as earlier averaging runs wrote it, on Spark's own watermark.
-
-    Differences from the stream above, all on purpose: records are
-    keyed by the joined text ``person_id + "-" + tx_type``; the sum is wrapped
-    to 32 bits before dividing; lateness follows Spark's watermark, which
-    advances once per micro-batch, like a watermark advanced on a wall-clock
-    period while input is read. Output is ``bucket`` and ``value`` lines.
-    """
-    key = F.concat(F.col("person_id"), F.lit("-"), F.col("tx_type"))
-    grouped = (records.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
-               .groupBy(key.alias("_key"), F.window("event_time", f"{int(size_ms)} milliseconds"))
-               .agg(F.max_by(F.struct("person_id", "created_at", "tx_type"),
-                             F.struct(*arrival)).alias("_last"),
-                    F.sum(F.col("amount").cast("long")).alias("_total"),
-                    F.count(F.lit(1)).alias("_n")))
-    wrapped = wrap_int32(F.col("_total"))
-    line = F.concat(F.col("_last.person_id"), F.lit(","), F.col("_last.created_at"), F.lit(","),
-                    F.col("_last.tx_type"), F.lit(","), java_double_text(wrapped / F.col("_n")))
-    return grouped.select(line.alias("value"),
-                          F.date_format(F.current_timestamp(), BUCKET_FORMAT).alias("bucket"))

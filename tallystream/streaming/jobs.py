@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.config import (
     DELAY_MS,
-    MAX_EPOCH_MS,
     MAX_FILE_AGE,
     MAX_PART_BYTES,
     ROLLOVER_SECONDS,
@@ -31,7 +30,7 @@ from tallystream.sources.tables import LINE_ARRIVAL, MESSAGE_ARRIVAL
 from tallystream.sources.text_files import text_line_stream
 from tallystream.streaming import average
 from tallystream.streaming.average import AverageStream, StreamLayout, run_to_end
-from tallystream.streaming.reorder import control_stream, run_reorder, write_end_marker
+from tallystream.streaming.reorder import run_reorder
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, arrived_at TIMESTAMP, value STRING"
 MESSAGE_SCHEMA = ("topic_part INT, msg_offset BIGINT, broker_ts TIMESTAMP, created_at STRING, "
@@ -48,7 +47,8 @@ def landed_line_stream(spark: SparkSession, landing: str,
 
     ``landing_format`` ``parquet``: each landed file is a Parquet file of line
     records (as a reader service lands them, with its line ids); ``text``: raw
-    text files, split into lines by :mod:`tallystream.sources.text_files`.
+    text files, whose lines :func:`tallystream.sources.text_files.numbered_lines`
+    numbers in each micro-batch.
     """
     if landing_format == "text":
         return text_line_stream(spark, landing, files_per_trigger=files_per_trigger)
@@ -268,9 +268,10 @@ def reorder_stream_job(spark: SparkSession, landing: str, root: str, drain: bool
     Late records are kept. With ``drain`` every remaining buffer is flushed at
     the end; without it, buffers stay in the checkpoint for the next run.
     """
-    recs = line_records(landed_line_stream(spark, landing, files_per_trigger, landing_format))
-    return run_reorder(spark, recs.drop("event_time"), root, "person_id", LINE_ARRIVAL,
-                       LINE_FLUSHES, drain, per_record_timers=per_record_timers)
+    raw = landed_line_stream(spark, landing, files_per_trigger, landing_format)
+    return run_reorder(spark, raw, lambda lines: line_records(lines).drop("event_time"), root,
+                       "person_id", LINE_ARRIVAL, LINE_FLUSHES, drain,
+                       per_record_timers=per_record_timers)
 
 
 def flush_sizes(released: DataFrame, key: str = "person_id") -> DataFrame:
@@ -286,43 +287,9 @@ def flush_sizes(released: DataFrame, key: str = "person_id") -> DataFrame:
 def reorder_messages_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming keyed sort of the message feed; no message is dropped."""
-    recs = message_records(message_stream(spark, landing, files_per_trigger))
-    return run_reorder(spark, recs.drop("event_time", "slice"), root, "person_id",
-                       MESSAGE_ARRIVAL, MESSAGE_FLUSHES, drain)
-
-
-def compatible_average_job(spark: SparkSession, landing: str, root: str, drain: bool = True,
-                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The streaming average as earlier averaging runs wrote it.
-
-    Keys are the joined ``person-type`` text, the sum wraps at 32 bits, and
-    lateness follows Spark's own watermark.
-
-    One streaming query over the landed files; each micro-batch advances
-    Spark's watermark, so which records count as late depends on how files
-    fall into micro-batches. Returns the lines written.
-    """
-    from tallystream.streaming.average import compatible_average_lines
-
-    recs = line_records(landed_line_stream(spark, landing, files_per_trigger))
-    control = f"{root}/control"
-    stream = recs.unionByName(control_stream(spark, control, recs))
-    out = compatible_average_lines(stream, LINE_ARRIVAL)
-
-    def run() -> None:
-        query = (out.writeStream.format("text").outputMode("append")
-                 .option("path", f"{root}/output").option("lineSep", "\n")
-                 .option("checkpointLocation", f"{root}/checkpoint")
-                 .partitionBy("bucket").trigger(availableNow=True).start())
-        run_to_end(query)
-
-    run()
-    if drain:
-        # End of input: the marker is read after every landed file.
-        # Its own window must still end within the range of timestamps.
-        write_end_marker(spark, control, recs, "person_id", MAX_EPOCH_MS - 2 * WINDOW_MS)
-        run()
-    return read_lines_back(spark, f"{root}/output").select("bucket", F.col("value").alias("line"))
+    return run_reorder(spark, message_stream(spark, landing, files_per_trigger),
+                       lambda messages: message_records(messages).drop("event_time", "slice"),
+                       root, "person_id", MESSAGE_ARRIVAL, MESSAGE_FLUSHES, drain)
 
 
 def late_by_file(late: DataFrame) -> DataFrame:

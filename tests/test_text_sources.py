@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tallystream.operators import parsing
-from tallystream.sources.text_files import read_text_lines, text_line_stream
+from tallystream.sources.text_files import numbered_lines, read_text_lines, text_line_stream
 
 # Made-up landed files for the test: comma lines, a fixed-width line, a header,
 # an empty line and a line ending in a carriage return.
@@ -50,12 +50,17 @@ def test_batch_reader_numbers_lines_and_keeps_carriage_returns(spark):
 def test_stream_reader_reads_the_same_lines(spark):
     folder = _land()
     out = tempfile.mkdtemp(prefix="run-stream-")
-    query = (text_line_stream(spark, folder).writeStream.format("parquet")
-             .option("path", f"{out}/lines").option("checkpointLocation", f"{out}/ck")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")  # several tasks for each file
+    try:
+        query = (text_line_stream(spark, folder).writeStream.foreachBatch(
+            lambda batch, n: numbered_lines(batch).write.parquet(f"{out}/lines/{n}"))
+            .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.value)
-                 for r in spark.read.parquet(f"{out}/lines").collect())
+                 for r in spark.read.parquet(f"{out}/lines/0").collect())
     assert got == _expected()
 
 

@@ -37,18 +37,6 @@ def test_event_hour_buckets_count_lines_per_window_hour(spark, duck, folder):
     assert_same(lines.bucket_by_event_hour(spark, folder), duck, sql)
 
 
-def test_compaction_writes_one_part_per_small_bucket(spark, folder):
-    import tempfile
-
-    from tallystream.plans import outputs
-
-    out = tempfile.mkdtemp(prefix="run-compact-") + "/out"
-    outputs.compact_output(spark, folder, out=out)
-    parts = part_files(spark, out).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    assert parts.count() > 0
-    assert parts.where(F.col("n") != 1).count() == 0
-
-
 def test_fail_policy_stops_the_main_job_on_invalid_times(spark, folder):
     import pytest
 
