@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.config import BUCKET_FORMAT, MAX_PART_BYTES, TASK_BYTES, settle
+from tallystream.folders import names_in
 
 NEWLINE = "\n"
 
@@ -115,8 +116,12 @@ def read_lines_back(spark: SparkSession, path: str, bucket: str | None = "bucket
 
     Only ``\\n`` ends a line, so carriage returns inside lines survive.
     """
-    schema = "value STRING" + (f", {bucket} STRING" if bucket else "")
-    return spark.read.schema(schema).option("lineSep", NEWLINE).text(path)
+    reader = spark.read.option("lineSep", NEWLINE)
+    if not bucket:
+        return reader.text(path)
+    if not any(name.startswith(f"{bucket}=") for name in names_in(spark, path)):
+        return reader.text(path).withColumn(bucket, F.lit(None).cast("string"))
+    return reader.schema(f"value STRING, {bucket} STRING").text(path)
 
 
 def part_files(spark: SparkSession, path: str, bucket: str | None = "bucket") -> DataFrame:

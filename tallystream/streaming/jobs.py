@@ -20,6 +20,7 @@ from tallystream.config import (
     WINDOW_MS,
     settle,
 )
+from tallystream.folders import make_folder
 from tallystream.operators import event_time as et
 from tallystream.operators import messages as msg
 from tallystream.operators import parsing
@@ -250,7 +251,8 @@ def ingest_stream_job(spark: SparkSession, landing: str, table: str, checkpoint:
              .option("path", table).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(table)
+    make_folder(spark, table)
+    return spark.read.schema(recs.schema).parquet(table)
 
 
 # Columns that the streaming reorder returns.
