@@ -25,8 +25,11 @@ from tallystream.config import settle
 from tallystream.llm.frames import raw
 from tallystream.llm.spans import SPANS, in_code_points
 
-EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Mail addresses are sought from their @ on, network addresses from the start of a
+# number, so long runs that hold neither are read once.
+MAILBOX = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(rb"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
+IP = re.compile(rb"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(rb"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ["email", "ip", "card", "phone"]
@@ -36,7 +39,10 @@ RUN = re.compile(rb"\+?\(?[0-9]+(?:[\x20().-]{1,2}[0-9]+)*")
 GROUP = re.compile(rb"[0-9]+")
 #: Plus sign and country code.
 COUNTRY = re.compile(rb"\+(?:[0-9]{1,3}(?=[^0-9])|[17])[\x20.-]*")
-HINT = re.compile(rb"(card|visa|credit)|(phone|tel|call|mobile|fax)", re.I)
+HINT = re.compile(rb"\b(?:(card|visa|credit)|(phone|tel|call|mobile|fax))", re.I)
+# Dates, times of day and book numbers: their digits belong to no phone or card.
+OTHER = re.compile(rb"(?<![0-9])(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-]"
+                   rb"[0-9]{4}|[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?|97[89][ -]?(?:[0-9][ -]?){9}[0-9])(?![0-9])")
 DIGITS = re.compile(rb"[^0-9]")
 
 
@@ -48,11 +54,22 @@ def luhn(digits: bytes) -> bool:
     return total % 10 == 0
 
 
+def mail_spans(data: bytes) -> Iterator[tuple[int, int]]:
+    """Leftmost mail addresses that don't overlap."""
+    end = 0
+    while (at := data.find(b"@", end)) >= 0:
+        before = data[end:at]
+        mailbox = len(before) - len(before.rstrip(MAILBOX))
+        domain = DOMAIN.match(data, at + 1) if mailbox else None
+        if domain:
+            yield at - mailbox, domain.end()
+        end = domain.end() if domain else at + 1
+
+
 def known_spans(data: bytes) -> list[tuple[str, int, int, bool]]:
     """Spans of the fixed rules, in bytes."""
     found = []
-    if b"@" in data:
-        found += [("email", *m.span(), True) for m in EMAIL.finditer(data)]
+    found += [("email", *span, True) for span in mail_spans(data)]
     for m in IP.finditer(data):
         parts = [p.lstrip(b"0") for p in m[0].split(b".")]
         if all(len(p) <= 3 and int(p or b"0") <= 255 for p in parts):
@@ -73,24 +90,28 @@ def features(data: bytes, start: int, end: int) -> list[float]:
     digits = DIGITS.sub(b"", body)
     hint = HINT.search(data[max(0, start - 24):start])
     return [len(digits), len(groups), max(groups), min(groups), body[:1] == b"+", b"(" in body,
-            b"." in body, luhn(digits), digits[0] - 48, len(set(digits)),
+            b"." in body, b"-" in body, luhn(digits), digits[0] - 48, len(set(digits)),
             0 if not hint else 1 if hint[1] else 2]
 
 
-def candidates(data: bytes) -> Iterator[tuple[int, int, bool]]:
-    """(start, end, whole): stretches of 10 to 19 digits; whole runs are marked."""
+def candidates(data: bytes) -> Iterator[tuple[int, int, bool, list[int]]]:
+    """(start, end, whole, sizes): stretches of 10 to 19 digits and the sizes of their groups.
+
+    Whole runs are marked.
+    """
     for run in RUN.finditer(data):
         if run.end() - run.start() < 10:
             continue
         groups = [(run.start() + m.start(), run.start() + m.end()) for m in GROUP.finditer(run[0])]
+        sizes = [b - a for a, b in groups]
         for i, (start, _) in enumerate(groups):
             start, n = run.start() if i == 0 else start, 0
             for j in range(i, len(groups)):
-                n += groups[j][1] - groups[j][0]
+                n += sizes[j]
                 if n > 19:
                     break
                 if n >= 10:
-                    yield start, groups[j][1], i == 0 and j == len(groups) - 1
+                    yield start, groups[j][1], i == 0 and j == len(groups) - 1, sizes[i:j + 1]
 
 
 def national(data: bytes, start: int, end: int) -> set[bytes]:
@@ -104,11 +125,39 @@ def national(data: bytes, start: int, end: int) -> set[bytes]:
     return {body, *(mark.join(groups) for mark in (b" ", b"-", b"."))}
 
 
-def plain_phone(data: bytes, start: int, end: int) -> bool:
-    """Whether 10 to 13 digits are grouped like a phone number or announced as one."""
-    groups = [len(g) for g in GROUP.findall(data[start:end])]
+def announced(data: bytes, start: int) -> bool:
+    """Whether the words before ``start`` speak of a phone."""
     hint = HINT.search(data[max(0, start - 24):start])
-    return 10 <= sum(groups) <= 13 and (groups[-3:] == [3, 3, 4] or bool(hint and hint[2]))
+    return bool(hint and hint[2])
+
+
+def plain_phone(body: bytes, sizes: list[int], hint: bool) -> bool:
+    """Whether 10 to 13 digits are written like a phone number or announced as one.
+
+    Groups of 3, 3 and 4 digits with nothing but blanks between them may as well be
+    cells of a table.
+    """
+    return 10 <= sum(sizes) <= 13 and (hint or (
+        sizes[-3:] == [3, 3, 4] and any(c in body for c in b"(.-")))
+
+
+def proposed(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of the stretches that may be a card or phone number.
+
+    A card number passes Luhn's check, begins with 3 to 6 and has no groups of
+    fewer than four digits, but for the last one.
+    """
+    if not RUN.search(data):
+        return
+    last, hint = -1, False
+    for start, end, _, sizes in candidates(OTHER.sub(lambda m: b"x" * len(m[0]), data)):
+        if start != last:
+            last, hint = start, announced(data, start)
+        if plain_phone(data[start:end], sizes, hint):
+            yield start, end, "phone"
+        elif (sum(sizes) >= 14 and data[start] in b"3456" and min(sizes[:-1], default=14) >= 4
+              and luhn(DIGITS.sub(b"", data[start:end]))):
+            yield start, end, "card"
 
 
 @dataclass
@@ -146,9 +195,9 @@ def labelled_runs(docs: DataFrame, *, text: str = "text", max_rows: int = 20_000
     def labelled(data: bytes) -> Iterator[tuple[bytes, list[float], float]]:
         known = known_spans(data)
         spans = {s[1:3] for s in known}
-        for a, b, whole in candidates(data):
+        for a, b, whole, sizes in candidates(data):
             if whole:
-                good = (a, b) in spans or plain_phone(data, a, b)
+                good = (a, b) in spans or plain_phone(data[a:b], sizes, announced(data, a))
                 yield data[a:b], features(data, a, b), float(good)
         for kind, a, b, _ in known:
             before = data[max(0, a - 24):a]
@@ -197,23 +246,24 @@ def find_personal_data(docs: DataFrame, model: PiiModel, *, text: str = "text",
     """Add an array column ``out`` of spans (kind, start, end, base), in code points.
 
     Spans of the fixed rules all stay. Of the candidates apart from them, those
-    above the threshold are taken, the highest score first, and none that
-    overlaps one already taken. Ordered by start, then kind. Null and empty
+    above the threshold are taken, cards before phones and the highest score
+    first, and none that overlaps one already taken. Ordered by start, then kind. Null and empty
     texts have none; an existing column ``out`` is replaced, all rows and other
     columns stay.
     """
     def spans(data: bytes) -> list[tuple]:
         found = known_spans(data)
-        taken = [s[1:3] for s in found]
+        more = [*proposed(data)] if model.trees else []
+        taken = bytearray(len(data) if more else 0)
+        for _, a, b, _ in found if more else ():
+            taken[a:b] = b"x" * (b - a)
         scored = []
-        for a, b, _ in candidates(data):
-            if not any(a < e and s < b for s, e in taken):
-                row = features(data, a, b)
-                if (score := model.score(row)) >= model.threshold:
-                    scored.append((-score, a, b, "phone" if row[4] or row[5] or row[0] < 14 else "card"))
-        for _, a, b, kind in sorted(scored):
-            if not any(a < e and s < b for s, e in taken):
-                taken.append((a, b))
+        for a, b, kind in more:
+            if taken.find(b"x", a, b) < 0 and (score := model.score(features(data, a, b))) >= model.threshold:
+                scored.append((kind, -score, a, b))
+        for kind, _, a, b in sorted(scored):
+            if taken.find(b"x", a, b) < 0:
+                taken[a:b] = b"x" * (b - a)
                 found.append((kind, a, b, False))
         return sorted(in_code_points(data, found), key=lambda s: (s[1], KINDS.index(s[0])))
 

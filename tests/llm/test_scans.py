@@ -113,9 +113,39 @@ def test_plain_phone_numbers_are_found(spark):
         1: "phone:3:17", 2: "phone:3:15", 3: ""}
 
 
+@pytest.fixture(scope="module")
+def pii_model(spark):
+    rows = [(k, f"{prose(20, k)} {card(k, k % 2 == 0)} then +1 ({200 + k}) 555-{1000 + k} end "
+                f"{10 ** 11 + 7919 * k} on 2024-03-{k % 28 + 1:02d} {k % 24:02d}:15:00") for k in range(300)]
+    return pii.fit_pii_model(pii.labelled_runs(frame(spark, rows)))
+
+
+@pytest.mark.parametrize("text,spans", [
+    ("at 2024-01-02 12:00:05 and 02.01.2024 12:00", ""), ("ISBN 978-3-16-148410-0 here", ""),
+    ("100 200 3000\n400 500 6000", ""), ("hotel 100 200 3000", ""),
+    ("4111 1111 1111 1111 2", "card:0:19"), ("7 4111111111111111", "card:2:18"),
+    ("call 200 300 4000 now", "phone:5:17"), ("2024-01-02 555-123-4567", "phone:11:23")])
+def test_numbers_are_taken_for_what_they_are(spark, pii_model, text, spans):
+    out = pii.find_personal_data(frame(spark, [(1, text)]), pii_model, out="score")
+    assert out.select(listed("score")).first()[0] == spans
+
+
+@pytest.mark.parametrize("text", ["7" * 1_000_000, "a." * 500_000, "10.0.0.1 - 2024-01-02 12:00:05 GET "
+                                  "/a?id=12345678 200 5120 17\n" * 18_000, "12 345 678 " * 90_000])
+def test_long_texts_take_time_in_proportion(pii_model, text):
+    import time
+    data, took = text.encode(), []
+    for part in (data[:len(data) // 4], data):
+        began = time.process_time()
+        pii.known_spans(part)
+        list(pii.proposed(part))
+        took.append(time.process_time() - began)
+    assert took[1] < 8 * max(took[0], 0.1)
+
+
 def test_numbers_of_many_groups_are_candidates():
     text = b"x 41 11 11 11 11 11 11 11 x"
-    assert (2, 25, True) in list(pii.candidates(text))
+    assert (2, 25, True, [2] * 8) in list(pii.candidates(text))
 
 
 def test_repeated_words_match_a_plain_count():
