@@ -2,7 +2,8 @@
 
 Two character models, of random strings and of ordinary identifiers, are
 compared on every long token; a token much likelier under the first is taken
-for a key or password, wherever it stands.
+for a key or password, wherever it stands. The first learns from what the fixed
+rules find, the second from names made of the corpus's own words.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{16,}")
 KINDS = ["assign", "access", "hex", "random"]
 
+WORD = re.compile(rb"[A-Za-z]+")
+NUMBERED = re.compile(rb"[A-Za-z]+|[0-9]+")
+# Names of records and objects, drawn at random but no secrets.
+UUID = re.compile(rb"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 TOKEN = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}=*")
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SIZE = len(ALPHABET) + 1
@@ -65,7 +70,7 @@ def _pairs(data: bytes) -> np.ndarray:
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Character pairs of labelled samples: secrets, and the text around them."""
+    """Character pairs of labelled samples: secrets, and names made of ordinary words."""
     total = np.zeros((2, SIZE * SIZE), dtype=np.int64)
     for batch in batches:
         for data, secret in zip(batch["sample"], batch["random"]):
@@ -74,8 +79,18 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"pair": np.arange(SIZE * SIZE), "ordinary": total[0], "random": total[1]})
 
 
+def identifiers(data: bytes) -> list[bytes]:
+    """The words of a text joined to long names in the usual ways, some with numbers."""
+    words = WORD.findall(data)
+    for k in range(2, len(words), 3):
+        words[k] += b"%d" % (k * 7919 % 2500)
+    parts = [x for w in words for x in NUMBERED.findall(w)]
+    return [b"_".join(parts), b"-".join(parts), b"/".join(parts), b"_".join(words),
+            b"".join([w.capitalize() for w in words]), b"_".join(parts).upper()]
+
+
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(sample, random): what the fixed rules find in each text, and all the rest."""
+    """(sample, random): what the fixed rules find in each text, and names made of all the rest."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -85,7 +100,7 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
                     out.append((data[a:b].rpartition(b"=")[2].strip(b" \"':"), True))
                     rest.append(data[at:a])
                     at = max(at, b)
-                out.append((b" ".join([*rest, data[at:]]), False))
+                out += [(name, False) for name in identifiers(b" ".join([*rest, data[at:]]))]
             yield pd.DataFrame(out, columns=["sample", "random"])
 
     return docs.select(raw(text).alias("data")).mapInPandas(split, "sample binary, random boolean")
@@ -98,8 +113,9 @@ class SecretModel:
     ratio: np.ndarray
 
     def score(self, token: bytes) -> float:
+        """Mean ratio of a token's pairs, so long names don't add up to a secret."""
         code = CODE[np.frombuffer(token, np.uint8)]
-        return float(self.ratio[code[:-1], code[1:]].sum())
+        return float(self.ratio[code[:-1], code[1:]].mean())
 
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:
@@ -123,18 +139,19 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
         return (t + even) / (t.sum(axis=1, keepdims=True) + 1)
 
     ratio = np.zeros((SIZE, SIZE))
-    ratio[:-1, :-1] = np.log(0.5 * given(random) + 0.5 * even) - np.log(given(ordinary))
+    ratio[:-1, :-1] = (np.log(0.5 * given(random) + 0.5 * even)
+                         - np.log(0.95 * given(ordinary) + 0.05 * even))
     return SecretModel(ratio)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, *, text: str = "text",
-                 out: str = "secrets", threshold: float = 20.0) -> DataFrame:
+                 out: str = "secrets", threshold: float = 0.7) -> DataFrame:
     """Add an array column ``out`` of spans (kind, start, end, base), in code points.
 
     Kinds ``assign``, ``access`` and ``hex`` come from the fixed rules.
     ``random`` is a token of 20 or more characters with letters and digits,
-    apart from those spans, that is ``threshold`` nats likelier as a random
-    string. Ordered by start, then kind. Null and empty texts have none; an
+    apart from those spans, that is ``threshold`` nats a character likelier as a
+    random string than as a name; UUIDs in it don't count. Ordered by start, then kind. Null and empty texts have none; an
     existing column ``out`` is replaced, all rows and other columns stay.
     """
     def spans(data: bytes) -> list[tuple]:
@@ -142,8 +159,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, *, text: str = "text",
         long = b"x" * 20 in data.translate(IN_TOKEN)
         for m in TOKEN.finditer(data) if long else ():
             a, b = m.span()
-            token = m[0]
-            if (any(48 <= c <= 57 for c in token) and any(c >= 65 for c in token)
+            token = UUID.sub(b"", m[0])
+            if (len(token) >= 20 and any(48 <= c <= 57 for c in token) and any(c >= 65 for c in token)
                     and not any(a < e and s < b for _, s, e, _ in found)
                     and model.score(token) >= threshold):
                 found.append(("random", a, b, False))

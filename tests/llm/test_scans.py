@@ -82,6 +82,37 @@ def test_random_keys_are_found_without_a_label(spark):
     assert credentials.find_secrets(docs, none).where("size(secrets) > 0").count() == 0
 
 
+# Names, paths and record ids that are long but no secrets.
+ORDINARY = """AbstractHttp2ConnectionFactoryBean test_user_login_returns_404_when_missing
+usr/local/lib/python3/site-packages getElementsByTagNameNS2 com/example/service/v2/UserController
+application-server-us-east-1b MAX_CONCURRENT_CONNECTIONS_PER_HOST_2 kube-system-coredns-node-7
+ThisIsAVeryLongClassName3 images/2024/03/summer-holiday-photo-12 Base64InputStreamReader2
+node_modules/react-dom/index18 XMLHttpRequest2UploadEventTarget create_table_orders_2024_partition_7
+sha256_digest_of_the_file libssl-dev-amd64-build-7 utf8mb4_unicode_520_ci_collation
+IPv6AddressRangeValidator4 release-candidate-2024-11-build9 org/apache/spark/sql/v2/avro/AvroScan4
+123e4567-e89b-12d3-a456-426614174000 api/v1/users/9f1c2d3e-4b5a-4c6d-8e7f-0a1b2c3d4e5f/orders
+convert_temperature_to_fahrenheit_v2 backup-2023-12-31-full-database DefaultRetryPolicy5Seconds
+feature/login-page-redesign-42 AUTHENTICATION_TIMEOUT_SECONDS_30 parse_iso8601_duration_string
+src/main/java/example/Application2Test web-frontend-deployment-3-replica calculateMonthlyInterestRate12
+home/user/projects/report2024/final customer_address_line_2_normalized HttpServletRequestWrapper2Factory
+quarterly-results-2022-q3-presentation GL_COMPRESSED_RGBA8_ETC2_EAC_FORMAT windows-server-2019-datacenter
+migration_0042_add_index_to_orders docs/getting-started/chapter-10 StringToInteger32ConverterImpl
+test_case_17_handles_empty_input us-central1-docker-registry-mirror LinearRegression2DModelTrainer
+static/css/bootstrap4/theme-dark temperature_sensor_reading_15min employee-onboarding-checklist-v7
+kotlin_coroutines_flow_operator_3 OpenGLES3TextureRendererThread nightly-integration-tests-run-88
+var/log/nginx/access-log-archive-5 UnsupportedMediaType415Exception""".split()
+
+
+def test_ordinary_names_are_no_secrets(spark):
+    rows = [(k, prose(80, k) + f' token = "{random.Random(k).randbytes(20).hex()}" x')
+            for k in range(40)]
+    model = credentials.fit_secret_model(credentials.labelled_samples(frame(spark, rows)))
+    texts = [(k, f"see {name} there") for k, name in enumerate(ORDINARY)]
+    out = credentials.find_secrets(frame(spark, [*texts, (99, f"see {KEY} there")]), model)
+    assert len(ORDINARY) >= 50
+    assert [r["doc_id"] for r in out.where("size(secrets) > 0").collect()] == [99]
+
+
 def card(seed: int, good: bool) -> str:
     body = "4" + "".join(random.Random(seed).choices("0123456789", k=14))
     return next(body + d for d in "0123456789" if pii.luhn((body + d).encode()) == good)
