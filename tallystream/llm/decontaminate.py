@@ -72,8 +72,11 @@ def _anchors(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     counts = settle(_positions(docs, size)
                     .join(broadcast_within(known, BROADCAST_ROWS), "shingle")
                     .groupBy("shingle").count())
+    # A window of which the corpus lacks any shingle occurs nowhere.
     first = (shingles.join(counts, "shingle").groupBy("words")
-             .agg(F.min(F.struct("count", "offset", "shingle")).alias("first")))
+             .agg(F.min(F.struct("count", "offset", "shingle")).alias("first"),
+                  F.count("*").alias("present"))
+             .where(F.col("present") == F.size("words") - size + 1))
     return (first.join(windows, "words")
             .select("first.shingle", "first.offset", F.col("words").alias("wanted"),
                     "n", "items"))
@@ -82,16 +85,27 @@ def _anchors(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
 def contaminated_spans(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Where benchmark windows occur: docs' columns but ``words``, start, n, items."""
     windows = settle(windows.withColumn("size", F.least("n", F.lit(SHINGLE_WORDS))))
-    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
+    sizes = windows.groupBy("size").agg(F.max("n").alias("longest")).orderBy("size").collect()
+    keys = [c for c in docs.columns if c != "words"]
     found = []
-    for size in sizes or [SHINGLE_WORDS]:
+    for size, longest in sizes or [(SHINGLE_WORDS, SHINGLE_WORDS)]:
         anchors = settle(_anchors(docs, windows.where(F.col("size") == size), size))
+        positions = (_positions(docs, size).withColumn("total", F.size("words"))
+                     .withColumn("skipped", F.lit(0)))
+        if anchors.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+            anchors = F.broadcast(anchors)
+        else:
+            # Positions are shuffled, so each takes only the words that its window may hold.
+            skipped = F.greatest(F.col("at") - longest + 1, F.lit(0))
+            positions = positions.where("at is not null").select(
+                *keys, "at", "shingle", "total", skipped.alias("skipped"),
+                F.slice("words", skipped + 1, F.lit(2 * longest - 1)).alias("words"))
         start = F.col("at") - F.col("offset")
         found.append(
-            _positions(docs, size).join(broadcast_within(anchors, BROADCAST_ROWS), "shingle")
-            .where((start >= 0) & (start + F.col("n") <= F.size("words")))
-            .where(F.slice("words", start + 1, F.col("n")) == F.col("wanted"))
-            .select(*[c for c in docs.columns if c != "words"], start.alias("start"), "n", "items"))
+            positions.join(anchors, "shingle")
+            .where((start >= 0) & (start + F.col("n") <= F.col("total")))
+            .where(F.slice("words", start - F.col("skipped") + 1, F.col("n")) == F.col("wanted"))
+            .select(*keys, start.alias("start"), "n", "items"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -138,10 +152,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, id: str = "doc_id",
 def drop_contaminated(docs: DataFrame, items: DataFrame, *, id: str = "doc_id",
                       text: str = "text", item_id: str = "item_id", item_text: str = "text",
                       window_words: int = 10) -> DataFrame:
-    """Rows of ``docs`` without any benchmark window, in all their columns."""
+    """Rows of ``docs`` without any benchmark window, in all their columns.
+
+    Null and empty texts hold none and stay, as do all copies of a clean row.
+    """
     split = docs.select(F.col(id).alias("hit_id"), F.xxhash64(text).alias("hit_hash"),
                         words(text).alias("words"))
     windows = item_windows(items, id=item_id, text=item_text, window_words=window_words)
     hit = contaminated_spans(split, windows).select("hit_id", "hit_hash").distinct()
-    return docs.join(hit, docs[id].eqNullSafe(F.col("hit_id"))
-                     & (F.xxhash64(docs[text]) == F.col("hit_hash")), "left_anti")
+    return docs.join(hit, docs[id].eqNullSafe(hit["hit_id"])
+                     & (F.xxhash64(docs[text]) == hit["hit_hash"]), "left_anti")

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallystream.llm import decontaminate
 from tallystream.llm.decontaminate import drop_contaminated, find_contamination
 
 from .rows import ODD, frame, prose
@@ -41,7 +43,10 @@ def documents() -> list[tuple]:
             (16, "a b c d e f g h"), (17, "a b c d e f g h i"), *ODD]
 
 
-def test_overlap_matches_a_plain_search(spark):
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 3])
+def test_overlap_matches_a_plain_search(spark, monkeypatch, broadcast_rows):
+    # With the small limit, windows and positions meet in a shuffle.
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", broadcast_rows)
     rows = documents()
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = find_contamination(frame(spark, rows), items)
