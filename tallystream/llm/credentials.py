@@ -28,7 +28,6 @@ HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{16,}")
 KINDS = ["assign", "access", "hex", "random"]
 
 WORD = re.compile(rb"[A-Za-z]+")
-NUMBERED = re.compile(rb"[A-Za-z]+|[0-9]+")
 # Names of records and objects, drawn at random but no secrets.
 UUID = re.compile(rb"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 TOKEN = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}=*")
@@ -69,28 +68,29 @@ def _pairs(data: bytes) -> np.ndarray:
     return np.bincount(code[:-1] * SIZE + code[1:], minlength=SIZE * SIZE)
 
 
+def identifiers(data: bytes) -> list[bytes]:
+    """The distinct words of a text joined to long names in the usual ways, some with numbers."""
+    words, parts = [*dict.fromkeys(WORD.findall(data))], []
+    for k, word in enumerate(words):
+        parts += [word, b"%d" % (k * 7919 % 2500)] if k % 3 == 2 else [word]
+    snake = b"_".join(parts)
+    return [snake, snake.replace(b"_", b"-"), snake.replace(b"_", b"/"), b"_".join(words),
+            b"".join([w.capitalize() for w in words]), snake.upper()]
+
+
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Character pairs of labelled samples: secrets, and names made of ordinary words."""
     total = np.zeros((2, SIZE * SIZE), dtype=np.int64)
     for batch in batches:
         for data, secret in zip(batch["sample"], batch["random"]):
-            if len(data) > 1:
-                total[int(secret)] += _pairs(data)
+            for sample in [data] if secret else identifiers(data):
+                if len(sample) > 1:
+                    total[int(secret)] += _pairs(sample)
     yield pd.DataFrame({"pair": np.arange(SIZE * SIZE), "ordinary": total[0], "random": total[1]})
 
 
-def identifiers(data: bytes) -> list[bytes]:
-    """The words of a text joined to long names in the usual ways, some with numbers."""
-    words = WORD.findall(data)
-    for k in range(2, len(words), 3):
-        words[k] += b"%d" % (k * 7919 % 2500)
-    parts = [x for w in words for x in NUMBERED.findall(w)]
-    return [b"_".join(parts), b"-".join(parts), b"/".join(parts), b"_".join(words),
-            b"".join([w.capitalize() for w in words]), b"_".join(parts).upper()]
-
-
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(sample, random): what the fixed rules find in each text, and names made of all the rest."""
+    """(sample, random): what the fixed rules find in each text, and all the rest."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -100,7 +100,7 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
                     out.append((data[a:b].rpartition(b"=")[2].strip(b" \"':"), True))
                     rest.append(data[at:a])
                     at = max(at, b)
-                out += [(name, False) for name in identifiers(b" ".join([*rest, data[at:]]))]
+                out.append((b" ".join([*rest, data[at:]]), False))
             yield pd.DataFrame(out, columns=["sample", "random"])
 
     return docs.select(raw(text).alias("data")).mapInPandas(split, "sample binary, random boolean")
@@ -121,6 +121,8 @@ class SecretModel:
 def fit_secret_model(samples: DataFrame) -> SecretModel:
     """Fit both models on all of ``samples`` (sample binary, random boolean).
 
+    Samples that are not random are running text, from whose words names are made.
+
     Half of the random model's weight is even over the alphabet, so keys of an
     alphabet that the samples lack are random too. Only one row for each pair
     of characters reaches the driver. Without samples no token is a secret.
