@@ -19,8 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.config import DELAY_MS, WINDOW_MS
+from tallystream.config import DELAY_MS, WINDOW_MS, settle
+from tallystream.operators.aggregation import KEYS
 from tallystream.operators.event_time import tumbling_window
+from tallystream.operators.history import running
 from tallystream.operators.ordering import orderable
 from tallystream.operators.scan import sorted_scan
 from tallystream.sources.tables import LINE_ARRIVAL
@@ -63,3 +65,35 @@ def late_by_unit(timed: DataFrame, unit: Sequence[str], size_ms: int = WINDOW_MS
              .drop(*helpers, "_unit_max"))
     windowed = tumbling_window(timed, size_ms)
     return _flag(windowed.join(marks, unit, "left"), delay_ms)
+
+
+def choose_delay(timed: DataFrame, unit: Sequence[str], shares: Sequence[int],
+                 size_ms: int = WINDOW_MS) -> DataFrame:
+    """The smallest delay that keeps late records within each tolerated share.
+
+    ``shares`` are late records per million, and lateness is that of
+    :func:`late_by_unit`. Returns one row a share: ``max_per_million``,
+    ``delay_ms``, the records still late (``n_late``), and the groups of person,
+    type and window that lose some (``n_changed``) or all (``n_lost``) records.
+    """
+    group = [*KEYS, "window_end"]
+    # A record is late under every delay up to its lag, and on time under all if that is null.
+    lag = F.col("watermark_ms") - F.col("window_end")
+    lags = settle(late_by_unit(timed, unit, size_ms, delay_ms=0)
+                  .select(*group, F.when(lag >= 0, lag).otherwise(-1).alias("lag"))
+                  .fillna(-1, ["lag"]).groupBy(*group, "lag").agg(F.count(F.lit(1)).alias("n")))
+    n_records = lags.agg(F.sum("n")).first()[0] or 0
+    by_lag = lags.where("lag >= 0").groupBy((-F.col("lag")).alias("at")).agg(F.sum("n").alias("n"))
+    late = running(by_lag, "at", ["n"])
+    allowed = [n_records * share // 1_000_000 for share in shares]
+    delays = late.agg(*[F.coalesce(F.max(F.when(F.col("n") > most, 1 - F.col("at"))), F.lit(0))
+                        for most in allowed]).first()
+    groups = lags.groupBy(*group).agg(F.min("lag").alias("least"), F.max("lag").alias("most"),
+                                      *[F.sum(F.when(F.col("lag") >= d, F.col("n")).otherwise(0))
+                                        .alias(f"late_{k}") for k, d in enumerate(delays)])
+    return groups.agg(F.array(*[F.struct(
+        F.lit(share).alias("max_per_million"), F.lit(d).cast("long").alias("delay_ms"),
+        F.coalesce(F.sum(f"late_{k}"), F.lit(0)).alias("n_late"),
+        F.count_if((F.col("most") >= d) & (F.col("least") < d)).alias("n_changed"),
+        F.count_if(F.col("least") >= d).alias("n_lost"))
+        for k, (share, d) in enumerate(zip(shares, delays))]).alias("rows")).select(F.inline("rows"))

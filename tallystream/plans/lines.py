@@ -15,7 +15,7 @@ from tallystream.config import DAY_MS, DELAY_MS, HOUR_MS, WINDOW_MS, work_dir
 from tallystream.functions.timefn import epoch_ms_or_null
 from tallystream.operators import aggregation as agg
 from tallystream.operators import event_time as et
-from tallystream.operators import lateness, ordering, parsing
+from tallystream.operators import history, lateness, ordering, parsing
 from tallystream.sinks.text_files import event_hour_bucket, read_lines_back, wall_clock_bucket, write_lines
 from tallystream.sources.tables import LINE_ARRIVAL, landed_lines
 from tallystream.sources.text_files import read_text_splits
@@ -156,6 +156,13 @@ def sum_overflow_windows(spark: SparkSession, folder: str) -> DataFrame:
     return agg.sum_overflow_windows(daily)
 
 
+def moving_average(spark: SparkSession, folder: str, lookback_ms: int = DAY_MS) -> DataFrame:
+    """Each record with the mean of the same person's and type's amounts in the day before it."""
+    timed = timed_records(spark, folder).select("line_id", *RECORD, "event_ms")
+    return history.moving_average(timed, lookback_ms).select(
+        "line_id", "person_id", "tx_type", "event_ms", "amount", "n_before", "avg_before")
+
+
 # -- keyed sort --------------------------------------------------------------
 
 def reorder_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,6 +205,16 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
             .select("line_id", "person_id", "tx_type", "event_ms", "window_end", "watermark_ms"))
 
 
+#: Late records per million that a delay may leave.
+TOLERATED = [10_000, 1_000, 100, 0]
+
+
+def choose_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark delay that each tolerated share of late records needs, and its losses."""
+    timed = timed_records(spark, folder).select(*RECORD, "event_ms", *LINE_ARRIVAL)
+    return lateness.choose_delay(timed, ["arrived_at", "file_name"], TOLERATED)
+
+
 # -- the main job and its outputs --------------------------------------------
 
 def average_lines(timed: DataFrame, size_ms: int = WINDOW_MS,

@@ -236,3 +236,40 @@ SELECT person_id, tx_type, window_start,
   CAST(sum(amount) AS DOUBLE) / count(*) AS avg_amount, count(*) AS n_records
 FROM f WHERE wm IS NULL OR window_start + 5000 > wm GROUP BY ALL
 """
+
+# Mean over the same person's and type's records in the day before each record.
+MOVING_AVERAGE = PARSED_LINES + """
+SELECT line_id, person_id, tx_type, event_ms, amount, count(*) OVER history AS n_before,
+  CAST(sum(amount) OVER history AS DOUBLE) / nullif(count(*) OVER history, 0) AS avg_before
+FROM timed
+WINDOW history AS (PARTITION BY person_id, tx_type ORDER BY event_ms
+                   RANGE BETWEEN 86400000 PRECEDING AND 1 PRECEDING)
+"""
+
+# Every useful delay is 0 or one more than some record's lag behind the watermark.
+CHOOSE_DELAY = PARSED_LINES + """
+, files AS (
+  SELECT arrived_at, file_name, max(max(event_ms)) OVER (
+    ORDER BY arrived_at, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM timed GROUP BY arrived_at, file_name
+), lags AS (
+  SELECT person_id, tx_type, event_ms - (event_ms % 5000 + 5000) % 5000 AS window_start,
+    coalesce(seen - (event_ms - (event_ms % 5000 + 5000) % 5000 + 5000), -1) AS lag
+  FROM timed JOIN files USING (arrived_at, file_name)
+), delays AS (
+  SELECT 0 AS delay_ms UNION SELECT lag + 1 FROM lags WHERE lag >= 0
+), counted AS (
+  SELECT delay_ms, (SELECT count(*) FROM lags WHERE lag >= delay_ms) AS n_late FROM delays
+), chosen AS (
+  SELECT max_per_million, coalesce(min(delay_ms), 0) AS delay_ms
+  FROM (SELECT unnest([10000, 1000, 100, 0]) AS max_per_million)
+  JOIN counted ON n_late * 1000000 <= max_per_million * (SELECT count(*) FROM lags)
+  GROUP BY max_per_million
+), per_group AS (
+  SELECT max_per_million, delay_ms, count(*) FILTER (lag >= delay_ms) AS late, count(*) AS n
+  FROM chosen CROSS JOIN lags GROUP BY max_per_million, delay_ms, person_id, tx_type, window_start
+)
+SELECT max_per_million, delay_ms, CAST(sum(late) AS BIGINT) AS n_late,
+  count(*) FILTER (late > 0 AND late < n) AS n_changed, count(*) FILTER (late = n) AS n_lost
+FROM per_group GROUP BY max_per_million, delay_ms
+"""

@@ -4,6 +4,8 @@ Each constant states what the job of the same name in
 :mod:`tallystream.plans.messages` returns, over a view ``tx_messages``.
 """
 
+from tallystream.plans.lines_sql import WINDOW_AVERAGE
+
 VALID_MESSAGES = """
 WITH valid AS (
   SELECT *, CAST(created_at AS BIGINT) AS event_ms FROM tx_messages
@@ -64,3 +66,13 @@ FROM tx_messages
 AVERAGE_RECORDS_DEDUPED = AVERAGE_RECORDS_JOB.replace(
     "SELECT *, CAST(created_at AS BIGINT) AS event_ms FROM tx_messages",
     "SELECT *, CAST(created_at AS BIGINT) AS event_ms FROM (SELECT DISTINCT * FROM tx_messages)")
+
+# Each valid message once, with the latest average of its key that ended by its event time.
+MESSAGES_WITH_LAST_AVERAGE = VALID_MESSAGES + f"""
+, once AS (SELECT DISTINCT * FROM valid),
+averages AS (SELECT *, window_start + 5000 AS window_end FROM ({WINDOW_AVERAGE}))
+SELECT m.topic_part, m.msg_offset, m.created_at, m.person_id, m.tx_type, m.amount,
+  a.window_start, a.avg_amount
+FROM once m ASOF LEFT JOIN averages a
+  ON m.person_id = a.person_id AND m.tx_type = a.tx_type AND m.event_ms >= a.window_end
+"""

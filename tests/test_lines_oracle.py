@@ -31,6 +31,8 @@ CASES = [
     ("reorder_by_event_time", lines_sql.REORDER_BY_EVENT_TIME),
     ("text_vs_time_order", lines_sql.TEXT_VS_TIME_ORDER),
     ("late_replay", lines_sql.LATE_REPLAY),
+    ("moving_average", lines_sql.MOVING_AVERAGE),
+    ("choose_delay", lines_sql.CHOOSE_DELAY),
 ]
 
 
