@@ -1,7 +1,7 @@
 """Readers of raw landed text files, in batch and as a stream.
 
-Only ``\\n`` ends a line, so a carriage return before it stays part of the line. A
-file's lines are numbered from 1; ``arrived_at`` is the file's modification time
+Only ``\\n`` ends a line, unless stated otherwise, so a carriage return before it
+stays part of the line. A file's lines are numbered from 1; ``arrived_at`` is the file's modification time
 and ``file_name`` its path. In batch a numbered file is read whole, by one task;
 streams share large files over many.
 """
@@ -52,14 +52,17 @@ def read_text_splits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def text_line_stream(spark: SparkSession, directory: str, glob: str | None = None,
-                     files_per_trigger: int = 1000) -> DataFrame:
+                     files_per_trigger: int = 1000, line_end: str | None = "\n") -> DataFrame:
     """New text files under ``directory`` as a stream: file_name, arrived_at, block_start, value.
 
     Several tasks share a large file. A stream cannot number lines, so
-    :func:`numbered_lines` does it for each micro-batch.
+    :func:`numbered_lines` does it for each micro-batch. Without a ``line_end`` a
+    newline, a carriage return or both together end a line.
     """
     reader = (spark.readStream.option("maxFilesPerTrigger", int(files_per_trigger))
-              .option("maxFileAge", MAX_FILE_AGE).option("lineSep", "\n"))
+              .option("maxFileAge", MAX_FILE_AGE))
+    if line_end:
+        reader = reader.option("lineSep", line_end)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.text(directory).select(

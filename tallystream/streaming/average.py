@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystream.config import DELAY_MS, MAX_EPOCH_MS, WINDOW_MS
 from tallystream.folders import is_written, make_folder, names_in
 from tallystream.operators.aggregation import KEYS
+from tallystream.operators.event_time import tumbling_window
 from tallystream.sinks.text_files import NEWLINE
 from tallystream.sources.text_files import numbered_lines
 from tallystream.streaming.growing import GrowingTable
@@ -43,6 +44,8 @@ from tallystream.streaming.growing import GrowingTable
 #: Watermark after the end of input: every window has ended by then.
 END_MS = 2 * MAX_EPOCH_MS
 CLOCK = "closed_ms long"
+#: Name of the state that a batch run over old records leaves for the first batch.
+HISTORY = "history"
 
 
 @dataclass(frozen=True)
@@ -136,7 +139,8 @@ def state_before(spark: SparkSession, layout: StreamLayout, batch: str) -> tuple
     batch before it, after the end of input if one was declared.
     """
     number, _, kind = batch.partition("-")
-    before = [f"{int(number) - 1}-end", str(int(number) - 1)]
+    last = None if number == HISTORY else str(int(number) - 1) if int(number) else HISTORY
+    before = [f"{last}-end", last] if last else []
     for name in {"head": before, "end": [number]}.get(kind, [f"{number}-head", *before]):
         if is_written(spark, f"{layout.clocks}/{name}"):
             return name, spark.read.schema(CLOCK).parquet(f"{layout.clocks}/{name}").first()[0]
@@ -229,9 +233,9 @@ def stamp_batch(stream: AverageStream, batch: DataFrame, batch_id: int, head: bo
     return None if time is None else time - int(stream.delay_ms)
 
 
-def average_batch(stream: AverageStream, spark: SparkSession, name: str, part: str | None,
+def average_batch(stream: AverageStream, spark: SparkSession, name: str, records: DataFrame | None,
                   closed_ms: int | None, publish: Callable[[DataFrame, str], None] | None) -> None:
-    """Add staged records to the open windows and close those that end by ``closed_ms``.
+    """Add on-time records to the open windows and close those that end by ``closed_ms``.
 
     Windows hold sums, not records. A closed one goes to ``publish``, which must
     take a second call under the same name as the first, and is not carried on.
@@ -240,10 +244,9 @@ def average_batch(stream: AverageStream, spark: SparkSession, name: str, part: s
     before, old_ms = state_before(spark, layout, name)
     closed_ms = _later(closed_ms, old_ms)
     windows = spark.createDataFrame([], stream.window_state).drop("closed")
-    if part:
+    if records is not None:
         last = F.struct(*stream.arrival, "created_at")
-        windows = (spark.read.schema(stream.staged).parquet(f"{layout.staging}/{part}")
-                   .groupBy(*KEYS, "window_start")
+        windows = (records.groupBy(*KEYS, "window_start")
                    .agg(F.max(last).alias("last"), F.sum(F.col("amount").cast("long")).alias("total"),
                         F.count(F.lit(1)).alias("n_records")))
     if before:
@@ -262,20 +265,38 @@ def average_batch(stream: AverageStream, spark: SparkSession, name: str, part: s
      .write.mode("overwrite").parquet(f"{layout.clocks}/{name}"))
 
 
-def _windows(stream: AverageStream, spark: SparkSession, name: str | None = None) -> DataFrame:
-    path = stream.layout.windows + (f"/batch={name}" if name else "")
-    return spark.read.schema(stream.window_state).parquet(path)
+def _windows(stream: AverageStream, spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.schema(stream.window_state).parquet(f"{stream.layout.windows}/batch={name}")
 
 
-def _averages(windows: DataFrame) -> DataFrame:
+def _averages(windows: DataFrame, *more: str) -> DataFrame:
     return windows.where("closed = 'true'").select(
         *KEYS, "window_start", F.col("last.created_at").alias("created_at"),
-        (F.col("total") / F.col("n_records")).alias("avg_amount"), "n_records")
+        (F.col("total") / F.col("n_records")).alias("avg_amount"), "n_records", *more)
 
 
 def closed_averages(stream: AverageStream, spark: SparkSession) -> DataFrame:
-    """Averages of all windows closed so far, as typed rows."""
-    return _averages(_windows(stream, spark))
+    """Averages of all windows closed so far, with the name of the ``batch`` that closed each."""
+    windows = spark.read.schema(f"{stream.window_state}, batch string").parquet(stream.layout.windows)
+    return _averages(windows, "batch")
+
+
+def average_history(stream: AverageStream, timed: DataFrame,
+                    publish: Callable[[DataFrame, str], None] | None = None) -> None:
+    """Average old records in one batch run, before the stream's first batch.
+
+    None of them is late. Windows that the watermark has passed by their end are
+    published; the stream goes on with the others, and with the watermark. Once
+    finished, a run is not repeated.
+    """
+    spark = timed.sparkSession
+    if is_written(spark, f"{stream.layout.clocks}/{HISTORY}"):
+        return
+    if is_written(spark, f"{stream.layout.clocks}/0"):
+        raise ValueError("the stream has already begun; history must be averaged before it")
+    newest = timed.agg(F.max("event_ms")).first()[0]
+    average_batch(stream, spark, HISTORY, tumbling_window(timed, stream.size_ms),
+                  None if newest is None else newest - int(stream.delay_ms), publish)
 
 
 def start(stream: AverageStream, raw: DataFrame, *, average: bool = True,
@@ -299,7 +320,8 @@ def start(stream: AverageStream, raw: DataFrame, *, average: bool = True,
         elif not is_written(spark, f"{layout.clocks}/{name}"):
             _, closed_ms = state_before(spark, layout, name)
             now_ms = stamp_batch(stream, batch, batch_id, head, closed_ms)
-            average_batch(stream, spark, name, f"{'head' if head else 'batch_id'}={batch_id}",
+            part = f"{layout.staging}/{'head' if head else 'batch_id'}={batch_id}"
+            average_batch(stream, spark, name, spark.read.schema(stream.staged).parquet(part),
                           now_ms, publish)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -321,9 +343,10 @@ def start(stream: AverageStream, raw: DataFrame, *, average: bool = True,
 def close_all(stream: AverageStream, spark: SparkSession,
               publish: Callable[[DataFrame, str], None] | None = None) -> None:
     """Declare the end of input: close every window still open."""
-    batches = [int(n) for n in names_in(spark, stream.layout.clocks) if n.isdigit()]
-    if batches and not is_written(spark, f"{stream.layout.clocks}/{max(batches)}-end"):
-        average_batch(stream, spark, f"{max(batches)}-end", None, END_MS, publish)
+    names = names_in(spark, stream.layout.clocks)
+    last = max((int(n) for n in names if n.isdigit()), default=HISTORY if HISTORY in names else None)
+    if last is not None and f"{last}-end" not in names:
+        average_batch(stream, spark, f"{last}-end", None, END_MS, publish)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -49,10 +49,12 @@ def landed_line_stream(spark: SparkSession, landing: str,
     ``landing_format`` ``parquet``: each landed file is a Parquet file of line
     records (as a reader service lands them, with its line ids); ``text``: raw
     text files, whose lines :func:`tallystream.sources.text_files.numbered_lines`
-    numbers in each micro-batch.
+    numbers in each micro-batch; ``text_any_end``: the same, where a carriage
+    return ends a line too.
     """
-    if landing_format == "text":
-        return text_line_stream(spark, landing, files_per_trigger=files_per_trigger)
+    if landing_format in ("text", "text_any_end"):
+        return text_line_stream(spark, landing, files_per_trigger=files_per_trigger,
+                                line_end="\n" if landing_format == "text" else None)
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("maxFilesPerTrigger", int(files_per_trigger))
             .option("maxFileAge", MAX_FILE_AGE).parquet(landing))
@@ -185,6 +187,23 @@ def emitted_windows_job(spark: SparkSession, raw: DataFrame, stream: AverageStre
     return average.closed_averages(stream, spark)
 
 
+def average_after_history(spark: SparkSession, history: DataFrame, landing: str, root: str,
+                          size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
+                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Go live on top of history: average old raw lines at once, then files as they land.
+
+    Windows that are open at the end of history go on in the stream, so none has a
+    gap or is published twice. Returns all averages once the stream has read
+    everything, with ``published_by`` ``history`` or ``stream``.
+    """
+    stream = line_average(spark, root, size_ms, delay_ms)
+    average.average_history(stream, line_records(history))
+    run_to_end(average.start(stream, landed_line_stream(spark, landing, files_per_trigger)))
+    average.close_all(stream, spark)
+    by = F.when(F.col("batch") == average.HISTORY, "history").otherwise("stream")
+    return (average.closed_averages(stream, spark).withColumn("published_by", by).drop("batch"))
+
+
 def average_lines_written(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Lines committed to the output folders: bucket and line."""
     return read_lines_back(spark, layout.output).select("bucket", F.col("value").alias("line"))

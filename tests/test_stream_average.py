@@ -7,7 +7,9 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallystream.config import work_dir
 from tallystream.sinks.text_files import part_files
 from tallystream.streaming import jobs
 from tallystream.streaming.average import StreamLayout
@@ -156,3 +158,28 @@ def test_an_invalid_time_stops_the_run_after_what_was_due(spark):
                                          landing_format="text")
         assert _lines(spark, layout) == EXPECTED
         assert jobs.tapped_lines(spark, layout).count() == sum(map(len, files))
+
+
+def test_history_hands_its_open_windows_over(spark):
+    root = work_dir(spark, "history-test")
+    lines = [("a", 1, "1000,1,1,10"), ("a", 2, "21000,1,1,20"), ("b", 1, "22000,1,1,40"),
+             ("b", 2, "2000,1,1,99")]
+    rows = spark.createDataFrame(lines, "file_name string, line_no int, value string").select(
+        F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no",
+        F.timestamp_seconds(F.lit(0)).alias("arrived_at"), "value")
+    rows.where("file_name = 'b'").write.parquet(f"{root}/landing")
+
+    def run():
+        out = jobs.average_after_history(spark, rows.where("file_name = 'a'"), f"{root}/landing",
+                                         f"{root}/job")
+        return sorted(tuple(r) for r in out.select("window_start", "created_at", "avg_amount",
+                                                   "published_by").collect())
+
+    expected = [(0, "1000", 10.0, "history"), (20000, "22000", 30.0, "stream")]
+    assert run() == expected
+    assert run() == expected  # nothing is read or published again
+    # Without later files the end of input closes what history left open.
+    jobs.make_folder(spark, f"{root}/empty")
+    alone = jobs.average_after_history(spark, rows.where("file_name = 'a'"), f"{root}/empty",
+                                       f"{root}/alone")
+    assert sorted(r["avg_amount"] for r in alone.collect()) == [10.0, 20.0]
