@@ -28,21 +28,26 @@ WORD = re.compile(r"[^\W_]+")
 # Usual short notices of each licence family.
 NOTICES = {
     "Apache": ["Licensed under the Apache License, Version 2.0.",
-               "This project is released under the Apache License 2.0"],
+               "This project is released under the Apache License 2.0",
+               "SPDX-License-Identifier: Apache-2.0"],
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of "
-            "this software"],
+            "this software", "SPDX-License-Identifier: MIT"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License"],
+            "terms of the GNU General Public License", "SPDX-License-Identifier: GPL-3.0-or-later",
+            "SPDX-License-Identifier: GPL-2.0-only"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, "
-            "are permitted", "Distributed under the BSD 3-Clause License."],
+            "are permitted", "Distributed under the BSD 3-Clause License.",
+            "Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-3-Clause",
+            "SPDX-License-Identifier: BSD-2-Clause",
+            "Use of this source code is governed by a BSD-style license"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-                 "International License."],
+                 "International License.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "CC-BY": ["Licensed under CC BY 4.0.",
               "This work is licensed under a Creative Commons Attribution 4.0 International "
-              "License."],
+              "License.", "SPDX-License-Identifier: CC-BY-4.0"],
 }
 #: Text without a notice, and notices of any other licence.
 PLAIN, UNKNOWN = "plain", "unknown"
@@ -54,18 +59,29 @@ USUAL = NOTICES | {UNKNOWN: [
     "This library is licensed under the GNU Lesser General Public License, version 3.",
     "This program is licensed under the GNU Affero General Public License, version 3.",
     "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-ND 4.0.",
-    "Licensed under CC BY-NC-SA 4.0.",
+    "Licensed under CC BY-NC-SA 4.0.", "Licensed under the Unlicense.",
+    "SPDX-License-Identifier: MPL-2.0", "SPDX-License-Identifier: ISC",
+    "SPDX-License-Identifier: LGPL-3.0-or-later", "SPDX-License-Identifier: Unlicense",
+    "SPDX-License-Identifier: CC-BY-SA-4.0", "SPDX-License-Identifier: EPL-2.0",
+    "SPDX-License-Identifier: BSL-1.0", "SPDX-License-Identifier: AGPL-3.0-only",
+    "SPDX-License-Identifier: PostgreSQL", "SPDX-License-Identifier: WTFPL",
     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
     "License."]}
+#: Sentences that speak of licences, or name a family, without granting anything.
+ORDINARY = ["His driving license expired in May.", "The MIT professor lost her license.",
+            "A fishing licence is sold at the harbour.", "Students from the MIT came by train.",
+            "The licence of the pub was renewed.", "Apache helicopters need a license to land.",
+            "She showed the officer her license.", "The license to the mine was sold to an MIT group."]
 #: Words that tell a family's paragraphs when training rows are labelled.
-MARKS = [("Apache", {"apache"}), ("MIT", {"mit"}), ("GPL", {"gnu"}), ("BSD", {"bsd"}),
+MARKS = [("Apache", {"apache"}), ("MIT", {"mit"}), ("GPL", {"gnu"}), ("GPL", {"gpl"}), ("BSD", {"bsd"}),
          ("CC-BY-NC", {"cc", "by", "nc"}), ("CC-BY-NC", {"creative", "commons", "noncommercial"}),
          ("CC-BY", {"cc", "by"}), ("CC-BY", {"creative", "commons", "attribution"})]
 ALTERED = {"sa", "nd", "sharealike", "noderivs", "noderivatives"}
 #: Words and word pairs that make a family's notice one of another licence.
 REFUSED = {"GPL": {"lesser", "affero", "lgpl", "agpl", "library general", "free documentation"},
            "CC-BY-NC": ALTERED, "CC-BY": ALTERED | {"nc", "noncommercial"}}
-GRANT = re.compile(r"\blicen[sc]ed under\b|\bunder\b.*\blicen[sc]e\b|\bpublic licen[sc]e\b", re.I)
+GRANT = re.compile(r"\blicen[sc]ed under\b|\bunder\b.*\blicen[sc]e\b|\bpublic licen[sc]e\b|"
+                   r"\bspdx-license-identifier\b", re.I)
 
 
 def grams(text: str) -> list[str]:
@@ -94,9 +110,10 @@ def noticed(text: str) -> str:
 
 
 def training_paragraphs(docs: DataFrame, *, text: str = "text", per_class: int = 2_000) -> DataFrame:
-    """(grams, family) of up to ``per_class`` distinct corpus paragraphs a family.
+    """(grams, family, held) of up to ``per_class`` distinct corpus paragraphs a family.
 
-    Those of lowest hash are taken; the usual notices come on top.
+    Those of lowest hash are taken, and a fifth of them is ``held`` out by another
+    hash. The usual notices come on top, for fitting only.
     """
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,10 +134,13 @@ def training_paragraphs(docs: DataFrame, *, text: str = "text", per_class: int =
         part = found.where(F.col("family") == family).orderBy(order).limit(per_class)
         picked = part if picked is None else picked.union(part)
     usual = docs.sparkSession.createDataFrame(
-        [(line, family) for family, lines in USUAL.items() for line in lines] * 5,
+        [(line, family) for family, lines in (USUAL | {PLAIN: ORDINARY}).items()
+         for line in lines] * 5,
         "line string, family string")
     split = F.pandas_udf(lambda lines: lines.map(grams), "array<string>")
-    return picked.union(usual).select(split("line").alias("grams"), "family")
+    held = F.crc32("line") % 5 == 0
+    return (picked.withColumn("held", held).union(usual.withColumn("held", F.lit(False)))
+            .select(split("line").alias("grams"), "family", "held"))
 
 
 @dataclass
@@ -155,15 +175,14 @@ class LicenseModel:
 
 
 def fit_license_model(paragraphs: DataFrame, *, precision: float = 0.98) -> LicenseModel:
-    """Fit on four fifths of (grams, family) and set the threshold on the rest.
+    """Fit on (grams, family) that are not ``held`` and set the threshold on the rest.
 
     At or above the threshold at least ``precision`` of the held-out
     predictions of a family are right.
     """
     families = [PLAIN, *USUAL]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    rows = settle(paragraphs.select("grams", label.alias("label"),
-                                    (F.rand(1) < 0.2).alias("held")))
+    rows = settle(paragraphs.select("grams", label.alias("label"), "held"))
     steps = Pipeline(stages=[
         CountVectorizer(inputCol="grams", outputCol="features", vocabSize=20_000, minDF=2.0,
                         binary=True),

@@ -21,11 +21,18 @@ SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 MARKS = re.compile(rb"[!?]{2,}|[.]{4,}")
 BREAKS = re.compile(rb"\||\xc2\xbb|\xe2\x80\xba|\xc2\xb7|\xe2\x80\xa2")  # | » › · •
-# Phrases of page furniture, matched in lower case.
+# Phrases that only page furniture has, in lower case: English, German, French, Spanish.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|terms of (use|service)|privacy policy|cookie|javascript|"
-    rb"click here|sign (in|up)|log in|subscribe|newsletter|share this|read more|"
-    rb"powered by|back to top|skip to content")
+    "all rights reserved|terms of (?:use|service)|privacy policy|cookie (?:policy|settings)|"
+    "click here|share this|powered by|back to top|skip to content|"
+    "alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|zum seitenanfang|"
+    "tous droits réservés|politique de confidentialité|mentions légales|haut de page|"
+    "todos los derechos reservados|política de privacidad|aviso legal|volver arriba".encode())
+# Words that other texts have too: a line needs two of them, or hardly any others.
+FURNITURE = re.compile(
+    "cookie|javascript|sign (?:in|up)|log in|subscribe|newsletter|read more|"
+    "anmelden|abonnieren|weiterlesen|s'abonner|se connecter|lire la suite|"
+    "suscríbete|iniciar sesión|leer más".encode())
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 
@@ -61,7 +68,11 @@ def line_fails(line: bytes, words: list[bytes]) -> bool:
         return True
     if len(MARKS.findall(line)) > 0.3 * len(words):
         return True
-    return len(words) <= 30 and bool(BOILERPLATE.search(line.lower()))
+    if len(words) > 30:
+        return False
+    lowered = line.lower()
+    return bool(BOILERPLATE.search(lowered)
+                or len(set(FURNITURE.findall(lowered))) > (len(words) > 5))
 
 
 def judge(data: bytes, max_lost: float) -> tuple:

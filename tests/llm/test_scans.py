@@ -7,7 +7,7 @@ import pytest
 
 from tallystream.llm import credentials, pii
 from tallystream.llm.licenses import find_licenses, fit_license_model, noticed, training_paragraphs
-from tallystream.llm.quality import clean_lines, judge, repeated_words
+from tallystream.llm.quality import clean_lines, judge, line_fails, repeated_words
 from tallystream.llm.spans import base_count, base_digest, listed
 
 from .rows import ODD, frame, prose
@@ -211,6 +211,26 @@ def test_text_counts():
     assert (words, chars, symbols, lines) == (8, 16, 6, 1)
 
 
+@pytest.mark.parametrize("line,fails", [
+    ("Roll each cookie in sugar and press it flat on the baking tray.", False),
+    ("He said that he would read more about the old harbour some day.", False),
+    ("We use a cookie to log in visitors and to send the newsletter.", True),
+    ("Subscribe now", True), ("Read more", True), ("Copyright 2020, all rights reserved", True),
+    ("© 2021 Beispiel GmbH. Alle Rechte vorbehalten.", True),
+    ("Lire la suite", True), ("Política de privacidad y aviso legal de la casa", True)])
+def test_boilerplate_needs_more_than_one_common_word(line, fails):
+    assert line_fails(line.encode(), line.encode().split()) == fails
+
+
+def test_a_recipe_that_names_its_cookies_in_every_line_stays():
+    recipe = "\n".join([
+        "Mix butter and brown sugar until each cookie base looks light and smooth in the bowl",
+        "Add one egg, flour and salt so that the cookie dough comes together without any dry spots",
+        "Shape every cookie by hand, leave some room between them and chill the tray for an hour",
+        "Bake until the edge of the cookie turns golden, then let all of them rest before serving"])
+    assert judge(recipe.encode(), 0.5)[6]
+
+
 def test_held_out_quality_labels(folder):
     import duckdb
     rows = duckdb.sql(f"""SELECT quality, text FROM '{folder}/documents.parquet'
@@ -251,3 +271,17 @@ def test_licence_families(spark, licence_model):
 def test_other_licences_are_unknown_and_not_a_near_family(licence_model, line):
     assert noticed(line) == "unknown"
     assert licence_model.family(line)[0] == "unknown"
+
+
+@pytest.mark.parametrize("line,family", [
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: Apache-2.0", "Apache"),
+    ("SPDX-License-Identifier: BSD-2-Clause", "BSD"), ("SPDX-License-Identifier: GPL-2.0-only", "GPL"),
+    ("SPDX-License-Identifier: Zlib", "unknown"), ("SPDX-License-Identifier: LGPL-2.1-only", "unknown"),
+    ("Licensed under the Unlicense.", "unknown"),
+    ("This library is distributed under the BSD 2-Clause License.", "BSD"),
+    ("Redistribution and use in source and binary forms, with or without modification, are "
+     "permitted provided that the following conditions are met:", "BSD")])
+def test_short_notices_and_tags(spark, licence_model, line, family):
+    assert noticed(line) == family or line.startswith("Redistribution")
+    found = find_licenses(frame(spark, [(1, prose(20, 1) + "\n" + line)]), licence_model).collect()
+    assert [r["family"] for r in found[0]["licenses"]] == [family]
