@@ -78,3 +78,13 @@ def test_main_job_over_text_files_writes_the_golden_lines(spark):
         "4,1552088888997,2,25.0", "1,1552088888997,2,10.0", "1,1652088888997,1,25.0",
         "3,1752088888997,1,40.0", "2,1752088888997,2,25.0"])
     assert spark.read.text(os.path.join(folder, "tap")).count() == 6
+
+
+def test_numbering_shuffles_counts_not_lines(spark):
+    lines = spark.range(0, 100, numPartitions=1).selectExpr(
+        "'a.txt' AS file_name", "id div 50 AS block_start",
+        "timestamp_seconds(0) AS arrived_at", "'x' AS value")
+    numbered = numbered_lines(lines)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+    assert sorted(r.line_no for r in numbered.collect()) == list(range(1, 101))
