@@ -81,3 +81,10 @@ def test_rendering_then_parsing_is_identity(spark, records):
     lines = [f"{a},{b},{c},{d}" for a, b, c, d in records]
     got = _parse(spark, lines)
     assert got == [("delimited", r) for r in records]
+
+
+def test_each_layout_reads_the_amount_once(spark):
+    lines = spark.range(9).selectExpr("concat('1,p,t,', id) AS value")
+    plan = parsing.parse_transactions(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_parse_parts#") > 0
+    assert plan.count("[3]") == 1
