@@ -60,9 +60,11 @@ def _write(spark: SparkSession, path: str, text: str) -> None:
 
 def publish_lines(lines: DataFrame, out: str, name: str, *, line: str = "line",
                   bucket: str = "bucket", max_part_bytes: int = MAX_PART_BYTES,
-                  task_bytes: int = TASK_BYTES, retire: list[str] = ()) -> None:
+                  task_bytes: int = TASK_BYTES, retire: list[str] = (), cache: bool = True) -> None:
     """Publish ``lines`` in parts of at most ``max_part_bytes``, once for each ``name``.
 
+    ``cache`` is that of :func:`tallystream.sinks.text_files.write_lines`.
+
     ``retire`` lists parts, as paths below ``out``, that the new ones replace; they
     are kept in a folder of their own, out of readers' sight.
     """
@@ -71,7 +73,7 @@ def publish_lines(lines: DataFrame, out: str, name: str, *, line: str = "line",
     if entry is None:
         new = f"{NEW}/{name}"
         write_lines(lines, f"{out}/{new}", line=line, bucket=bucket, mode="overwrite",
-                    max_part_bytes=max_part_bytes, task_bytes=task_bytes)
+                    max_part_bytes=max_part_bytes, task_bytes=task_bytes, cache=cache)
         parts = [f"{folder}/{part}" for folder in names_in(spark, f"{out}/{new}")
                  if folder.startswith(f"{bucket}=")
                  for part in names_in(spark, f"{out}/{new}/{folder}") if part[0] not in "._"]
@@ -121,4 +123,4 @@ def compact_parts(spark: SparkSession, out: str, name: str, *, bucket: str = "bu
              for part in names_in(spark, f"{out}/{folder}")
              if part[0] not in "._" and UNFINISHED not in part]
     publish_lines(finished, out, name, line="value", bucket=bucket, max_part_bytes=max_part_bytes,
-                  task_bytes=max_part_bytes, retire=parts)
+                  task_bytes=max_part_bytes, retire=parts, cache=False)

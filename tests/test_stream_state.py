@@ -134,3 +134,20 @@ def test_publishing_again_under_a_name_changes_nothing(spark, tmp_path):
     for text in ("first", "second"):
         publish_lines(spark.createDataFrame([(text, "h")], "line string, bucket string"), out, "one")
     assert _content(read_lines_back(spark, out)) == [("h", "first")]
+
+
+def test_published_averages_are_not_copied_before_they_are_written(spark, tmp_path, monkeypatch):
+    from tallystream.sinks import text_files
+
+    def copied(df):
+        raise AssertionError("lines that stored windows can give again were copied")
+
+    monkeypatch.setattr(text_files, "settle", copied)
+    stream = jobs.line_average(spark, str(tmp_path))
+    landed = jobs.line_records(_lines(spark, {0: ["1,a,x,1", "2,a,x,4", "9000,b,x,2"]}))
+    average.average_history(stream, landed)
+    jobs.publish_open_windows(spark, stream.layout)
+    lines = jobs.average_lines_written(spark, stream.layout)
+    assert [r.line for r in lines.collect()] == ["a,2,x,2.5", "b,9000,x,2.0"]
+    compact_parts(spark, stream.layout.output, "compaction")
+    assert read_parts(spark, stream.layout.output, "compaction").count() == 2
