@@ -151,3 +151,11 @@ def test_published_averages_are_not_copied_before_they_are_written(spark, tmp_pa
     assert [r.line for r in lines.collect()] == ["a,2,x,2.5", "b,9000,x,2.0"]
     compact_parts(spark, stream.layout.output, "compaction")
     assert read_parts(spark, stream.layout.output, "compaction").count() == 2
+
+
+def test_a_batch_adds_one_small_file_of_unit_times(spark, tmp_path):
+    stream = jobs.line_average(spark, str(tmp_path))
+    landed = _lines(spark, {n: [f"{n},a,x,1"] for n in range(60)}).repartition(6)
+    average.stamp_batch(stream, landed, 0)
+    assert len(list((tmp_path / "marks").rglob("part-*.parquet"))) == 1
+    assert sorted(r.m for r in stream.marks.before(spark, 1).collect()) == list(range(60))
