@@ -159,3 +159,21 @@ def test_a_batch_adds_one_small_file_of_unit_times(spark, tmp_path):
     average.stamp_batch(stream, landed, 0)
     assert len(list((tmp_path / "marks").rglob("part-*.parquet"))) == 1
     assert sorted(r.m for r in stream.marks.before(spark, 1).collect()) == list(range(60))
+
+
+def test_a_batch_holds_units_in_memory_but_no_records(spark, tmp_path, monkeypatch):
+    landed = _lines(spark, {n: [f"{n * 1000 + k},a,x,1" for k in range(50)] for n in range(4)})
+    kind, held = type(landed), []
+    real = kind.persist
+
+    def persist(df, *level):
+        held.append(df.count())
+        return real(df, *level)
+
+    monkeypatch.setattr(kind, "persist", persist)
+    stream = jobs.line_average(spark, str(tmp_path))
+    average.stamp_batch(stream, landed, 0)
+    average.stamp_batch(stream, _lines(spark, {9: ["9000,a,x,1"]}), 1)
+    assert max(held) <= 5
+    assert spark.read.parquet(f"{tmp_path}/staging").count() == 201
+    assert [r.created_at for r in spark.read.parquet(stream.layout.parsed).collect()] == ["9000"]
