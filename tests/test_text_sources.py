@@ -88,3 +88,15 @@ def test_numbering_shuffles_counts_not_lines(spark):
     plan = numbered._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
     assert sorted(r.line_no for r in numbered.collect()) == list(range(1, 101))
+
+
+def test_lines_are_measured_without_an_uncompressed_copy(spark, monkeypatch):
+    from tallystream.plans.lines import average_text_job
+    from tallystream.sinks import text_files
+
+    def copied(df):
+        raise AssertionError("the lines went through a checkpoint")
+
+    monkeypatch.setattr(text_files, "settle", copied)
+    out = average_text_job(spark, _land(), os.path.join(tempfile.mkdtemp(prefix="run-out-"), "out"))
+    assert out.where("line like '1,1652088888997,1,%' or line like '2,1752088888997,2,25.0'").count() == 2
